@@ -4,14 +4,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.numbers import clip
-from demandcast.session import task_count
 from demandcast.settings import DEFAULTS
 from demandcast.sources.scratch import shared_folder
 
@@ -20,19 +20,14 @@ LEARNING_RATE = 0.1
 SEED = 0
 MAX_BINS = 255
 
-# Stands in for a null feature. It lies below every 64-bit id, so one split can set missing values apart.
-MISSING = -1e19
-
-# Every tree level is one pass over the cached rows: tasks should be worth starting, yet fit in memory.
-MIN_TASK_ROWS = 50_000
-MAX_TASK_ROWS = 4_000_000
-
-_INPUT_PREFIX = "_input_"
+# Stands in for a null feature. It lies above every 64-bit id, so one split can set missing values apart, and
+# it takes the same branch as the NaN that a saved model's assembler puts in its place.
+MISSING = 1e19
 
 
 @dataclass(frozen=True)
 class TreeParams:
-    """The shape of the ensemble.
+    """The shape of the ensemble. Spark takes the first tree at full weight, so few trees go a long way.
 
     Attributes:
         min_leaf_weight: Least weight of a leaf; under squared error every row weighs 1.
@@ -44,11 +39,11 @@ class TreeParams:
     """
 
     min_leaf_weight: float = 20.0
-    max_depth: int = 5
+    max_depth: int = 6
     max_leaves: int = 512
     row_fraction: float = 1.0
     feature_fraction: float = 1.0
-    trees: int = 20
+    trees: int = 10
 
     def regressor(self, label: str) -> GBTRegressor:
         return GBTRegressor(
@@ -67,48 +62,46 @@ class TreeParams:
         )
 
 
-def _with_inputs(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    inputs = [f"coalesce(nanvl(double({name}), NULL), {MISSING}D) AS {_INPUT_PREFIX}{name}" for name in features]
-    return rows.selectExpr("*", *inputs)
+@dataclass(frozen=True)
+class Forecaster:
+    """Fitted trees, and the columns they read in the order they read them."""
+
+    features: list[str]
+    trees: GBTRegressionModel
+
+    def to_spark_ml(self) -> PipelineModel:
+        """The same model in Spark ML's own form, which can be saved, and used without this package."""
+        assembler = VectorAssembler(inputCols=self.features, outputCol="features", handleInvalid="keep")
+        return PipelineModel([assembler, self.trees])
+
+    @classmethod
+    def load(cls, path: str) -> "Forecaster":
+        assembler, trees = PipelineModel.load(path).stages
+        return cls(assembler.getInputCols(), trees)
+
+
+def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``features``, the vector that the trees see. Going through an array is twice as fast as an assembler."""
+    numbers = ", ".join(f"coalesce(nanvl(double({name}), NULL), {MISSING}D)" for name in features)
+    return rows.withColumn("features", array_to_vector(F.expr(f"array({numbers})")))
 
 
 def fit_forecaster(
     train: DataFrame, features: Sequence[str], params: TreeParams = TreeParams(), label: str = "label"
-) -> PipelineModel:
-    """Fit on every row of ``train``, taking ``features`` as plain numbers. The model remembers their order.
+) -> Forecaster:
+    """Fit on every row of ``train``, where it lies, taking ``features`` as plain numbers.
 
-    Boosting lines cached rows up with their residuals by position. Rows are therefore placed and ordered by
-    their values alone, so a partition recomputed after a lost executor comes back exactly as it was, and the
-    model does not depend on how the input happened to be split.
+    Spark ML lines rows up with their checkpointed residuals by position, so a partition that is recomputed
+    after a lost executor must come back in the same order. Stored tables and ``training_frame`` do; store or
+    sort anything else that comes out of a shuffle.
     """
     spark = train.sparkSession
-    rows = train.count()
-    if not rows:
-        raise ValueError("there are no rows to fit the forecaster on")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-
-    tasks = max(min(task_count(spark), math.ceil(rows / MIN_TASK_ROWS)), math.ceil(rows / MAX_TASK_ROWS))
-    placed = train.select(*features, label).repartition(tasks, *features).sortWithinPartitions(*features, label)
-    assembler = VectorAssembler(inputCols=[_INPUT_PREFIX + name for name in features], outputCol="features")
-    return Pipeline(stages=[assembler, params.regressor(label)]).fit(_with_inputs(placed, features))
-
-
-def model_features(model: PipelineModel) -> list[str]:
-    """The columns that a fitted or reloaded forecaster reads, in order."""
-    return [name.removeprefix(_INPUT_PREFIX) for name in model.stages[0].getInputCols()]
-
-
-def ensemble(model: PipelineModel) -> GBTRegressionModel:
-    return model.stages[-1]
-
-
-def assemble(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``features``, the vector that the trees see."""
-    return model.stages[0].transform(_with_inputs(rows, model_features(model))).selectExpr(*rows.columns, "features")
+    return Forecaster(list(features), params.regressor(label).fit(assemble(train, features)))
 
 
-def predict_sales(model: PipelineModel, rows: DataFrame, max_units: float = DEFAULTS.max_units) -> DataFrame:
+def predict_sales(model: Forecaster, rows: DataFrame, max_units: float = DEFAULTS.max_units) -> DataFrame:
     """Add ``raw_prediction`` and ``prediction``, which is clipped to the range from 0 to ``max_units``."""
-    scored = ensemble(model).transform(assemble(model, rows)).drop("features")
+    scored = model.trees.transform(assemble(rows, model.features)).drop("features")
     return scored.withColumn("prediction", clip("raw_prediction", max_units))

@@ -4,33 +4,36 @@ All lookups are made once per pair. Both tables are then cut from the same pair
 about a code, a price or a default.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.columns import MONTH, PAIR
+from demandcast.columns import CELL, MONTH, PAIR
 from demandcast.operators.cleaning import filter_outliers, impute_price
 from demandcast.operators.dimensions import LABEL_CODES, enrich_dimensions, label_encode
 from demandcast.operators.first_sales import item_release_month, shop_open_month, with_first_months
 from demandcast.operators.panel import dense_panel, lag_features, pair_history
 from demandcast.operators.prices import price_feature, prices_known_by_month, typical_prices
 from demandcast.operators.skew import join_summary
-from demandcast.session import run_together, spread
+from demandcast.session import run_together, spread, task_count
 from demandcast.settings import DEFAULTS, Settings
 from demandcast.sources.scratch import materialize
 from demandcast.sources.tables import Tables
 
 
-def coded_pairs(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
-    """The history of every sold or requested pair, with its category and the codes of its labels.
+def coded_pairs(tables: Tables, settings: Settings = DEFAULTS, extra_labels: Sequence[str] = ()) -> DataFrame:
+    """The stored history of every sold or requested pair, with its category and its coded ``sub_category``.
 
-    ``sub_category`` holds the code, as in the model's input; ``main_code`` and ``city_code`` hold the others.
+    The model does not use the main category or the city; name them in ``extra_labels`` to get their codes too.
     """
     histories = pair_history(filter_outliers(tables.sales, settings), tables.requests)
-    coded = label_encode(materialize(enrich_dimensions(histories, tables)), LABEL_CODES)
+    codes = {label: LABEL_CODES[label] for label in ["sub_category", *extra_labels]}
+    coded = label_encode(materialize(enrich_dimensions(histories, tables)), codes)
     return coded.drop(*LABEL_CODES).withColumnRenamed("sub_code", "sub_category")
 
 
-def pair_features(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
+def pair_features(tables: Tables, settings: Settings = DEFAULTS, extra_labels: Sequence[str] = ()) -> DataFrame:
     """The coded pairs with their first-sale months and price, stored for reuse.
 
     A shop or item that never sold, or that its dimension does not list, counts as new in the forecast month.
@@ -40,7 +43,9 @@ def pair_features(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
     def item_prices() -> DataFrame:
         return typical_prices(impute_price(filter_outliers(tables.sales, settings)), tables.items)
 
-    pairs, prices = run_together(tables.sales.sparkSession, [lambda: coded_pairs(tables, settings), item_prices])
+    pairs, prices = run_together(
+        tables.sales.sparkSession, [lambda: coded_pairs(tables, settings, extra_labels), item_prices]
+    )
     releases = item_release_month(pairs).join(tables.items, "item_id", "left_semi")
     by_item = prices.join(releases, "item_id", "left").select(
         "item_id",
@@ -53,14 +58,25 @@ def pair_features(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
     return materialize(described.fillna(settings.forecast_month, ["open_month", "release_month"]))
 
 
-def select_features(panel: DataFrame, settings: Settings = DEFAULTS, extra: tuple[str, ...] = ()) -> DataFrame:
+def _expand(pairs: DataFrame, settings: Settings) -> DataFrame:
+    """The dense panel in an order set by the keys alone, so a recomputed partition comes back as it was."""
+    return dense_panel(spread(pairs, PAIR).sortWithinPartitions(*PAIR), settings.months)
+
+
+def select_features(panel: DataFrame, settings: Settings = DEFAULTS, extra: Sequence[str] = ()) -> DataFrame:
     """The model inputs and ``target`` of a dense panel of pair features, plus any ``extra`` columns."""
     return lag_features(panel, settings.lags).select(*settings.features, "target", *extra)
 
 
-def training_frame(pairs: DataFrame, settings: Settings = DEFAULTS, extra: tuple[str, ...] = ()) -> DataFrame:
+def training_frame(pairs: DataFrame, settings: Settings = DEFAULTS, extra: Sequence[str] = ()) -> DataFrame:
     """One row per pair and month of the history: the model inputs and the unclipped ``target``."""
-    return select_features(dense_panel(spread(pairs, PAIR), settings.months), settings, extra)
+    return select_features(_expand(pairs, settings), settings, extra)
+
+
+def sorted_training_frame(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The training rows by shop, item and month. The pairs are range-partitioned, so the panel need not be."""
+    ranged = pairs.repartitionByRange(task_count(pairs.sparkSession), *PAIR)
+    return select_features(dense_panel(ranged, settings.months), settings).orderBy(*CELL)
 
 
 def requested_pairs(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -80,19 +96,22 @@ def build_features(tables: Tables, settings: Settings = DEFAULTS) -> tuple[DataF
     return training_frame(pairs, settings), scoring_frame(tables.requests, pairs, settings)
 
 
-def point_in_time_panel(pairs: DataFrame, tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
-    """The dense panel with first-sale months and prices as they were known when each month began.
-
-    ``pairs`` are stored pair histories with their ``item_category_id``. A shop or item without earlier sales
-    counts as new in the row's own month.
-    """
+def with_timelines(pairs: DataFrame, tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add first-sale months and month-by-month prices to stored pair histories that have their category."""
     sales = impute_price(filter_outliers(tables.sales, settings))
     medians, means = prices_known_by_month(sales, tables.items, settings.months)
     priced = join_summary(with_first_months(pairs), medians, ["item_id"], "left")
-    priced = join_summary(priced, means, ["item_category_id"], "left")
+    return join_summary(priced, means, ["item_category_id"], "left")
+
+
+def point_in_time_panel(timelines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The dense panel with first-sale months and prices as they were known when each month began.
+
+    A shop or item without earlier sales counts as new in the row's own month.
+    """
     month = F.col(MONTH)
     price = price_feature(F.try_element_at("medians", month), F.try_element_at("means", month), settings.price_mode)
-    return dense_panel(spread(priced, PAIR), settings.months).withColumns(
+    return _expand(timelines, settings).withColumns(
         {
             "open_month": F.least("open_month", month),
             "release_month": F.least("release_month", month),

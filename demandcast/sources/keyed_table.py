@@ -13,6 +13,9 @@ from demandcast.sources import files
 
 MAX_PENDING_WRITES = 16
 
+# Turns arriving rows into the rows to upsert.
+Change = Callable[[DataFrame], DataFrame]
+
 
 class _Write(NamedTuple):
     """One finished write. Its fields, joined by dots, name both its data folder and its marker file."""
@@ -86,7 +89,7 @@ class KeyedTable:
         """Replace or add rows, at most one per key, and return them as stored, extra columns included."""
         return self._commit("upsert", rows, label)
 
-    def upsert_once(self, records: DataFrame, id_column: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def upsert_once(self, records: DataFrame, id_column: str, change: Change) -> DataFrame:
         """Upsert ``change(fresh)``, where ``fresh`` holds one copy of each record the table has not seen.
 
         The fresh records are filed under the label of the upsert, so one marker commits both: a record

@@ -45,7 +45,7 @@ def stream_sales_audit(
     def change(sales: DataFrame) -> DataFrame:
         return accumulate(table.read(), _audit_pairs(sales, tables, settings), table.keys, _AUDIT_FIGURES)
 
-    maintain(table, nans_to_null(stream_input(spark, data_dir, "daily_sales")), change, every)
+    maintain(nans_to_null(stream_input(spark, data_dir, "daily_sales")), {table: change}, every)
     return table.read()
 
 
@@ -94,5 +94,5 @@ def stream_late_arrivals(
         F.when(kept, F.col("item_cnt_day")).otherwise(0.0).alias("kept_units"),
     )
     sums = dict.fromkeys(["record_count", "kept_records", "kept_units"], F.sum)
-    maintain_by_record(table, records, "record_id", lambda fresh: accumulate(table.read(), fresh, keys, sums), every)
+    maintain_by_record(records, "record_id", table, lambda fresh: accumulate(table.read(), fresh, keys, sums), every)
     return table.read()

@@ -1,13 +1,13 @@
 """Running a stream into stored tables so that a replayed micro-batch does no harm."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from demandcast.sources import files
-from demandcast.sources.keyed_table import KeyedTable
+from demandcast.sources.keyed_table import Change, KeyedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,29 +37,24 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_STATE_STORE)
 
 
-def maintain(
-    table: KeyedTable, stream: DataFrame, change: Callable[[DataFrame], DataFrame], every: str | None = None
-) -> None:
-    """Upsert ``change(batch)`` for each micro-batch of a stateless stream, exactly once.
+def maintain(stream: DataFrame, changes: Mapping[KeyedTable, Change], every: str | None = None) -> None:
+    """For each micro-batch of a stateless stream, upsert ``change(batch)`` into each table in turn, exactly once.
 
-    The table itself is the state, so ``change`` may add to stored values. Each upsert is labelled with its
-    batch number, and a batch that is replayed after a crash is skipped if its upsert had been committed.
+    The tables themselves are the state, so a change may add to stored values. Each upsert is labelled with its
+    batch number; when a batch is replayed after a crash, the upserts that had been committed are skipped.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if not table.has_applied(label):
-            table.upsert(change(batch), label)
+        for table, change in changes.items():
+            if not table.has_applied(label):
+                table.upsert(change(batch), label)
 
-    run_stream(table.spark, stream.writeStream.foreachBatch(apply), _checkpoint(table), every)
+    run_stream(stream.sparkSession, stream.writeStream.foreachBatch(apply), _checkpoint(next(iter(changes))), every)
 
 
 def maintain_by_record(
-    table: KeyedTable,
-    records: DataFrame,
-    id_column: str,
-    change: Callable[[DataFrame], DataFrame],
-    every: str | None = None,
+    records: DataFrame, id_column: str, table: KeyedTable, change: Change, every: str | None = None
 ) -> None:
     """Like ``maintain``, but ``change`` sees each record id once in the table's whole life.
 
@@ -73,12 +68,7 @@ def maintain_by_record(
     run_stream(table.spark, records.writeStream.foreachBatch(apply), _checkpoint(table), every)
 
 
-def mirror(
-    table: KeyedTable,
-    totals: DataFrame,
-    to_rows: Callable[[DataFrame], DataFrame] | None = None,
-    every: str | None = None,
-) -> None:
+def mirror(totals: DataFrame, table: KeyedTable, to_rows: Change | None = None, every: str | None = None) -> None:
     """Upsert the groups of a streaming aggregation that each micro-batch changed, optionally through ``to_rows``.
 
     The aggregation emits whole totals rather than increments, so a replayed batch writes the same rows again.

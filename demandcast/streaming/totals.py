@@ -30,7 +30,7 @@ def stream_monthly_sales(
     """Keep ``monthly_sales``, the target of each shop, item and month, current as daily sales stream in."""
     totals = monthly_sales(_kept_sales(spark, data_dir, settings))
     table = KeyedTable(spark, Outputs(spark, output_dir).path("monthly_sales"), totals.schema, CELL)
-    mirror(table, totals, every=every)
+    mirror(totals, table, every=every)
     return table.read()
 
 
@@ -52,7 +52,7 @@ def stream_scoring_lags(
     if not table.exists():
         table.insert(blank)
     lags = recent_units(_kept_sales(spark, data_dir, settings), settings.forecast_month, settings.lags)
-    mirror(table, lags, lambda changed: requests.join(changed, PAIR).select(*blank.columns), every)
+    mirror(lags, table, lambda changed: requests.join(changed, PAIR).select(*blank.columns), every)
     return table.read()
 
 
@@ -77,7 +77,7 @@ def stream_sales_trends(
         cells = enrich_dimensions(monthly_sales(sales), tables).withColumnRenamed("target", "units")
         return accumulate(table.read(), cells, keys, {"sale_rows": F.sum, "units": F.sum})
 
-    maintain(table, _kept_sales(spark, data_dir, settings), change, every)
+    maintain(_kept_sales(spark, data_dir, settings), {table: change}, every)
     return table.read()
 
 
@@ -89,23 +89,35 @@ def stream_item_release_months(
     settings: Settings = DEFAULTS,
     every: str | None = None,
 ) -> DataFrame:
-    """Detect item releases as sales stream in, moving a release back when an earlier sale arrives late.
+    """Keep ``item_releases`` current as sales stream in, moving a release back when an earlier sale arrives.
 
-    The stream keeps ``first_sales``: each pair's earliest month and its units in it. An item's release month,
-    units and shops follow from those, so no list of shops is ever held for an item.
+    The stream also keeps ``first_sales``: each pair's earliest month and its units in it. An item's release
+    month, units and shops follow from those, so no list of shops is ever held for an item.
     """
-    schema = f"shop_id long, item_id long, {MONTH} int, target double"
-    table = KeyedTable(spark, Outputs(spark, output_dir).path("first_sales"), schema, PAIR)
-
-    def change(sales: DataFrame) -> DataFrame:
-        known = touched_rows(table.read(), sales, PAIR).withColumnRenamed("target", "item_cnt_day")
+    outputs = Outputs(spark, output_dir)
+    first_sales = KeyedTable(
+        spark, outputs.path("first_sales"), f"shop_id long, item_id long, {MONTH} int, target double", PAIR
+    )
+    releases = KeyedTable(
+        spark,
+        outputs.path("item_releases"),
+        "item_id long, release_month int, release_units double, release_shops long",
+        ["item_id"],
+    )
+
+    def move_first_sales(sales: DataFrame) -> DataFrame:
+        known = touched_rows(first_sales.read(), sales, PAIR).withColumnRenamed("target", "item_cnt_day")
         return _earliest_month(monthly_sales(sales.unionByName(known)), PAIR, ["target"])
 
-    maintain(table, _kept_sales(spark, data_dir, settings), change, every)
-    openings = table.read().groupBy("item_id", MONTH).agg(F.sum("target").alias("units"), F.count("*").alias("shops"))
-    releases = _earliest_month(openings, ["item_id"], ["units", "shops"])
-    return releases.toDF("item_id", "release_month", "release_units", "release_shops")
+    def move_releases(sales: DataFrame) -> DataFrame:
+        pairs = touched_rows(first_sales.read(), sales, ["item_id"])
+        starts = pairs.groupBy("item_id", MONTH).agg(F.sum("target").alias("units"), F.count("*").alias("shops"))
+        return _earliest_month(starts, ["item_id"], ["units", "shops"]).toDF(*releases.schema.names)
+
+    maintain(_kept_sales(spark, data_dir, settings), {first_sales: move_first_sales, releases: move_releases}, every)
+    return releases.read()
 
 
 def _earliest_month(monthly: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    return monthly.groupBy(*keys).agg(F.min(MONTH).alias(MONTH), *(F.min_by(name, MONTH).alias(name) for name in measures))
+    earliest = (F.min_by(name, MONTH).alias(name) for name in [MONTH, *measures])
+    return monthly.groupBy(*keys).agg(*earliest)
