@@ -45,9 +45,8 @@ class TreeParams:
     feature_fraction: float = 1.0
     trees: int = 10
 
-    def regressor(self, label: str) -> GBTRegressor:
+    def regressor(self) -> GBTRegressor:
         return GBTRegressor(
-            labelCol=label,
             predictionCol="raw_prediction",
             lossType="squared",
             # Spark fits each tree to twice the residual, so half the step gives the intended rate.
@@ -98,7 +97,8 @@ def fit_forecaster(
     spark = train.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return Forecaster(list(features), params.regressor(label).fit(assemble(train, features)))
+    examples = assemble(train, features).select("features", F.col(label).alias("label"))
+    return Forecaster(list(features), params.regressor().fit(examples))
 
 
 def predict_sales(model: Forecaster, rows: DataFrame, max_units: float = DEFAULTS.max_units) -> DataFrame:

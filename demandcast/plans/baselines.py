@@ -7,9 +7,8 @@ from demandcast.operators.cleaning import filter_outliers
 from demandcast.operators.file_order import number_lines
 from demandcast.plans.panel import modelled_histories
 from demandcast.settings import DEFAULTS, Settings
-from demandcast.sources.csv_tables import read_table, write_submission
+from demandcast.sources.csv_tables import read_submission, write_submission
 from demandcast.sources.outputs import Outputs
-from demandcast.sources.schemas import SUBMISSION
 from demandcast.sources.tables import Tables
 
 
@@ -20,9 +19,9 @@ def write_baseline_submission(
 
     Returns the lines as read back, each with its ``row_no`` in the files.
     """
-    tables = Tables.from_folder(spark, data_dir)
-    forecasts = repeat_last_month(tables.requests, filter_outliers(tables.sales, settings), settings)
-    return number_lines(read_table(spark, write_submission(forecasts, Outputs(spark, output_dir)), SUBMISSION))
+    tables, outputs = Tables.from_folder(spark, data_dir), Outputs(spark, output_dir)
+    write_submission(repeat_last_month(tables.requests, filter_outliers(tables.sales, settings), settings), outputs)
+    return number_lines(read_submission(outputs))
 
 
 def baseline_holdout_rmse(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -109,7 +109,8 @@ class KeyedTable:
 
     def _commit(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
         write = _Write(f"{len(self._writes()):010d}", kind, uuid.uuid4().hex[:12], label)
-        rows.write.partitionBy(*self.partition_by).parquet(self._path(write.name))
+        # An upsert is small beside the table, and would only crumble into tiny files if it were partitioned.
+        rows.write.partitionBy(*([] if kind == "upsert" else self.partition_by)).parquet(self._path(write.name))
         files.touch(self.spark, self._path("_committed", write.name))
         if len(self._current_writes()) > MAX_PENDING_WRITES:
             self.compact()

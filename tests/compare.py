@@ -1,5 +1,7 @@
 """Comparing a Spark result with the same result stated in DuckDB SQL."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -50,3 +52,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, run_sql(sql, data_dir))
+
+
+def tuples(rows: DataFrame) -> list[tuple]:
+    """The rows as plain tuples, sorted by all columns with nulls first."""
+    return [tuple(row) for row in rows.orderBy(*rows.columns).collect()]
+
+
+def plan_text(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan; once ``rows`` has been collected, the plan that really ran."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue().split("== Initial Plan ==")[0]
