@@ -28,12 +28,12 @@ from demandcast.session import build_session
 from demandcast.sources.outputs import Outputs
 from demandcast.streaming import monitoring, totals, uploads
 
-_BATCH_MODULES = [stages, ingest, audit, sales, panel, features, reports, baselines, evaluation, forecasting, incremental]
-_STREAM_MODULES = [totals, monitoring, uploads]
+_BATCH_MODULES = [stages, ingest, audit, sales, panel, features, reports, baselines, evaluation, forecasting]
+_UPKEEP_MODULES = [incremental, totals, monitoring, uploads]
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in _BATCH_MODULES + _STREAM_MODULES
+    for module in _BATCH_MODULES + _UPKEEP_MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job)
     and job.__module__ == module.__name__
@@ -61,7 +61,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: Any) -> Non
             flag, nargs=2, default=default, metavar=("LOW", "HIGH"), type=type(default[0]), help=f"default: {default}"
         )
     else:
-        parser.add_argument(flag, default=default, type=str if default is None else type(default), help=f"default: {default}")
+        kind = str if default is None else type(default)
+        parser.add_argument(flag, default=default, type=kind, help=f"default: {default}")
 
 
 def _option_value(arguments: argparse.Namespace, name: str, default: Any) -> Any:

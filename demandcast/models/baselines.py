@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.columns import MONTH, PAIR
@@ -56,35 +56,44 @@ def naive_errors(histories: DataFrame, requests: DataFrame, settings: Settings =
     return valid.agg(F.array(*errors).alias("errors")).select(F.inline_outer("errors"))
 
 
-def _smooth(alpha: str) -> Column:
-    """Run exponential smoothing along the array ``series``: the final ``level`` and the ``squared_error``."""
-    return F.expr(
-        f"""aggregate(
-            slice(series, 2, size(series)),
-            struct(series[0] AS level, 0D AS squared_error),
-            (state, units) -> struct(
-                state.level + {alpha} * (units - state.level) AS level,
-                state.squared_error + (units - state.level) * (units - state.level) AS squared_error))"""
-    )
+def _smooth(histories: DataFrame, weights: Sequence[float], months: int) -> DataFrame:
+    """Exponential smoothing of each pair under each weight ``alpha``: its final ``level`` and ``squared_error``.
+
+    Each month is a projection, so the whole recurrence compiles into one loop-free function.
+    """
+    series = F.array(*map(units_in, range(months))).alias("series")
+    rows = histories.select(*PAIR, series).withColumn("alpha", F.explode(F.lit(list(weights))))
+    state = [*PAIR, "series", "alpha"]
+    rows = rows.selectExpr(*state, "series[0] AS level", "0D AS squared_error")
+    for month in range(1, months):
+        error = f"(series[{month}] - level)"
+        rows = rows.selectExpr(
+            *state, f"level + alpha * {error} AS level", f"squared_error + {error} * {error} AS squared_error"
+        )
+    return rows.drop("series")
 
 
 def smoothed_forecast(
-    histories: DataFrame, requests: DataFrame, settings: Settings = DEFAULTS, weights: Sequence[float] = SMOOTHING_WEIGHTS
+    histories: DataFrame,
+    requests: DataFrame,
+    settings: Settings = DEFAULTS,
+    weights: Sequence[float] = SMOOTHING_WEIGHTS,
 ) -> DataFrame:
     """Forecast each request by exponential smoothing, with the one weight ``alpha`` that suits the panel best.
 
     All weights are tried in a single pass; among equally good ones the smallest wins.
     """
-    every_month = f"transform(sequence(0, {settings.last_month}), month -> coalesce(try_element_at(history, month), 0D))"
-    series = materialize(clip_histories(histories, settings.max_units)).withColumn("series", F.expr(every_month))
-    totals = series.agg(*(F.sum(_smooth(f"{weight}D")["squared_error"]) for weight in weights)).first()
-    errors = [error or 0.0 for error in totals]
-    alpha = min(weight for weight, error in zip(weights, errors) if error <= min(errors) * (1 + TIE_TOLERANCE))
-    levels = series.where("requested").select(*PAIR, _smooth(f"{alpha}D")["level"].alias("item_cnt_month"))
-    return join_summary(requests, levels, PAIR).select("id", F.lit(alpha).alias("alpha"), "item_cnt_month")
+    clipped = materialize(clip_histories(histories, settings.max_units))
+    errors = dict(_smooth(clipped, weights, settings.months).groupBy("alpha").sum("squared_error").collect())
+    good_enough = min(errors.values(), default=0) * (1 + TIE_TOLERANCE)
+    alpha = min(weight for weight in weights if errors.get(weight, 0) <= good_enough)
+    levels = _smooth(clipped.where("requested"), [alpha], settings.months)
+    return join_summary(requests, levels, PAIR).selectExpr("id", "alpha", "level AS item_cnt_month")
 
 
-def demand_effects(sales: DataFrame, settings: Settings = DEFAULTS, iterations: int = 10) -> tuple[DataFrame, DataFrame]:
+def demand_effects(
+    sales: DataFrame, settings: Settings = DEFAULTS, iterations: int = 10
+) -> tuple[DataFrame, DataFrame]:
     """Factor recent demand into a ``shop_effect`` and an ``item_effect`` by fitting each to the other in turn.
 
     A pair's demand is its mean clipped units over the months that the lags cover; pairs without any take no

@@ -5,18 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.columns import MONTH, PAIR, lag_columns
+from demandcast.columns import MONTH, PAIR
 from demandcast.functions.labels import first_match
 from demandcast.functions.numbers import total
 from demandcast.operators.first_sales import shop_open_month, with_first_months
-from demandcast.operators.panel import clip_histories, dense_panel, lag_features, last_month_sold, total_units
+from demandcast.operators.panel import clip_histories, dense_panel, last_month_sold, total_units, units_in
 from demandcast.operators.skew import join_summary, running_totals
 from demandcast.session import summary_frame
 from demandcast.settings import DEFAULTS, Settings
 
-# Distinct counts use 2 ** 14 registers, for a standard error of about 0.8%.
-SKETCH_BITS = 14
-
 
 def request_profiles(requests: DataFrame, sold: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """How much history stands behind each request. ``sold`` holds the stored histories of the pairs that sold."""
@@ -63,18 +60,42 @@ def sparsity(histories: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def autocorrelations(histories: DataFrame, max_lag: int, settings: Settings = DEFAULTS) -> DataFrame:
-    """Pearson correlation of clipped units with their own past, over the whole panel, for all lags in one pass."""
+    """Pearson correlation of clipped units with their own past, over the whole panel, for all lags in one pass.
 
-    def for_lag(lag: int, earlier: str) -> Column:
-        rows = f"FILTER (WHERE {MONTH} >= {lag})"
-        varies = " AND ".join(f"min({name}) {rows} < max({name}) {rows}" for name in ("target", earlier))
-        deviations = f"stddev_pop(target) {rows} * stddev_pop({earlier}) {rows}"
-        correlation = f"if({varies}, try_divide(covar_pop(target, {earlier}) {rows}, {deviations}), NULL)"
-        return F.expr(f"struct({lag} AS lag_months, count(*) {rows} AS row_count, {correlation} AS correlation)")
+    Filled-in zeros add nothing to any sum, so only cells with sales are visited and the rest are just counted.
+    ``histories`` is read twice.
+    """
+    pairs = histories.count()
+    lags = range(1, max_lag + 1)
+    cells = clip_histories(histories, settings.max_units).select("history", F.explode("history").alias(MONTH, "units"))
+    by_month = cells.groupBy(MONTH).agg(
+        F.sum("units").alias("units"),
+        F.expr("sum(units * units) AS squares"),
+        F.expr(f"if(count(*) < {pairs}, 0, min(units)) AS low"),
+        F.max("units").alias("high"),
+        F.array(*(F.sum(F.col("units") * units_in(f"{MONTH} - {lag}")) for lag in lags)).alias("products"),
+    )
 
-    panel = lag_features(dense_panel(clip_histories(histories, settings.max_units), settings.months), max_lag)
-    lags = F.array(*(for_lag(lag, name) for lag, name in enumerate(lag_columns(max_lag), 1)))
-    return panel.agg(lags.alias("lags")).select(F.inline_outer("lags"))
+    span = F.greatest(settings.months - F.col("lag_months"), F.lit(0))
+    row_count = span.cast("long") * pairs
+
+    def mean_and_deviation(in_range: Column) -> tuple[Column, Column]:
+        """Of the cells in a range of months. The deviation is null if they are all equal."""
+        units, squares, low, high = (F.when(in_range, F.col(name)) for name in ("units", "squares", "low", "high"))
+        mean = F.try_divide(F.sum(units), row_count)
+        varies = F.when(F.count(low) == span, F.min(low)).otherwise(0) < F.max(high)
+        return mean, F.when(varies, F.sqrt(F.sum(squares) / row_count - mean * mean))
+
+    later_mean, later_deviation = mean_and_deviation(F.col(MONTH) >= F.col("lag_months"))
+    earlier_mean, earlier_deviation = mean_and_deviation(F.col(MONTH) < span)
+    covariance = F.try_divide(F.expr("sum(products[lag_months - 1])"), row_count) - later_mean * earlier_mean
+    correlations = (
+        by_month.withColumn("lag_months", F.explode(F.lit(list(lags))))
+        .groupBy("lag_months")
+        .agg(F.try_divide(covariance, later_deviation * earlier_deviation).alias("correlation"))
+    )
+    every_lag = summary_frame(histories.sparkSession, [{"lag_months": lag} for lag in lags], "lag_months int")
+    return every_lag.withColumn("row_count", row_count).join(correlations, "lag_months", "left")
 
 
 def feature_shift(valid: DataFrame, scoring: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -104,25 +125,3 @@ def feature_shift(valid: DataFrame, scoring: DataFrame, features: Sequence[str])
     )
     names = summary_frame(valid.sparkSession, [{"feature": name} for name in features], "feature string")
     return names.join(shifts, "feature", "left").fillna(0, ["valid_count", "scoring_count"])
-
-
-def estimate_panel_growth(sales: DataFrame, months: int) -> DataFrame:
-    """Estimated pairs sold in each month and up to it, and the rows that a panel built then would have.
-
-    One HyperLogLog sketch per month is all that is shuffled; sketches of earlier months are merged.
-    """
-    sketches = sales.groupBy(F.col(MONTH).alias("sold_in")).agg(
-        F.count("*").alias("sale_rows"), F.hll_sketch_agg(F.xxhash64(*PAIR), SKETCH_BITS).alias("pairs")
-    )
-    is_own = F.col("sold_in") == F.col(MONTH)
-    return (
-        sketches.withColumn(MONTH, F.explode(F.sequence("sold_in", F.lit(months - 1))))
-        .groupBy(MONTH)
-        .agg(
-            F.max(F.when(is_own, F.col("sale_rows"))).alias("sale_rows"),
-            F.max(F.when(is_own, F.hll_sketch_estimate("pairs"))).alias("month_pairs"),
-            F.hll_sketch_estimate(F.hll_union_agg("pairs")).alias("pairs_so_far"),
-        )
-        .where("sale_rows IS NOT NULL")
-        .withColumn("panel_rows", F.col("pairs_so_far") * (F.col(MONTH) + 1))
-    )

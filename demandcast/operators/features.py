@@ -40,12 +40,14 @@ def pair_features(tables: Tables, settings: Settings = DEFAULTS, extra_labels: S
     These features are taken from the whole history; ``point_in_time_panel`` gives them without hindsight.
     """
 
+    def pairs_and_shops() -> tuple[DataFrame, DataFrame]:
+        coded = coded_pairs(tables, settings, extra_labels)
+        return coded, shop_open_month(coded.join(tables.shops, "shop_id", "left_semi"))
+
     def item_prices() -> DataFrame:
         return typical_prices(impute_price(filter_outliers(tables.sales, settings)), tables.items)
 
-    pairs, prices = run_together(
-        tables.sales.sparkSession, [lambda: coded_pairs(tables, settings, extra_labels), item_prices]
-    )
+    (pairs, by_shop), prices = run_together(tables.sales.sparkSession, [pairs_and_shops, item_prices])
     releases = item_release_month(pairs).join(tables.items, "item_id", "left_semi")
     by_item = prices.join(releases, "item_id", "left").select(
         "item_id",
@@ -53,7 +55,6 @@ def pair_features(tables: Tables, settings: Settings = DEFAULTS, extra_labels: S
         "category_mean",
         price_feature(F.col("item_median"), F.col("category_mean"), settings.price_mode).alias("item_price_median"),
     )
-    by_shop = shop_open_month(pairs).join(tables.shops, "shop_id", "left_semi")
     described = join_summary(join_summary(pairs, by_item, ["item_id"], "left"), by_shop, ["shop_id"], "left")
     return materialize(described.fillna(settings.forecast_month, ["open_month", "release_month"]))
 
@@ -101,7 +102,7 @@ def with_timelines(pairs: DataFrame, tables: Tables, settings: Settings = DEFAUL
     sales = impute_price(filter_outliers(tables.sales, settings))
     medians, means = prices_known_by_month(sales, tables.items, settings.months)
     priced = join_summary(with_first_months(pairs), medians, ["item_id"], "left")
-    return join_summary(priced, means, ["item_category_id"], "left")
+    return join_summary(priced, materialize(means), ["item_category_id"], "left")
 
 
 def point_in_time_panel(timelines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,12 +1,15 @@
 """The order in which rows lie in a folder of files, taken in name order.
 
 Both operators take a DataFrame straight from a file reader. They work block by block, a block being the part
-of a file that one task reads, and then stitch the blocks together from one summary row each.
+of a file that one task reads, and then stitch the blocks together from a few summary rows each.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.numbers import total
@@ -24,26 +27,36 @@ def _with_places(rows: DataFrame) -> DataFrame:
     )
 
 
-def _along_block() -> WindowSpec:
-    return Window.partitionBy(*_BLOCK).orderBy("_place")
-
-
 def number_lines(rows: DataFrame) -> DataFrame:
     """Add ``row_no``, the row's place among all data lines, from 1."""
     placed = _with_places(rows)
     blocks = running_totals(placed.groupBy(*_BLOCK).agg(F.count("*").alias("_lines")), [], _BLOCK, ["_lines"])
-    numbered = join_summary(placed.withColumn("_line", F.row_number().over(_along_block())), blocks, _BLOCK)
+    line = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("_place"))
+    numbered = join_summary(placed.withColumn("_line", line), blocks, _BLOCK)
     return numbered.selectExpr(*rows.columns, "_lines_upto - _lines + _line AS row_no")
 
 
 def count_order_breaks(rows: DataFrame, keys: Sequence[str]) -> int:
-    """How many rows sort, by ``keys``, before the row that precedes them."""
-    steps = _with_places(rows).withColumn("key", F.struct(*keys)).withColumn("before", F.lag("key").over(_along_block()))
-    blocks = steps.groupBy(*_BLOCK).agg(
-        F.count_if(F.col("key") < F.col("before")).alias("breaks"),
-        F.struct(*(F.min_by(key, "_place").alias(key) for key in keys)).alias("first_key"),
-        F.struct(*(F.max_by(key, "_place").alias(key) for key in keys)).alias("last_key"),
-    )
-    blocks = number_rows(blocks, [], _BLOCK, "block_no")
-    seams = blocks.join(blocks.selectExpr("block_no + 1 AS block_no", "last_key AS before"), "block_no", "left")
-    return seams.agg(total("breaks") + F.count_if(F.col("first_key") < F.col("before"))).first()[0]
+    """How many rows sort, by their non-null numeric ``keys``, before the row that precedes them.
+
+    Neighbours are compared in the task that reads them; a window would shuffle and sort every row first.
+    """
+
+    def summarise_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            earlier, later = batch[:-1], batch[1:]
+            same_block = np.logical_and(*(pc.equal(earlier[name], later[name]) for name in _BLOCK))
+            descends = np.zeros(len(later), dtype=bool)
+            for key in reversed(keys):
+                before, after = earlier["key"].field(key).to_numpy(), later["key"].field(key).to_numpy()
+                descends = (after < before) | ((after == before) & descends)
+            firsts = np.flatnonzero(np.append(True, ~same_block))
+            lasts = np.append(firsts[1:], len(batch)) - 1
+            breaks = np.add.reduceat(np.append(0, descends & same_block), firsts)
+            yield batch.take(firsts).append_column("last", batch["key"].take(lasts)).append_column("breaks", breaks)
+
+    placed = _with_places(rows).select(*_BLOCK, "_place", F.struct(*keys).alias("key"))
+    runs = placed.mapInArrow(summarise_runs, placed.selectExpr("*", "key AS last", "0L AS breaks").schema)
+    runs = number_rows(runs, [], [*_BLOCK, "_place"], "run_no")
+    seams = runs.join(runs.selectExpr("run_no + 1 AS run_no", "last AS before"), "run_no", "left")
+    return seams.agg(total("breaks") + F.count_if(F.col("key") < F.col("before"))).first()[0]

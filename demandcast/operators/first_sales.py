@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from demandcast.columns import MONTH
 from demandcast.operators.panel import first_month_sold
 from demandcast.operators.skew import join_summary
+from demandcast.sources.scratch import materialize
 
 
 def selling_span(sales: DataFrame, dimension: DataFrame, key: str, never: int) -> DataFrame:
@@ -28,8 +29,8 @@ def selling_span(sales: DataFrame, dimension: DataFrame, key: str, never: int) -
 
 
 def shop_open_month(histories: DataFrame) -> DataFrame:
-    """``open_month`` for each shop of the pair histories; null if it never sold."""
-    return histories.groupBy("shop_id").agg(F.min(first_month_sold()).alias("open_month"))
+    """``open_month`` for each shop of the pair histories; null if it never sold. Stored, as shops are few."""
+    return materialize(histories.groupBy("shop_id").agg(F.min(first_month_sold()).alias("open_month")))
 
 
 def item_release_month(histories: DataFrame) -> DataFrame:

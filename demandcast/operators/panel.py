@@ -15,6 +15,7 @@ from demandcast.functions.numbers import clip, total
 from demandcast.operators.skew import join_summary
 from demandcast.session import spread
 from demandcast.settings import DEFAULTS, Settings
+from demandcast.sources.scratch import materialize
 
 
 def monthly_sales(sales: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
@@ -111,6 +112,5 @@ def scoring_lags(requests: DataFrame, sales: DataFrame, month: int, lags: int) -
 
 def restrict_to_scoring_keys(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Keep rows whose shop is requested and whose item is requested, though not necessarily together."""
-    for key in PAIR:
-        rows = join_summary(rows, requests.select(key).distinct(), [key], "left_semi")
-    return rows
+    in_shops = join_summary(rows, materialize(requests.select("shop_id").distinct()), ["shop_id"], "left_semi")
+    return join_summary(in_shops, requests.select("item_id").distinct(), ["item_id"], "left_semi")

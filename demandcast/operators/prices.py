@@ -1,5 +1,7 @@
 """What an item typically costs. Each sales row is one price, whatever its units."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,23 +17,30 @@ def item_price_median(ranked_prices: DataFrame) -> DataFrame:
     return ranked_prices.groupBy("item_id").agg(quantile(0.5).alias("item_median"))
 
 
-def category_price_mean(ranked_prices: DataFrame, items: DataFrame) -> DataFrame:
-    """``category_mean``, the mean price over the sales rows of each non-null category."""
-    by_item = ranked_prices.groupBy("item_id").agg(F.expr("sum(value * copies) AS paid"), F.expr("sum(copies) AS sold"))
+def _takings_by_category(price_counts: DataFrame, items: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The prices ``paid`` and rows ``sold`` per non-null category, summed per item before the catalogue join."""
+    by_item = price_counts.groupBy("item_id", *keys).agg(
+        F.expr("sum(value * copies) AS paid"), F.sum("copies").alias("sold")
+    )
     return (
         with_category_id(by_item, items)
         .where("item_category_id IS NOT NULL")
-        .groupBy("item_category_id")
-        .agg(F.expr("sum(paid) / sum(sold) AS category_mean"))
+        .groupBy("item_category_id", *keys)
+        .agg(F.sum("paid").alias("paid"), F.sum("sold").alias("sold"))
     )
 
 
+def category_price_mean(ranked_prices: DataFrame, items: DataFrame) -> DataFrame:
+    """``category_mean``, the mean price over the sales rows of each non-null category."""
+    return _takings_by_category(ranked_prices, items).selectExpr("item_category_id", "paid / sold AS category_mean")
+
+
 def typical_prices(sales: DataFrame, items: DataFrame) -> DataFrame:
     """``item_median`` and ``category_mean`` for every item that is ``catalogued`` or has a price."""
     ranked = rank_values(sales, ["item_id"], "item_price")
     catalog = items.select("item_id", "item_category_id", F.lit(True).alias("catalogued"))
     priced = catalog.join(item_price_median(ranked), "item_id", "full").fillna({"catalogued": False})
-    return join_summary(priced, category_price_mean(ranked, items), ["item_category_id"], "left")
+    return join_summary(priced, materialize(category_price_mean(ranked, items)), ["item_category_id"], "left")
 
 
 def price_feature(item_median: Column, category_mean: Column, mode: str) -> Column:
@@ -40,42 +49,44 @@ def price_feature(item_median: Column, category_mean: Column, mode: str) -> Colu
 
 
 def prices_known_by_month(sales: DataFrame, items: DataFrame, months: int) -> tuple[DataFrame, DataFrame]:
-    """Item ``medians`` and category ``means``, each a map from month to the figure over all earlier sales.
-
-    All months share one sort: each different price of an item carries, for every month, how often it had
-    been paid before that month.
-    """
-    cutoffs = {month: f"before_{month}" for month in range(1, months)}
-    counts = (
-        sales.where(F.col("item_price").isNotNull())
+    """Item ``medians`` and category ``means``, each a map from month to the figure over all earlier sales."""
+    counts = materialize(
+        sales.where(F.col("item_price").isNotNull() & (F.col(MONTH) < months - 1))
         .groupBy("item_id", F.col("item_price").alias("value"), MONTH)
         .agg(F.count("*").alias("copies"))
     )
-    counts = materialize(counts)
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "price")))
+    return (
+        _medians_so_far(counts, months).groupBy("item_id").agg(by_month.alias("medians")),
+        _means_so_far(counts, items, months).groupBy("item_category_id").agg(by_month.alias("means")),
+    )
+
+
+def _medians_so_far(counts: DataFrame, months: int) -> DataFrame:
+    """All months share one sort: each price of an item carries how often it had been paid before each month."""
+    cutoffs = {month: f"before_{month}" for month in range(1, months)}
+    # Shuffling first keeps the rows narrow on the wire; they widen to a column per month only afterwards.
     wide = counts.repartition("item_id", "value").groupBy("item_id", "value")
     wide = wide.agg(*(F.expr(f"sum(if({MONTH} < {month}, copies, 0)) AS {name}") for month, name in cutoffs.items()))
-    ranked = running_totals(wide, ["item_id"], ["value"], list(cutoffs.values()))
 
-    by_month = ", ".join(f"{month}, {name}, {name}_upto, {name}_total" for month, name in cutoffs.items())
-    middle_prices = ranked.selectExpr(
-        "item_id", "value", f"stack({len(cutoffs)}, {by_month}) AS (month, copies, copies_upto, copies_total)"
-    ).where("copies > 0 AND 2 * copies_upto >= copies_total AND 2 * (copies_upto - copies) <= copies_total")
-    medians = middle_prices.groupBy("item_id", "month").agg(quantile(0.5).alias("price"))
-    return _by_month(medians, "item_id", "medians"), _by_month(_means(counts, items, months), "item_category_id", "means")
+    def is_middle(name: str) -> str:
+        return f"({name} > 0 AND 2 * {name}_upto >= {name}_total AND 2 * ({name}_upto - {name}) <= {name}_total)"
 
+    stacked = ", ".join(f"{month}, {name}, {name}_upto, {name}_total" for month, name in cutoffs.items())
+    return (
+        running_totals(wide, ["item_id"], ["value"], list(cutoffs.values()))
+        .where(" OR ".join(map(is_middle, cutoffs.values())))
+        .selectExpr("item_id", "value", f"stack({months - 1}, {stacked}) AS (month, copies, copies_upto, copies_total)")
+        .where(is_middle("copies"))
+        .groupBy("item_id", "month")
+        .agg(quantile(0.5).alias("price"))
+    )
 
-def _means(counts: DataFrame, items: DataFrame, months: int) -> DataFrame:
-    by_item = counts.groupBy("item_id", MONTH).agg(F.expr("sum(value * copies) AS paid"), F.expr("sum(copies) AS sold"))
+
+def _means_so_far(counts: DataFrame, items: DataFrame, months: int) -> DataFrame:
     return (
-        with_category_id(by_item, items)
-        .where(f"item_category_id IS NOT NULL AND {MONTH} < {months - 1}")
-        .groupBy("item_category_id", MONTH)
-        .agg(F.sum("paid").alias("paid"), F.sum("sold").alias("sold"))
+        _takings_by_category(counts, items, [MONTH])
         .withColumn("month", F.expr(f"explode(sequence({MONTH} + 1, {months - 1}))"))
         .groupBy("item_category_id", "month")
         .agg(F.expr("sum(paid) / sum(sold) AS price"))
     )
-
-
-def _by_month(prices: DataFrame, key: str, name: str) -> DataFrame:
-    return prices.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("month", "price"))).alias(name))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.numbers import finite, total
 from demandcast.operators.skew import SLICE_ROWS, join_summary, running_totals
 from demandcast.session import summary_frame
+from demandcast.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
@@ -68,7 +69,7 @@ def grouped_box_stats(
     value, copies = F.col("value"), F.col("copies")
     is_low, is_high = value < F.col("low_fence"), value > F.col("high_fence")
     return (
-        join_summary(counts, _fences(ranked, keys, reach, tolerance), keys)
+        join_summary(counts, materialize(_fences(ranked, keys, reach, tolerance)), keys)
         .groupBy(*keys)
         .agg(
             F.sum(copies).alias("value_count"),
@@ -102,17 +103,3 @@ def box_outliers(rows: DataFrame, columns: Sequence[str], reach: float = WHISKER
         .select(F.inline(F.array(*verdicts)), "*")
         .where(F.col("side").isNotNull())
     )
-
-
-def sketch_quantiles(
-    rows: DataFrame, keys: Sequence[str], column: str, probabilities: Mapping[str, float], accuracy: int
-) -> DataFrame:
-    """Estimated quantiles, off by at most ``1 / accuracy`` in rank, between the exact minimum and maximum."""
-    sketched = rows.groupBy(*keys).agg(
-        F.count(column).alias("value_count"),
-        F.min(column).alias("min_value"),
-        F.percentile_approx(column, list(probabilities.values()), accuracy).alias("estimates"),
-        F.max(column).alias("max_value"),
-    )
-    estimates = (F.col("estimates")[place].alias(name) for place, name in enumerate(probabilities))
-    return sketched.select(*keys, "value_count", "min_value", *estimates, "max_value")

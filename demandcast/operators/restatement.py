@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from demandcast.columns import CELL, MONTH, PAIR
 from demandcast.functions.labels import first_match
-from demandcast.operators.panel import lag_panel, monthly_sales, pair_history
+from demandcast.operators.panel import lag_panel, monthly_sales, pair_history, units_in
 from demandcast.operators.skew import join_summary
 from demandcast.settings import DEFAULTS, Settings
+from demandcast.sources.scratch import materialize
 
 
 def touched_rows(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,8 +28,8 @@ def accumulate(
     """The new rows of a small summary table for the keys that arrivals touch, each figure merged by its aggregate."""
     columns = [*keys, *combine]
     rows = arrivals.selectExpr(*columns, "true AS arrived").union(stored.selectExpr(*columns, "false"))
-    merged = rows.groupBy(*keys).agg(*(how(name).alias(name) for name, how in {**combine, "arrived": F.bool_or}.items()))
-    return merged.where("arrived").drop("arrived")
+    figures = [merge(name).alias(name) for name, merge in combine.items()]
+    return rows.groupBy(*keys).agg(*figures, F.bool_or("arrived").alias("arrived")).where("arrived").drop("arrived")
 
 
 def closed_monthly_totals(sales: DataFrame) -> DataFrame:
@@ -51,21 +52,17 @@ def restate_monthly_totals(stored: DataFrame, late: DataFrame) -> DataFrame:
 def restate_panel(stored: DataFrame, late: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The panel rows that late sales change: ``updated`` ones, and every month of an ``inserted`` pair.
 
-    Targets and lags are sums, so the late sales get a panel of their own, which is added to the stored one.
+    Targets and lags are sums, so a stored row just adds what it finds in its pair's history of late sales.
     """
-    measures = ["target", *settings.lag_columns]
-    gains = lag_panel(pair_history(late), settings).selectExpr(*CELL, *(f"{name} AS {name}_gain" for name in measures))
-    is_new = F.isnull("target")
-    has_changed = F.expr(" OR ".join(f"{name}_gain != 0" for name in measures))
-    return (
-        gains.join(touched_rows(stored, late, PAIR), CELL, "left")
-        .where(is_new | has_changed)
-        .select(
-            *CELL,
-            *(F.expr(f"coalesce({name}, 0) + {name}_gain AS {name}") for name in measures),
-            F.when(is_new, "inserted").otherwise("updated").alias("outcome"),
-        )
+    histories = materialize(pair_history(late))
+    gains = {name: units_in(f"{MONTH} - {lag}") for lag, name in enumerate(["target", *settings.lag_columns])}
+    updated = (
+        stored.join(histories, PAIR)
+        .where(F.greatest(*(gain != 0 for gain in gains.values())))
+        .select(*CELL, *((F.col(name) + gain).alias(name) for name, gain in gains.items()))
     )
+    inserted = lag_panel(histories.join(stored.where(F.col(MONTH) == 0), PAIR, "left_anti"), settings)
+    return updated.withColumn("outcome", F.lit("updated")).union(inserted.withColumn("outcome", F.lit("inserted")))
 
 
 def next_panel_rows(stored: DataFrame, sales: DataFrame, month: int, settings: Settings = DEFAULTS) -> DataFrame:

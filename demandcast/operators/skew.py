@@ -19,6 +19,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     A plain equi-join would reuse the shuffle that built the summary, and adaptive execution cannot split a
     hot key of such a join. The null-safe condition gives each side a shuffle of its own, so the summary is
     broadcast if its measured size allows, and otherwise a hot key is split over many tasks.
+
+    If the keys are few, as shops and categories are, ``materialize`` the summary first. Its size is then known
+    before the rows are shuffled, and they are not squeezed into as few tasks as there are keys.
     """
     renamed = {key: f"_summary_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
@@ -69,7 +72,7 @@ def _sliced_totals(
         *slice_key, *(f"{w}_upto - {w} AS {w}_before" for w in weights), *(f"{w}_total" for w in weights)
     )
     within_slice = _window_totals(sliced, slice_key, order, weights).drop(*(f"{w}_total" for w in weights))
-    return join_summary(within_slice, offsets, slice_key).selectExpr(
+    return join_summary(within_slice, materialize(offsets), slice_key).selectExpr(
         *rows.columns, *(f"{w}_before + {w}_upto AS {w}_upto" for w in weights), *(f"{w}_total" for w in weights)
     )
 

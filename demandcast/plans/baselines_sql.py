@@ -55,7 +55,8 @@ _ALTERNATIONS = ", ".join(
 DEMAND_EFFECTS = f"""
 WITH {_CLIPPED},
 demand AS MATERIALIZED (
-    SELECT shop_id, item_id, avg(y) AS y FROM clipped WHERE date_block_num >= 28 GROUP BY ALL HAVING max(clipped.y) > 0),
+    SELECT shop_id, item_id, avg(y) AS y FROM clipped WHERE date_block_num >= 28
+    GROUP BY ALL HAVING max(clipped.y) > 0),
 shops_0 AS (SELECT DISTINCT shop_id, 1::DOUBLE AS shop_effect FROM demand),
 {_ALTERNATIONS}
 SELECT id, shop_effect, item_effect, if(shop_effect * item_effect > 20, 20, shop_effect * item_effect) AS estimate

@@ -59,7 +59,8 @@ def lag_correlations(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, max_lag: int = 12
 ) -> DataFrame:
     """How strongly monthly units follow their own past, for choosing how many lags the model gets."""
-    return autocorrelations(modelled_histories(Tables.from_folder(spark, data_dir), settings), max_lag, settings)
+    histories = materialize(modelled_histories(Tables.from_folder(spark, data_dir), settings))
+    return autocorrelations(histories, max_lag, settings)
 
 
 def approx_panel_size(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

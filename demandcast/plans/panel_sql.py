@@ -11,7 +11,10 @@ SELECT *, (shop_id, item_id) IN (SELECT (shop_id, item_id) FROM kept) AS sold, {
 
 MONTHLY_LAG_PANEL = f"WITH {KEPT}, {LAGGED} SELECT * FROM lagged"
 
-REQUESTED_HISTORY = f"WITH {KEPT}, {PANEL} SELECT *, {_IS_REQUESTED} AS pair_requested FROM panel WHERE {IS_SCORING_KEY}"
+REQUESTED_HISTORY = f"""
+WITH {KEPT}, {PANEL}
+SELECT *, {_IS_REQUESTED} AS pair_requested FROM panel WHERE {IS_SCORING_KEY}
+"""
 
 TIME_HOLDOUT_SPLIT = f"""
 WITH {KEPT}, {PANEL}

@@ -11,16 +11,14 @@ from demandcast.operators.dimensions import enrich_dimensions, with_category_id
 from demandcast.operators.first_sales import selling_span
 from demandcast.operators.panel import monthly_gross_and_net
 from demandcast.operators.prices import typical_prices
-from demandcast.operators.quantiles import grouped_box_stats, sketch_quantiles
+from demandcast.operators.quantiles import grouped_box_stats
+from demandcast.operators.sketches import estimate_item_medians
 from demandcast.settings import DEFAULTS, Settings
 from demandcast.sources.tables import Tables
 
 # A price this close to a fence is not an outlier.
 PRICE_TOLERANCE = 0.000001
 
-# An estimated median is off by at most one in this many ranks.
-MEDIAN_ACCURACY = 400
-
 
 def clean_sales(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Drop outliers, returns and unusable rows, and repair negative prices. ``raw_price`` keeps the original."""
@@ -71,9 +69,8 @@ def item_typical_price(spark: SparkSession, data_dir: str, *, settings: Settings
 
 def approx_item_price_median(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """An estimated median price per item from one pass of sketches. Negative prices are left out, not repaired."""
-    priced = filter_outliers(Tables.from_folder(spark, data_dir).sales, settings).where("item_price >= 0")
-    medians = sketch_quantiles(priced, ["item_id"], "item_price", {"median_estimate": 0.5}, MEDIAN_ACCURACY)
-    return medians.withColumnsRenamed({"value_count": "price_count", "min_value": "min_price", "max_value": "max_price"})
+    kept = filter_outliers(Tables.from_folder(spark, data_dir).sales, settings)
+    return estimate_item_medians(kept.where("item_price >= 0"))
 
 
 def category_price_box_stats(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

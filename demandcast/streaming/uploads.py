@@ -37,7 +37,8 @@ def stream_sales_files(
         .withColumn("route", first_match(routing, otherwise="rejected"))
         .withColumn("raw_text", F.when(route != "kept", F.col("raw_text")))
     )
-    writer = lines.writeStream.format("parquet").partitionBy("route").option("path", outputs.claim("routed_lines.parquet"))
+    destination = outputs.claim("routed_lines.parquet")
+    writer = lines.writeStream.format("parquet").partitionBy("route").option("path", destination)
     run_stream(spark, writer, outputs.path("_checkpoints", "routed_lines"), every)
     return (
         outputs.read("routed_lines", lines.schema)

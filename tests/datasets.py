@@ -1,5 +1,6 @@
 """Small input folders for the tests. All rows, including the damaged ones, are made up for the tests."""
 
+import itertools
 import math
 import random
 from collections.abc import Mapping, Sequence
@@ -130,7 +131,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     categories = list(enumerate(category_names))
     item_ids = [HUGE_ID, HUGE_ID - 1, -1, 70000, *range(len(AWKWARD_TEXTS) - 4)]
     category_ids = [*range(len(categories)), None, 2**40]
-    items = [(item, name, category_ids[n % len(category_ids)]) for n, (item, name) in enumerate(zip(item_ids, AWKWARD_TEXTS))]
+    items = list(zip(item_ids, AWKWARD_TEXTS, itertools.cycle(category_ids)))
     bad_dates = [None, "", "31.02.2022", "29.02.2024", "1.1.2021", "01.01.2021\n", "01.01.1899", "31.12.9999", "a,\"b"]
 
     def usually(value: object, oddities: Sequence[object]) -> object:

@@ -85,7 +85,8 @@ def test_attributions_equal_shapley_values_over_all_feature_subsets(spark, model
         if node.left < 0:
             return node.weight * node.value
         if node.feature_no in known:
-            return expectation(values, known, tree, node.left if values[node.feature_no] <= node.threshold else node.right)
+            child = node.left if values[node.feature_no] <= node.threshold else node.right
+            return expectation(values, known, tree, child)
         children = (node.left, node.right)
         return sum(nodes[tree, child].rows * expectation(values, known, tree, child) for child in children) / node.rows
 

@@ -44,7 +44,8 @@ def test_estimated_medians_are_within_a_hundredth_in_rank(spark, data_dir):
     for item in items:
         values = prices[item.item_id]
         assert (item.price_count, item.min_price, item.max_price) == (len(values), values.min(), values.max())
-        assert max((values < item.median_estimate).sum(), (values > item.median_estimate).sum()) < 0.51 * len(values) + 1
+        below, above = (values < item.median_estimate).sum(), (values > item.median_estimate).sum()
+        assert max(below, above) < 0.51 * len(values) + 1
 
 
 def test_estimated_pair_counts_are_within_five_percent(spark, data_dir):
@@ -52,7 +53,8 @@ def test_estimated_pair_counts_are_within_five_percent(spark, data_dir):
     months = approx_panel_size(spark, data_dir).collect()
     assert sorted(row.date_block_num for row in months) == sorted(sales.date_block_num.unique())
     for row in months:
-        own, so_far = sales[sales.date_block_num == row.date_block_num], sales[sales.date_block_num <= row.date_block_num]
+        own = sales[sales.date_block_num == row.date_block_num]
+        so_far = sales[sales.date_block_num <= row.date_block_num]
         assert row.sale_rows == len(own)
         assert row.month_pairs == pytest.approx(len(own.groupby(["shop_id", "item_id"])), rel=0.05, abs=3)
         assert row.pairs_so_far == pytest.approx(len(so_far.groupby(["shop_id", "item_id"])), rel=0.05, abs=3)

@@ -31,7 +31,8 @@ def test_running_totals_match_a_plain_loop(spark, keys, slice_rows):
     shuffled = frame(spark, draw.sample(rows, len(rows)), "key string, place int, weight long")
     result = running_totals(shuffled, keys, ["place"], ["weight"], slice_rows)
     assert sorted(result.columns) == ["key", "place", "weight", "weight_total", "weight_upto"]
-    assert sorted((row.place, (row.weight_upto, row.weight_total)) for row in result.collect()) == sorted(expected.items())
+    found = [(row.place, (row.weight_upto, row.weight_total)) for row in result.collect()]
+    assert sorted(found) == sorted(expected.items())
     assert ("_slice" in plan_text(result)) == (slice_rows == 25)
 
 
