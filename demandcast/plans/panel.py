@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from demandcast.columns import CELL
 from demandcast.models.holdout import time_holdout
 from demandcast.operators.cleaning import filter_outliers
-from demandcast.operators.diagnostics import autocorrelations, estimate_panel_growth, request_profiles, sparsity
+from demandcast.operators.diagnostics import autocorrelations, request_profiles, sparsity
 from demandcast.operators.panel import dense_panel, lag_panel, modelled_pairs, pair_history, restrict_to_scoring_keys
+from demandcast.operators.sketches import estimate_panel_growth
 from demandcast.settings import DEFAULTS, Settings
 from demandcast.sources.scratch import materialize
 from demandcast.sources.tables import Tables
