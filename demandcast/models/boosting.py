@@ -24,6 +24,9 @@ MAX_BINS = 255
 # it takes the same branch as the NaN that a saved model's assembler puts in its place.
 MISSING = 1e19
 
+# Every tree level is a Spark job, so a small table is not worth many tasks.
+MIN_TASK_ROWS = 40_000
+
 
 @dataclass(frozen=True)
 class TreeParams:
@@ -94,11 +97,14 @@ def fit_forecaster(
     after a lost executor must come back in the same order. Stored tables and ``training_frame`` do; store or
     sort anything else that comes out of a shuffle.
     """
+    rows = train.count()
+    if not rows:
+        raise ValueError("there are no rows to fit the forecaster on")
     spark = train.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     examples = assemble(train, features).select("features", F.col(label).alias("label"))
-    return Forecaster(list(features), params.regressor().fit(examples))
+    return Forecaster(list(features), params.regressor().fit(examples.coalesce(math.ceil(rows / MIN_TASK_ROWS))))
 
 
 def predict_sales(model: Forecaster, rows: DataFrame, max_units: float = DEFAULTS.max_units) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the feature jobs return, in DuckDB SQL."""
 
+from demandcast.plans.ingest_sql import type_fits
 from demandcast.plans.shared_sql import (
     CLEAN,
     IS_SCORING_KEY,
@@ -27,6 +28,7 @@ _FEATURES = (
     f"shop_id, item_id, date_block_num, item_category_id, sub_category, open_month, release_month,"
     f" item_price_median, {LAG_NAMES}"
 )
+_NAMES = _FEATURES.split(", ")
 
 _FEATURE_TABLES = f"""{KEPT}, {CLEAN}, {PRICES}, {LAGGED}, {REQUEST_LAGS}, {_CODED},
 opened AS (SELECT shop_id, min(date_block_num) AS shop_from FROM kept JOIN shops USING (shop_id) GROUP BY ALL),
@@ -52,11 +54,27 @@ FEATURE_COLUMN_RANGES = f"WITH {_FEATURE_TABLES} " + " UNION ALL ".join(
                min({name})::DOUBLE AS min_value, max({name})::DOUBLE AS max_value, 0::BIGINT AS order_breaks
         FROM {dataset}"""
     for dataset, own in (("train", "target"), ("scoring", "id"))
-    for name in [*_FEATURES.split(", "), own]
+    for name in [*_NAMES, own]
 )
 
 FEATURE_COLUMN_NULLS = f"SELECT dataset, column_name, null_count, has_null FROM ({FEATURE_COLUMN_RANGES})"
 
+FEATURE_TYPE_FITS = (
+    f"WITH {_FEATURE_TABLES}, compact_train AS (FROM train), compact_scoring AS (FROM scoring)"
+    + type_fits({"compact_train": [*_NAMES, "target"], "compact_scoring": [*_NAMES, "id"]})
+)
+
+_WRAPPED = {name: f"(trunc({name})::BIGINT & 255)::SMALLINT" for name in [*_NAMES, "target"]} | {
+    "item_id": "(item_id & 65535)::INT",
+    "item_price_median": "category_mean::FLOAT",
+}
+
+WRAPPED_TRAINING_FEATURES = f"""
+WITH {_FEATURE_TABLES}
+SELECT {", ".join(f"{value} AS {name}" for name, value in _WRAPPED.items())}
+FROM train LEFT JOIN category_means USING (item_category_id)
+"""
+
 ENCODED_PAIR_LABELS = f"WITH {KEPT}, {PAIRS}, {_CODED} SELECT * EXCLUDE (item_category_id) FROM coded"
 
 POINT_IN_TIME_FEATURES = f"""
@@ -91,5 +109,5 @@ both_sets AS (
                      count(*) FILTER (NOT is_valid) OVER (ORDER BY x)
                          / nullif(count(*) FILTER (NOT is_valid) OVER (), 0) AS scoring_share
               FROM both_sets WHERE {name} IS NOT NULL)"""
-    for name in _FEATURES.split(", ")[5:]
+    for name in _NAMES[5:]
 )

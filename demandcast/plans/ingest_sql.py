@@ -45,35 +45,40 @@ SELECT file_id, line_no, status, CASE WHEN status = 'ok' THEN nullif(sale_date,
 FROM judged
 """
 
-_NUMERIC_COLUMNS = {
-    "daily_sales": _NAMES[1:],
-    "item_catalog": ["item_id", "item_category_id"],
-    "item_categories": ["item_category_id"],
-    "shops": ["shop_id"],
-    "forecast_requests": ["id", "shop_id", "item_id"],
-}
-_COUNTS_PER_RANGE = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, '{name}' AS column_name, typeof(min({name})) AS original,
-               count(*) - count(x) AS null_count,
-               count(*) FILTER (abs(x) > 3.4e38) AS float32,
-               count(*) FILTER (x <> trunc(x) OR x < 0 OR x > 4294967295) AS uint32,
-               count(*) FILTER (x <> trunc(x) OR x < 0 OR x > 65535) AS uint16,
-               count(*) FILTER (x <> trunc(x) OR x < 0 OR x > 255) AS uint8
-        FROM (SELECT {name}, nullif({name}::DOUBLE, 'NaN'::DOUBLE) AS x FROM {table})"""
-    for table, names in _NUMERIC_COLUMNS.items()
-    for name in names
-)
 
-COLUMN_TYPE_FITS = f"""
-SELECT table_name, column_name,
-       CASE WHEN column_name = 'item_price' THEN 'float32' WHEN column_name = 'id' THEN 'uint32'
-            WHEN column_name IN ('item_id', 'item_cnt_day') THEN 'uint16' ELSE 'uint8' END AS type_rule,
-       null_count,
-       CASE type_rule WHEN 'float32' THEN float32 WHEN 'uint32' THEN uint32
-                      WHEN 'uint16' THEN uint16 ELSE uint8 END AS misfit_count,
-       misfit_count = 0 AS narrowed,
-       CASE WHEN NOT narrowed THEN replace(lower(original), 'integer', 'int')
-            WHEN type_rule = 'float32' THEN 'float' WHEN type_rule = 'uint32' THEN 'bigint'
-            WHEN type_rule = 'uint16' THEN 'int' ELSE 'smallint' END AS stored_type
-FROM ({_COUNTS_PER_RANGE})
-"""
+def type_fits(numeric_columns: dict[str, list[str]]) -> str:
+    """How the given columns of each table fit their compact types."""
+    counts = " UNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, '{name}' AS column_name, typeof(min({name})) AS original,
+                   count(*) - count(x) AS null_count,
+                   count(*) FILTER (abs(x) > 3.4e38) AS float32,
+                   count(*) FILTER (x <> trunc(x) OR x < 0 OR x > 4294967295) AS uint32,
+                   count(*) FILTER (x <> trunc(x) OR x < 0 OR x > 65535) AS uint16,
+                   count(*) FILTER (x <> trunc(x) OR x < 0 OR x > 255) AS uint8
+            FROM (SELECT {name}, nullif({name}::DOUBLE, 'NaN'::DOUBLE) AS x FROM {table})"""
+        for table, names in numeric_columns.items()
+        for name in names
+    )
+    return f"""
+        SELECT table_name, column_name,
+               CASE WHEN column_name LIKE 'item_price%' THEN 'float32' WHEN column_name = 'id' THEN 'uint32'
+                    WHEN column_name IN ('item_id', 'item_cnt_day') THEN 'uint16' ELSE 'uint8' END AS type_rule,
+               null_count,
+               CASE type_rule WHEN 'float32' THEN float32 WHEN 'uint32' THEN uint32
+                              WHEN 'uint16' THEN uint16 ELSE uint8 END AS misfit_count,
+               misfit_count = 0 AS narrowed,
+               CASE WHEN NOT narrowed THEN replace(lower(original), 'integer', 'int')
+                    WHEN type_rule = 'float32' THEN 'float' WHEN type_rule = 'uint32' THEN 'bigint'
+                    WHEN type_rule = 'uint16' THEN 'int' ELSE 'smallint' END AS stored_type
+        FROM ({counts})"""
+
+
+COLUMN_TYPE_FITS = type_fits(
+    {
+        "daily_sales": _NAMES[1:],
+        "item_catalog": ["item_id", "item_category_id"],
+        "item_categories": ["item_category_id"],
+        "shops": ["shop_id"],
+        "forecast_requests": ["id", "shop_id", "item_id"],
+    }
+)

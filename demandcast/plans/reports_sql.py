@@ -40,6 +40,19 @@ FROM observed LEFT JOIN sold AS cells USING (item_id, date_block_num) LEFT JOIN
 GROUP BY ALL
 """
 
+SHOP_IDLE_SPELLS = f"""
+WITH {KEPT},
+idle AS (
+    SELECT shop_id, unnest(range(min(date_block_num), 34))::INT AS m FROM kept GROUP BY shop_id
+    EXCEPT
+    SELECT shop_id, date_block_num FROM kept),
+runs AS (SELECT *, m - row_number() OVER (PARTITION BY shop_id ORDER BY m) AS run FROM idle)
+SELECT shop_id, min(m) AS first_month, max(m) AS last_month, if(max(m) = 33, 'closed', 'paused') AS kind,
+       (SELECT count(*) FROM forecast_requests AS asked WHERE asked.shop_id = runs.shop_id) AS request_count
+FROM runs
+GROUP BY shop_id, run
+"""
+
 SHOP_TOP_ITEMS = f"""
 WITH {KEPT},
 cells AS (SELECT shop_id, date_block_num, item_id, sum(item_cnt_day) AS units FROM kept GROUP BY ALL HAVING units > 0)

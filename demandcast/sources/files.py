@@ -1,5 +1,7 @@
 """The few file-system calls that the DataFrame API lacks, made through the session's Hadoop client."""
 
+from collections.abc import Iterator
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,12 +26,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The matching names in a folder, if it exists, in descending order. Each is fetched only when asked for."""
+    system, location = _locate(spark, child(folder, pattern))
+    return (entry.getPath().getName() for entry in reversed(system.globStatus(location) or []))
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -38,6 +38,18 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     system, location = _locate(spark, path)

@@ -1,7 +1,8 @@
 """A stored Parquet table that takes inserts and upserts without being rewritten."""
 
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -13,6 +14,9 @@ from demandcast.sources import files
 
 MAX_PENDING_WRITES = 16
 
+_LAYOUT_FILE = "_layout.json"
+_LEDGER_PREFIX = "records-"
+
 # Turns arriving rows into the rows to upsert.
 Change = Callable[[DataFrame], DataFrame]
 
@@ -29,6 +33,10 @@ class _Write(NamedTuple):
     def name(self) -> str:
         return ".".join(self)
 
+    @property
+    def has_ledger(self) -> bool:
+        return self.label.startswith(_LEDGER_PREFIX)
+
 
 class KeyedTable:
     """A table with one row per key, changed by one writer at a time.
@@ -55,11 +63,17 @@ class KeyedTable:
         self.keys = list(keys)
         self.partition_by = list(partition_by)
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "KeyedTable":
+        """A table that some job has written to, with the schema and keys that it recorded."""
+        layout = json.loads(files.read_text(spark, files.child(folder, _LAYOUT_FILE)))
+        return cls(spark, folder, StructType.fromJson(layout["schema"]), layout["keys"], layout["partition_by"])
+
     def exists(self) -> bool:
-        return bool(self._writes())
+        return any(self._writes())
 
     def has_applied(self, label: str) -> bool:
-        return any(write.label == label for write in self._writes())
+        return any(self._writes(label))
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later changes do not show in the returned DataFrame."""
@@ -92,37 +106,62 @@ class KeyedTable:
     def upsert_once(self, records: DataFrame, id_column: str, change: Change) -> DataFrame:
         """Upsert ``change(fresh)``, where ``fresh`` holds one copy of each record the table has not seen.
 
-        The fresh records are filed under the label of the upsert, so one marker commits both: a record
+        The fresh records go to a ledger named by the upsert's label, so one marker commits both: a record
         counts as seen exactly when its effect is in the table.
         """
-        seen = [self._path(write.label) for write in self._writes() if write.label.startswith("records-")]
         fresh = records.dropDuplicates([id_column])
-        if seen:
-            fresh = fresh.join(self.spark.read.schema(records.schema).parquet(*seen), id_column, "left_anti")
-        label = f"records-{uuid.uuid4().hex}"
-        fresh.write.parquet(self._path(label))
+        if ledgers := self._ledgers():
+            fresh = fresh.join(self.spark.read.schema(records.schema).parquet(*ledgers), id_column, "left_anti")
+        label = self._write_ledger(fresh)
         return self.upsert(change(self.spark.read.schema(records.schema).parquet(self._path(label))), label)
 
     def compact(self) -> None:
-        """Fold all changes into one snapshot, which reads without a join."""
-        self._commit("snapshot", self.read(), "all")
+        """Fold all changes into one snapshot, which reads without a join, and all seen records into one ledger."""
+        ledgers = self._ledgers()
+        label = self._write_ledger(self.spark.read.parquet(*ledgers)) if ledgers else "rows"
+        self._commit("snapshot", self.read(), label)
+
+    def superseded_folders(self) -> list[str]:
+        """The data that the latest snapshot has replaced, for a retention policy to remove."""
+        older = sorted(set(self._writes()) - set(self._current_writes()))
+        names = [write.name for write in older] + [write.label for write in older if write.has_ledger]
+        return [self._path(name) for name in names]
+
+    def _ledgers(self) -> list[str]:
+        return [self._path(write.label) for write in self._current_writes() if write.has_ledger]
+
+    def _write_ledger(self, records: DataFrame) -> str:
+        label = _LEDGER_PREFIX + uuid.uuid4().hex
+        records.write.parquet(self._path(label))
+        return label
 
     def _commit(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
-        write = _Write(f"{len(self._writes()):010d}", kind, uuid.uuid4().hex[:12], label)
+        pending = self._current_writes()
+        if not pending:
+            layout = {"schema": self.schema.jsonValue(), "keys": self.keys, "partition_by": self.partition_by}
+            files.write_text(self.spark, self._path(_LAYOUT_FILE), json.dumps(layout))
+        number = int(pending[0].number) + 1 if pending else 0
+        write = _Write(f"{number:010d}", kind, uuid.uuid4().hex[:12], label)
         # An upsert is small beside the table, and would only crumble into tiny files if it were partitioned.
         rows.write.partitionBy(*([] if kind == "upsert" else self.partition_by)).parquet(self._path(write.name))
         files.touch(self.spark, self._path("_committed", write.name))
-        if len(self._current_writes()) > MAX_PENDING_WRITES:
+        if kind != "snapshot" and len(pending) >= MAX_PENDING_WRITES:
             self.compact()
         return self._rows(write, rows.schema)
 
-    def _writes(self) -> list[_Write]:
-        return [_Write(*name.split(".", 3)) for name in files.list_names(self.spark, self._path("_committed"))]
+    def _writes(self, label: str = "*") -> Iterator[_Write]:
+        """The finished writes, newest first."""
+        names = files.list_names(self.spark, self._path("_committed"), f"*.*.*.{label}")
+        return (_Write(*name.split(".", 3)) for name in names)
 
     def _current_writes(self) -> list[_Write]:
-        writes = self._writes()
-        start = max((place for place, write in enumerate(writes) if write.kind == "snapshot"), default=0)
-        return writes[start:]
+        """The writes that make up the table, from the newest back to the latest snapshot."""
+        current = []
+        for write in self._writes():
+            current.append(write)
+            if write.kind == "snapshot":
+                break
+        return current
 
     def _rows(self, write: _Write, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(write.name)).selectExpr(*schema.names)

@@ -9,14 +9,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from demandcast.sources import files
 from demandcast.sources.keyed_table import Change, KeyedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the keys, so it is kept in RocksDB rather than on the heap, and only its changes are uploaded.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
     """Run until the available input is used up, or without end if ``every`` gives an interval like ``"1 minute"``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(spark):
+    with _state_defaults(spark):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -25,16 +31,16 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, e
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State grows with the keys, so it is kept in RocksDB rather than on the heap unless the session chose."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves open. A starting stream takes its own copy of them."""
+    open_keys = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, _STATE_DEFAULTS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in open_keys:
+            spark.conf.unset(key)
 
 
 def maintain(stream: DataFrame, changes: Mapping[KeyedTable, Change], every: str | None = None) -> None:

@@ -8,6 +8,7 @@ from demandcast.operators.cleaning import filter_outliers
 from demandcast.operators.dimensions import enrich_dimensions
 from demandcast.operators.panel import monthly_sales, recent_units
 from demandcast.operators.restatement import accumulate, touched_rows
+from demandcast.operators.skew import join_summary
 from demandcast.settings import DEFAULTS, Settings
 from demandcast.sources.keyed_table import KeyedTable
 from demandcast.sources.outputs import Outputs
@@ -52,7 +53,7 @@ def stream_scoring_lags(
     if not table.exists():
         table.insert(blank)
     lags = recent_units(_kept_sales(spark, data_dir, settings), settings.forecast_month, settings.lags)
-    mirror(lags, table, lambda changed: requests.join(changed, PAIR).select(*blank.columns), every)
+    mirror(lags, table, lambda changed: join_summary(requests, changed, PAIR).select(*blank.columns), every)
     return table.read()
 
 

@@ -1,12 +1,14 @@
 """The table-agnostic operators: checks, previews, narrowing and label codes."""
 
+import json
+
 import pytest
 from pyspark.errors import PySparkException
 
 from demandcast.operators.checks import foreign_key_report, null_report, table_preview, uniqueness_report
 from demandcast.operators.dimensions import label_encode
 from demandcast.operators.narrowing import check_fit, narrow_types, rules_for
-from demandcast.plans.audit import audit_raw_tables
+from demandcast.plans.audit import audit_raw_tables, raw_table_previews
 from demandcast.plans.audit_sql import NEGATIVE_PRICE_ROWS, SALES_BOX_STATS
 from demandcast.plans.ingest import compact_column_types
 from demandcast.sources.outputs import Outputs
@@ -37,6 +39,15 @@ def test_a_preview_shows_each_end_row_once(spark, size):
     assert tuples(preview) == [(n + 1, size, n) for n in range(size) if n < 5 or n >= size - 5]
 
 
+def test_every_raw_table_is_previewed(spark, example_dir):
+    previews = raw_table_previews(spark, example_dir).orderBy("row_no").collect()
+    assert {row.table_name for row in previews} == set(WORKED_EXAMPLE)
+    for name, rows in WORKED_EXAMPLE.items():
+        shown = [(row[1:3], tuple(json.loads(row.row_json).values())) for row in previews if row.table_name == name]
+        size = len(rows)
+        assert shown == [((n, size), row) for n, row in enumerate(sorted(rows), 1) if n <= 5 or n > size - 5]
+
+
 def test_narrowing_fails_or_wraps_on_request(spark):
     rows = frame(spark, [(260.0, -1.0, 0.1), (NAN, 2.5, None)], "target double, item_cnt_day double, item_price double")
     rules = rules_for(rows)

@@ -1,5 +1,7 @@
 """Stored tables stay right under reruns, replays and crashes."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +41,7 @@ def test_the_newest_row_of_each_key_wins(spark, table):
     table.insert(frame(spark, [(4, 3)], SCHEMA))
     table.upsert(frame(spark, [(3, 4)], SCHEMA))
     assert tuples(table.read()) == [(None, 2), (1, 1), (2, 2), (3, 4), (4, 3)]
+    assert tuples(KeyedTable.open(spark, table.folder).read()) == tuples(table.read())
     assert tuples(earlier) == [(None, 2), (1, 1), (2, 2), (3, 2)]
 
 
@@ -51,6 +54,17 @@ def test_changes_are_folded_into_a_snapshot(spark, table, monkeypatch):
     assert table.has_applied("step-0")
 
 
+def test_a_snapshot_remembers_the_records_seen_before_it(spark, table):
+    table.upsert_once(frame(spark, [(1, 1)], SCHEMA), "key", lambda fresh: fresh)
+    assert table.superseded_folders() == []
+    table.compact()
+    assert len(table.superseded_folders()) == 2
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+    table.upsert_once(frame(spark, [(1, 9), (2, 9)], SCHEMA), "key", lambda fresh: fresh)
+    assert tuples(table.read()) == [(1, 1), (2, 9)]
+
+
 def test_records_of_a_crashed_upsert_are_still_fresh(spark, table, monkeypatch):
     records = frame(spark, [(10, 1, 5), (10, 1, 5), (11, 1, 2)], f"record int, {SCHEMA}")
 

@@ -5,6 +5,7 @@ import math
 import random
 from dataclasses import asdict
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from demandcast.models.boosting import MISSING, Forecaster, TreeParams, fit_forecaster, predict_sales
 from demandcast.models.explain import feature_importance, shap_values, split_gains, tree_nodes
 from demandcast.models.holdout import Holdout, error_by_tree_count
+from demandcast.models.intervals import with_intervals
 from demandcast.models.tuning import Search, Trial, best_trial, tune
 from tests.compare import assert_same_rows, tuples
 from tests.datasets import frame
@@ -47,11 +49,28 @@ def holdout(rows):
     return Holdout.split(rows, rows, month=3)
 
 
-def test_the_default_model_learns_the_signal_including_that_of_missing_values(rows):
-    forecaster = fit_forecaster(rows.where("date_block_num < 3"), FEATURES, label="target")
-    scored = predict_sales(forecaster, rows.where("date_block_num = 3")).toPandas()
-    assert len(scored) == 300
-    assert (scored.target - scored.raw_prediction).std() < 0.2 * scored.target.std()
+def brute_force_tree(x, y, is_train, depth, min_rows):
+    """The predictions, for all rows, of the greedy squared-error tree grown on the training rows."""
+    leaf = np.full(len(y), y[is_train].mean())
+    splits = [column <= value for column in x.T for value in np.unique(column[is_train])]
+    allowed = [left for left in splits if min((left & is_train).sum(), (~left & is_train).sum()) >= min_rows]
+    if depth and allowed:
+        best = min(allowed, key=lambda left: sum(y[s].var() * s.sum() for s in (left & is_train, ~left & is_train)))
+        for side in (best, ~best):
+            leaf[side] = brute_force_tree(x[side], y[side], is_train[side], depth - 1, min_rows)
+    return leaf
+
+
+def test_held_out_predictions_equal_those_of_a_brute_force_booster(rows):
+    features, params = ["target_1", "price", "shop_id"], TreeParams()
+    forecaster = fit_forecaster(rows.where("date_block_num < 3"), features, params, label="target")
+    scored = predict_sales(forecaster, rows).toPandas()
+
+    x, y, is_train = scored[features].fillna(MISSING).values, scored.target.values, scored.date_block_num.values < 3
+    expected = np.zeros(1200)
+    for rate in [1] + [0.1] * (params.trees - 1):
+        expected += rate * brute_force_tree(x, y - expected, is_train, params.max_depth, params.min_leaf_weight)
+    np.testing.assert_allclose(scored.raw_prediction, expected, atol=1e-9)
     assert scored.raw_prediction.min() < 0 and scored.raw_prediction.max() > 20
     assert scored.prediction.equals(scored.raw_prediction.clip(0, 20))
 
@@ -135,6 +154,13 @@ def test_the_curve_ends_at_the_error_of_the_whole_model(model, holdout):
     assert last.valid_rmse == pytest.approx(math.sqrt(((valid.label - valid.raw_prediction) ** 2).mean()))
 
 
+def test_an_interval_comes_from_its_band_or_spans_the_whole_range(spark):
+    validated = frame(spark, [(3.0, n) for n in range(21)] + [(0.0, 1)] * 3, "prediction double, label double")
+    forecasts = frame(spark, [(0.1,), (2.5,), (9.0,)], "prediction double")
+    ranges = tuples(with_intervals(forecasts, validated, coverage=0.5, max_units=20))
+    assert ranges == [(0.1, 0, 20, 3), (2.5, 2.5, 15, 21), (9, 0, 20, 0)]
+
+
 def test_proposals_are_repeatable_and_cover_every_range():
     search = Search(trials=7)
     proposals = search.proposals()
