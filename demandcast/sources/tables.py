@@ -17,8 +17,16 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(INPUTS[name]).parquet(table_path(data_dir, name))
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, with its declared schema.
+
+    One footer is checked first. A declared schema alone would read the empty folder of a failed load as a
+    table without rows, and a misnamed column as nulls, and every forecast would quietly come out as zero.
+    """
+    path = table_path(data_dir, name)
+    stored = {column.lower() for column in spark.read.parquet(path).columns}
+    if missing := [column for column in INPUTS[name].names if column not in stored]:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    return spark.read.schema(INPUTS[name]).parquet(path)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:

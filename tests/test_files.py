@@ -16,7 +16,7 @@ from demandcast.sources.scratch import materialize, shared_folder
 from demandcast.sources.tables import read_input
 from demandcast.sources.uploads import parse_uploads
 from tests.compare import assert_same_rows, tuples
-from tests.datasets import HEADER, frame, write_tables
+from tests.datasets import HEADER, INF, frame, write_tables
 
 SHOPS = RAW_TABLES["shops"]
 
@@ -56,6 +56,20 @@ def test_the_date_column_is_accepted_under_its_short_name(spark, tmp_path):
     assert tuples(read_table(spark, str(path), SALES)) == [("02.01.2021", 0, 1, 2, None, 1)]
 
 
+def test_special_numbers_are_read_in_either_spelling(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("ID,item_cnt_month\n1,nan\n2,NaN\n3,inf\n4,-Infinity\n")
+    assert tuples(read_table(spark, str(tmp_path), SUBMISSION)) == [(1, None), (2, None), (3, INF), (4, -INF)]
+
+
+def test_an_unfinished_or_misnamed_input_is_not_read_as_empty(spark, tmp_path):
+    (tmp_path / "daily_sales.parquet").mkdir()
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        read_input(spark, str(tmp_path), "daily_sales")
+    frame(spark, [(1, "Oslo")], "shop_id long, name string").write.parquet(str(tmp_path / "shops.parquet"))
+    with pytest.raises(ValueError, match="shop_name"):
+        read_input(spark, str(tmp_path), "shops")
+
+
 @pytest.mark.parametrize("header", ["shop_id,name", "shop_id,shop_name,shop_name"])
 def test_a_missing_or_doubled_column_fails_at_once(spark, tmp_path, header):
     (tmp_path / "shops.csv").write_text(f"{header}\n")
