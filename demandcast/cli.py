@@ -26,6 +26,7 @@ from demandcast.plans import (
 )
 from demandcast.session import build_session
 from demandcast.sources.outputs import Outputs
+from demandcast.sources.tables import verify_columns
 from demandcast.streaming import monitoring, totals, uploads
 
 _BATCH_MODULES = [stages, ingest, audit, sales, panel, features, reports, baselines, evaluation, forecasting]
@@ -90,6 +91,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[arguments.job]
     options = {name: _option_value(arguments, name, default) for name, default in _options(job).items()}
     spark = build_session(f"demandcast {arguments.job}")
+    verify_columns(spark, arguments.input)
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, arguments.input, output_dir=arguments.output, **options)
     else:

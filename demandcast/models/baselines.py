@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.columns import MONTH, PAIR
@@ -16,6 +16,7 @@ from demandcast.operators.panel import (
     units_in,
 )
 from demandcast.operators.skew import join_summary
+from demandcast.session import spread
 from demandcast.settings import DEFAULTS, Settings
 from demandcast.sources.scratch import materialize
 
@@ -97,21 +98,26 @@ def demand_effects(
     """Factor recent demand into a ``shop_effect`` and an ``item_effect`` by fitting each to the other in turn.
 
     A pair's demand is its mean clipped units over the months that the lags cover; pairs without any take no
-    part. The shop effects are stored after every iteration, so the plan never grows and nothing is collected.
+    part. Pairs are shuffled by item once and stay there, so an iteration exchanges only a few sums per shop.
+    The shop effects are stored after each one, so the plan never grows and nothing is collected.
     """
     recent = monthly_sales(sales.where(F.col(MONTH) >= settings.forecast_month - settings.lags))
     mean_units = F.sum(clip("target", settings.max_units)) / settings.lags
-    pairs = materialize(recent.groupBy(*PAIR).agg(mean_units.alias("demand")).where("demand > 0"))
-
-    def fit(side: str, rows: DataFrame, other_side: str) -> DataFrame:
-        return rows.groupBy(f"{side}_id").agg(F.expr(f"sum(demand) / sum({other_side}_effect) AS {side}_effect"))
-
-    with_shop_effects = pairs.withColumn("shop_effect", F.lit(1.0))
-    for _ in range(iterations):
-        item_effects = fit("item", with_shop_effects, "shop")
-        shop_effects = materialize(fit("shop", join_summary(pairs, item_effects, ["item_id"]), "item"))
-        with_shop_effects = join_summary(pairs, shop_effects, ["shop_id"])
-    return shop_effects, item_effects
+    pairs = spread(recent, ["item_id"]).groupBy(*PAIR).agg(mean_units.alias("demand")).where("demand > 0")
+    pairs = pairs.sortWithinPartitions("item_id").persist()
+
+    same_item = Window.partitionBy("item_id")
+    item_effect = F.sum("demand").over(same_item) / F.sum("shop_effect").over(same_item)
+    shop_effect = F.expr("sum(demand) / sum(item_effect) AS shop_effect")
+    try:
+        rows = pairs.withColumn("shop_effect", F.lit(1.0))
+        for _ in range(iterations):
+            fitted = rows.withColumn("item_effect", item_effect)
+            shop_effects = materialize(fitted.groupBy("shop_id").agg(shop_effect))
+            rows = pairs.join(shop_effects, "shop_id", "left")
+        return shop_effects, materialize(fitted.select("item_id", "item_effect").distinct())
+    finally:
+        pairs.unpersist()
 
 
 def effect_estimates(requests: DataFrame, sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,17 +1,19 @@
 """The forecaster: squared-error gradient-boosted trees from Spark ML."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.numbers import clip
+from demandcast.session import cache_bytes, run_together
 from demandcast.settings import DEFAULTS
 from demandcast.sources.scratch import shared_folder
 
@@ -27,6 +29,9 @@ MISSING = 1e19
 # Every tree level is a Spark job, so a small table is not worth many tasks.
 MIN_TASK_ROWS = 40_000
 
+# About what a fit caches per row: its binned features and a few generations of residuals.
+CACHED_ROW_BYTES = 300
+
 
 @dataclass(frozen=True)
 class TreeParams:
@@ -107,6 +112,15 @@ def fit_forecaster(
     return Forecaster(list(features), params.regressor().fit(examples.coalesce(math.ceil(rows / MIN_TASK_ROWS))))
 
 
+def run_fits(spark: SparkSession, fits: Sequence[Callable[[], Any]], rows: int, limit: int | None = None) -> list[Any]:
+    """Run fits on about ``rows`` rows each, as many at once as the cluster's cache holds, up to ``limit``.
+
+    A single fit leaves the cores idle between its tree levels, but fits that evict each other are far slower.
+    """
+    capacity = cache_bytes(spark) // max(rows * CACHED_ROW_BYTES, 1)
+    return run_together(spark, fits, max(1, min(capacity, limit or len(fits))))
+
+
 def predict_sales(model: Forecaster, rows: DataFrame, max_units: float = DEFAULTS.max_units) -> DataFrame:
     """Add ``raw_prediction`` and ``prediction``, which is clipped to the range from 0 to ``max_units``."""
     scored = model.trees.transform(assemble(rows, model.features)).drop("features")

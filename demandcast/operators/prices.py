@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from demandcast.columns import MONTH
 from demandcast.operators.dimensions import with_category_id
-from demandcast.operators.quantiles import quantile, rank_values
+from demandcast.operators.quantiles import count_values, grouped_box_stats, quantile, rank_values
 from demandcast.operators.skew import join_summary, running_totals
 from demandcast.sources.scratch import materialize
 
+# A price this close to a fence is not an outlier.
+PRICE_TOLERANCE = 0.000001
+
 
 def item_price_median(ranked_prices: DataFrame) -> DataFrame:
     """``item_median``, the exact median price of each item."""
@@ -48,13 +51,16 @@ def price_feature(item_median: Column, category_mean: Column, mode: str) -> Colu
     return F.coalesce(item_median, category_mean) if mode == "item_median" else category_mean
 
 
+def category_price_boxes(sales: DataFrame, items: DataFrame) -> DataFrame:
+    """The box plot of each category's prices. They are counted per item before the catalogue join."""
+    by_item = with_category_id(count_values(sales, ["item_id"], "item_price"), items)
+    counts = by_item.groupBy("item_category_id", "value").agg(F.sum("copies").alias("copies"))
+    return grouped_box_stats(counts, ["item_category_id"], tolerance=PRICE_TOLERANCE)
+
+
 def prices_known_by_month(sales: DataFrame, items: DataFrame, months: int) -> tuple[DataFrame, DataFrame]:
     """Item ``medians`` and category ``means``, each a map from month to the figure over all earlier sales."""
-    counts = materialize(
-        sales.where(F.col("item_price").isNotNull() & (F.col(MONTH) < months - 1))
-        .groupBy("item_id", F.col("item_price").alias("value"), MONTH)
-        .agg(F.count("*").alias("copies"))
-    )
+    counts = materialize(count_values(sales.where(F.col(MONTH) < months - 1), ["item_id", MONTH], "item_price"))
     by_month = F.map_from_entries(F.collect_list(F.struct("month", "price")))
     return (
         _medians_so_far(counts, months).groupBy("item_id").agg(by_month.alias("medians")),

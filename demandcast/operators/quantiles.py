@@ -20,14 +20,15 @@ QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
 
 
+def count_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """One row per group and different non-null ``value`` of a column, with its number of ``copies``."""
+    values = rows.where(F.col(column).isNotNull())
+    return values.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("copies"))
+
+
 def rank_values(rows: DataFrame, keys: Sequence[str], column: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """One row per group and different non-null ``value``: its ``copies``, ``copies_upto`` and ``copies_total``."""
-    counts = (
-        rows.where(F.col(column).isNotNull())
-        .groupBy(*keys, F.col(column).alias("value"))
-        .agg(F.count("*").alias("copies"))
-    )
-    return running_totals(counts, keys, ["value"], ["copies"], slice_rows)
+    """``count_values``, with the ``copies_upto`` each value and the group's ``copies_total``."""
+    return running_totals(count_values(rows, keys, column), keys, ["value"], ["copies"], slice_rows)
 
 
 def quantile(probability: float) -> Column:
@@ -57,14 +58,14 @@ def _fences(ranked: DataFrame, keys: Sequence[str], reach: float, tolerance: flo
 
 
 def grouped_box_stats(
-    rows: DataFrame, keys: Sequence[str], column: str, reach: float = WHISKER_REACH, tolerance: float = 0.0
+    value_counts: DataFrame, keys: Sequence[str], reach: float = WHISKER_REACH, tolerance: float = 0.0
 ) -> DataFrame:
-    """Quartiles, whiskers and outlier counts of ``column`` for each group that has values.
+    """Quartiles, whiskers and outlier counts for each group of ``count_values``.
 
     A whisker ends at the furthest value inside its fence, but never inside the box. ``tolerance`` moves both
     fences outwards, so that rounding cannot turn a value lying on a fence into an outlier.
     """
-    ranked = rank_values(rows, keys, column)
+    ranked = running_totals(value_counts, keys, ["value"], ["copies"])
     counts = ranked.select(*keys, "value", "copies")
     value, copies = F.col("value"), F.col("copies")
     is_low, is_high = value < F.col("low_fence"), value > F.col("high_fence")
@@ -85,7 +86,8 @@ def grouped_box_stats(
 def box_stats(rows: DataFrame, columns: Sequence[str], reach: float = WHISKER_REACH) -> DataFrame:
     """The box plot of each column's finite values. A column without any has zero counts and no box."""
     names = summary_frame(rows.sparkSession, [{"column_name": name} for name in columns], "column_name string")
-    boxes = grouped_box_stats(stack_finite(rows, columns), ["column_name"], "value", reach)
+    counts = count_values(stack_finite(rows, columns), ["column_name"], "value")
+    boxes = grouped_box_stats(counts, ["column_name"], reach)
     return names.join(boxes, "column_name", "left").fillna(0, ["value_count", "low_outliers", "high_outliers"])
 
 

@@ -40,7 +40,7 @@ def running_totals(
     group = list(keys) or ["_whole"]
     stored = materialize(rows if keys else rows.withColumn("_whole", F.lit(0)))
     large = stored.groupBy(*group).agg(F.count("*").alias("_size")).where(F.col("_size") > slice_rows)
-    large_rows = large.agg(F.sum("_size")).first()[0]
+    large_rows = large.agg(F.sum("_size")).first()[0] if stored.count() > slice_rows else 0
     if not large_rows:
         return _window_totals(stored, group, order, weights).drop("_whole")
 

@@ -7,18 +7,14 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.labels import first_match
 from demandcast.operators.cleaning import filter_outliers, impute_price, nans_to_null, reconcile_cleaning
-from demandcast.operators.dimensions import enrich_dimensions, with_category_id
+from demandcast.operators.dimensions import enrich_dimensions
 from demandcast.operators.first_sales import selling_span
 from demandcast.operators.panel import monthly_gross_and_net
-from demandcast.operators.prices import typical_prices
-from demandcast.operators.quantiles import grouped_box_stats
+from demandcast.operators.prices import category_price_boxes, typical_prices
 from demandcast.operators.sketches import estimate_item_medians
 from demandcast.settings import DEFAULTS, Settings
 from demandcast.sources.tables import Tables
 
-# A price this close to a fence is not an outlier.
-PRICE_TOLERANCE = 0.000001
-
 
 def clean_sales(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Drop outliers, returns and unusable rows, and repair negative prices. ``raw_price`` keeps the original."""
@@ -76,6 +72,5 @@ def approx_item_price_median(spark: SparkSession, data_dir: str, *, settings: Se
 def category_price_box_stats(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Price quartiles and outliers per category, to find odd prices that the one global limit lets through."""
     tables = Tables.from_folder(spark, data_dir)
-    priced = with_category_id(filter_outliers(tables.sales, settings).where("item_price > 0"), tables.items)
-    boxes = grouped_box_stats(priced, ["item_category_id"], "item_price", tolerance=PRICE_TOLERANCE)
-    return boxes.drop("whisker_low", "whisker_high")
+    priced = filter_outliers(tables.sales, settings).where("item_price > 0")
+    return category_price_boxes(priced, tables.items).drop("whisker_low", "whisker_high")

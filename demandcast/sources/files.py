@@ -12,7 +12,7 @@ def child(folder: str, *names: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -32,6 +32,11 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator
     return (entry.getPath().getName() for entry in reversed(system.globStatus(location) or []))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder with anything in it that Spark would not skip as hidden."""
+    return is_file(spark, path) or any(list_names(spark, path, "[!_.]*"))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it cannot be seen half written."""
     system, location = _locate(spark, path)

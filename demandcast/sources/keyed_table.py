@@ -113,7 +113,8 @@ class KeyedTable:
         if ledgers := self._ledgers():
             fresh = fresh.join(self.spark.read.schema(records.schema).parquet(*ledgers), id_column, "left_anti")
         label = self._write_ledger(fresh)
-        return self.upsert(change(self.spark.read.schema(records.schema).parquet(self._path(label))), label)
+        fresh = self.spark.read.schema(records.schema).parquet(self._path(label))
+        return change(fresh).limit(0) if fresh.isEmpty() else self.upsert(change(fresh), label)
 
     def compact(self) -> None:
         """Fold all changes into one snapshot, which reads without a join, and all seen records into one ledger."""

@@ -34,7 +34,8 @@ class Outputs:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as the Parquet table ``name`` and return a reader of the stored table."""
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.claim(f"{name}.parquet"))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+        writer.parquet(self.claim(f"{name}.parquet"))
         return self.read(name, rows.schema)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:

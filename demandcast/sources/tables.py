@@ -17,18 +17,24 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, with its declared schema.
-
-    One footer is checked first. A declared schema alone would read the empty folder of a failed load as a
-    table without rows, and a misnamed column as nulls, and every forecast would quietly come out as zero.
-    """
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, with its declared schema."""
     path = table_path(data_dir, name)
-    stored = {column.lower() for column in spark.read.parquet(path).columns}
-    if missing := [column for column in INPUTS[name].names if column not in stored]:
-        raise ValueError(f"{path} lacks the columns {missing}")
+    # Under a declared schema, the empty folder that a failed load leaves would pass for a table without rows.
+    if not files.has_data(spark, path):
+        raise FileNotFoundError(f"{path} holds no data files")
     return spark.read.schema(INPUTS[name]).parquet(path)
 
 
+def verify_columns(spark: SparkSession, data_dir: str) -> None:
+    """Fail if an input table in the folder lacks a declared column, which would otherwise read as nulls."""
+    for name, schema in INPUTS.items():
+        path = table_path(data_dir, name)
+        if files.has_data(spark, path):
+            stored = {column.lower() for column in spark.read.parquet(path).columns}
+            if missing := [column for column in schema.names if column not in stored]:
+                raise ValueError(f"{path} lacks the columns {missing}")
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream the files of an input table as they appear, about ``batch_bytes`` of them per micro-batch."""
     path = table_path(data_dir, name)

@@ -13,7 +13,7 @@ from demandcast.sources.csv_tables import read_table, write_csv, write_submissio
 from demandcast.sources.outputs import Outputs
 from demandcast.sources.schemas import RAW_TABLES, SALES, SUBMISSION
 from demandcast.sources.scratch import materialize, shared_folder
-from demandcast.sources.tables import read_input
+from demandcast.sources.tables import read_input, verify_columns
 from demandcast.sources.uploads import parse_uploads
 from tests.compare import assert_same_rows, tuples
 from tests.datasets import HEADER, INF, frame, write_tables
@@ -62,12 +62,12 @@ def test_special_numbers_are_read_in_either_spelling(spark, tmp_path):
 
 
 def test_an_unfinished_or_misnamed_input_is_not_read_as_empty(spark, tmp_path):
-    (tmp_path / "daily_sales.parquet").mkdir()
-    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+    (tmp_path / "daily_sales.parquet" / "_temporary").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError):
         read_input(spark, str(tmp_path), "daily_sales")
     frame(spark, [(1, "Oslo")], "shop_id long, name string").write.parquet(str(tmp_path / "shops.parquet"))
     with pytest.raises(ValueError, match="shop_name"):
-        read_input(spark, str(tmp_path), "shops")
+        verify_columns(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("header", ["shop_id,name", "shop_id,shop_name,shop_name"])

@@ -1,4 +1,4 @@
-"""The end-to-end runs and the command line. Searches are small here; their accuracy is tested elsewhere."""
+"""The end-to-end runs and the command line."""
 
 import pytest
 
@@ -7,16 +7,18 @@ from demandcast.cli import JOBS, build_parser, main
 from demandcast.models.boosting import Forecaster
 from demandcast.models.tuning import Search
 from demandcast.plans import stages
-from demandcast.plans.forecasting import forecast_next_month
+from demandcast.plans.features import export_feature_files
+from demandcast.plans.forecasting import forecast_from_features, forecast_next_month
 from demandcast.plans.stages_sql import RESUMED_RUN_OUTPUTS
 from demandcast.sources.outputs import Outputs
 from tests.compare import assert_matches_sql, tuples
 
+# Far too small to forecast well; for tests that are not about accuracy.
 SMALL_SEARCH = Search(trials=2, trees=(2, 5), max_depth=(3, 4))
 
 
 def test_the_whole_forecast_delivers_what_the_best_trial_predicts(spark, sample_dir, tmp_path):
-    forecasts = forecast_next_month(spark, sample_dir, output_dir=str(tmp_path), search=SMALL_SEARCH)
+    forecasts = forecast_next_month(spark, sample_dir, output_dir=str(tmp_path))
     outputs = Outputs(spark, tmp_path)
     rows = outputs.read("scoring").join(forecasts, "id", "full").toPandas()
     assert rows.id.is_unique and rows.item_cnt_month.between(0, 20).all()
@@ -30,6 +32,12 @@ def test_the_whole_forecast_delivers_what_the_best_trial_predicts(spark, sample_
     assert outputs.read("attribution_summary").count() == 14
 
 
+def test_a_forecast_can_start_from_exported_feature_files(spark, example_dir, tmp_path):
+    export_feature_files(spark, example_dir, output_dir=str(tmp_path))
+    forecasts = forecast_from_features(spark, str(tmp_path), search=SMALL_SEARCH)
+    assert tuples(forecasts.where("item_cnt_month BETWEEN 0 AND 20").select("id")) == [(0,), (1,), (2,), (3,)]
+
+
 def test_a_restart_finishes_the_remaining_stages(spark, awkward_dir):
     stored = stages.run_stages_with_restart(spark, awkward_dir, search=SMALL_SEARCH)
     assert_matches_sql(stored, RESUMED_RUN_OUTPUTS, awkward_dir)
