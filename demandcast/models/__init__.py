@@ -1 +1 @@
-"""Fitting, judging and explaining forecasts. Every fit is a distributed Spark job over the whole panel."""
+"""Fitting, evaluating and explaining forecasts. Every fit is a distributed Spark job over the whole panel."""

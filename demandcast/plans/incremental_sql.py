@@ -22,18 +22,18 @@ stored AS (SELECT shop_id, item_id FROM kept WHERE NOT is_late UNION SELECT shop
 reached AS (
     SELECT shop_id, item_id, unnest(range(date_block_num, date_block_num + 7))::INT AS reached_month
     FROM kept WHERE is_late AND item_cnt_day > 0),
-judged AS (
+classified AS (
     SELECT *, CASE WHEN (shop_id, item_id) NOT IN (SELECT (shop_id, item_id) FROM stored) THEN 'inserted'
                    WHEN (shop_id, item_id, date_block_num) IN (SELECT (shop_id, item_id, reached_month) FROM reached)
                    THEN 'updated' END AS outcome
     FROM lagged)
-SELECT * FROM judged WHERE outcome IS NOT NULL
+SELECT * FROM classified WHERE outcome IS NOT NULL
 """
 
 APPENDED_PANEL_ROWS = f"""
 WITH {KEPT}, {LAGGED},
 stored AS (
     SELECT shop_id, item_id FROM kept WHERE date_block_num < 33 UNION SELECT shop_id, item_id FROM forecast_requests),
-judged AS (SELECT *, (shop_id, item_id) NOT IN (SELECT (shop_id, item_id) FROM stored) AS new_pair FROM lagged)
-SELECT * FROM judged WHERE new_pair OR date_block_num = 33
+classified AS (SELECT *, (shop_id, item_id) NOT IN (SELECT (shop_id, item_id) FROM stored) AS new_pair FROM lagged)
+SELECT * FROM classified WHERE new_pair OR date_block_num = 33
 """

@@ -35,14 +35,14 @@ lines AS (
 texts AS (
     SELECT *, {_FIELDS}
     FROM (SELECT *, string_split(line, ',') AS fields FROM lines WHERE line_no > 1 AND line <> '')),
-judged AS (
+classified AS (
     SELECT *, CASE WHEN NOT ({_HEADER_IS_SOUND}) THEN 'bad_header'
                    WHEN len(fields) <> len(header) THEN 'bad_width'
                    WHEN {_VALUES_ARE_SOUND} THEN 'ok'
                    ELSE 'bad_value' END AS status
     FROM texts)
 SELECT file_id, line_no, status, CASE WHEN status = 'ok' THEN nullif(sale_date, '') END AS sale_date, {_TYPED}
-FROM judged
+FROM classified
 """
 
 

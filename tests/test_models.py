@@ -172,13 +172,13 @@ def test_proposals_are_repeatable_and_cover_every_range():
             assert low <= value <= high
 
 
-def test_every_trial_is_judged_on_the_same_holdout(holdout):
+def test_every_trial_is_measured_on_the_same_holdout(holdout):
     trials = tune(holdout, FEATURES, Search(trials=3, **TINY_SEARCH))
     assert [trial.trial for trial in trials] == [0, 1, 2]
     assert len({trial.baseline_rmse for trial in trials}) == 1
     best = best_trial(trials)
     assert best.valid_rmse == min(trial.valid_rmse for trial in trials)
-    assert holdout.judge(holdout.fit(FEATURES, best.params))["valid_rmse"] == pytest.approx(best.valid_rmse)
+    assert holdout.evaluate(holdout.fit(FEATURES, best.params))["valid_rmse"] == pytest.approx(best.valid_rmse)
 
 
 def test_only_the_first_trial_starts_once_time_is_up(holdout):
