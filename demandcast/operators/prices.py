@@ -75,15 +75,18 @@ def _medians_so_far(counts: DataFrame, months: int) -> DataFrame:
     wide = counts.repartition("item_id", "value").groupBy("item_id", "value")
     wide = wide.agg(*(F.expr(f"sum(if({MONTH} < {month}, copies, 0)) AS {name}") for month, name in cutoffs.items()))
 
-    def is_middle(name: str) -> str:
-        return f"({name} > 0 AND 2 * {name}_upto >= {name}_total AND 2 * ({name}_upto - {name}) <= {name}_total)"
-
-    stacked = ", ".join(f"{month}, {name}, {name}_upto, {name}_total" for month, name in cutoffs.items())
+    def if_middle(month: int, copies: str) -> str:
+        upto, size = f"{copies}_upto", f"{copies}_total"
+        rank = f"struct({month} AS month, {upto} AS copies_upto, {size} AS copies_total)"
+        is_middle = f"{copies} > 0 AND 2 * {upto} >= {size} AND 2 * ({upto} - {copies}) <= {size}"
+        return f"if({is_middle}, array({rank}), array())"
+
+    # A price is emitted only for the months in which it lies in the middle. That is decided in the generator:
+    # from a filter over this many derived columns the optimizer would infer exponentially many constraints.
+    middle_months = f"inline(concat({', '.join(if_middle(month, name) for month, name in cutoffs.items())}))"
     return (
         running_totals(wide, ["item_id"], ["value"], list(cutoffs.values()))
-        .where(" OR ".join(map(is_middle, cutoffs.values())))
-        .selectExpr("item_id", "value", f"stack({months - 1}, {stacked}) AS (month, copies, copies_upto, copies_total)")
-        .where(is_middle("copies"))
+        .selectExpr("item_id", "value", middle_months)
         .groupBy("item_id", "month")
         .agg(quantile(0.5).alias("price"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.numbers import finite, total
-from demandcast.operators.skew import SLICE_ROWS, join_summary, running_totals
+from demandcast.operators.skew import join_summary, running_totals
 from demandcast.session import summary_frame
 from demandcast.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ def count_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     return values.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("copies"))
 
 
-def rank_values(rows: DataFrame, keys: Sequence[str], column: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def rank_values(rows: DataFrame, keys: Sequence[str], column: str, slice_rows: int | None = None) -> DataFrame:
     """``count_values``, with the ``copies_upto`` each value and the group's ``copies_total``."""
     return running_totals(count_values(rows, keys, column), keys, ["value"], ["copies"], slice_rows)
 

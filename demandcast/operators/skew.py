@@ -29,7 +29,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Sequence[str], slice_rows: int = SLICE_ROWS
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Sequence[str], slice_rows: int | None = None
 ) -> DataFrame:
     """Add ``<weight>_upto`` (the sum up to and including the row) and ``<weight>_total`` within each group.
 
@@ -37,6 +37,7 @@ def running_totals(
     rows is cut into ranges that are summed on their own and then offset by the subtotals of the ranges
     before them, so no task ever holds a large group.
     """
+    slice_rows = slice_rows or SLICE_ROWS
     group = list(keys) or ["_whole"]
     stored = materialize(rows if keys else rows.withColumn("_whole", F.lit(0)))
     large = stored.groupBy(*group).agg(F.count("*").alias("_size")).where(F.col("_size") > slice_rows)
