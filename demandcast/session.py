@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -49,10 +50,10 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Any]], parallelism: int = 4) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
-    The threads inherit the caller's job group and scheduler pool, so cancelling the caller cancels them.
+    The threads inherit the caller's scratch scope, job group and scheduler pool, so cancelling the caller cancels them.
     """
     with ThreadPoolExecutor(parallelism) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from demandcast.sources import files
-from demandcast.sources.scratch import scratch_folder
+from demandcast.sources.scratch import lasting_folder
 from demandcast.sources.tables import table_path
 
 
@@ -18,7 +18,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
-        self.folder = str(folder) if folder else scratch_folder(spark)
+        self.folder = str(folder) if folder else lasting_folder(spark)
 
     def path(self, *names: str) -> str:
         return files.child(self.folder, *names)

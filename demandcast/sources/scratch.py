@@ -1,32 +1,63 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.sources import files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``; where that is unset, a temporary one in the session's warehouse."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    warehouse = files.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="demandcast-"))
+    folder = _unused_path(warehouse)
+    files.make_temporary_folder(spark, folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def _unused_path(parent: str) -> str:
+    return files.child(parent, f"demandcast-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, or the decorated job, when it ends.
+
+    Whatever outlives the scope must therefore be read from stored results alone.
+    """
+    with ExitStack() as releases:
+        releases.callback(_scope.reset, _scope.set(releases))
+        yield
+
+
+def lasting_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared folder that lasts as long as the application."""
-    folder = files.child(shared_folder(spark), f"demandcast-{uuid.uuid4().hex}")
+    folder = _unused_path(shared_folder(spark))
     files.make_temporary_folder(spark, folder)
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
+    folder = _unused_path(shared_folder(spark))
+    release = files.make_temporary_folder(spark, folder)
+    if scope := _scope.get():
+        scope.callback(release)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a reader of that table.
 
