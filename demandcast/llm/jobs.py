@@ -1,12 +1,17 @@
 """The corpus operators applied to the tables in a folder, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from demandcast.llm import packing, records, simhash
+from demandcast.llm import decontamination, language, neighbours, packing, pii, quality, records, simhash, warc
+from demandcast.llm.fitting import is_held_out
+from demandcast.llm.pii_patterns import KINDS
 from demandcast.llm.tokens import Vocabulary
 from demandcast.sources.scratch import lasting_folder
 from demandcast.sources.tables import table_path
 
+TOXIC, POOR, GOOD = range(3)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``. One with too few splits to occupy the cores is dealt out by its key."""
@@ -23,6 +28,31 @@ def record_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.named("word_bpe_49k.json", end_id=1, folder=tokenizer_dir, wordwise=True)
 
 
+def graded_ratings(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``grade`` from the two labels: toxic below poor below good; null where they do not tell which."""
+    by_quality = F.when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, GOOD)
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, by_quality)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade, its probability of being good, and whether to keep it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    ratings = graded_ratings(spark.read.parquet(table_path(data_dir, "labels")))
+    model = quality.fit_grader(docs, ratings.where(~is_held_out()))
+    return quality.grade_documents(docs, model, min_grade=GOOD).drop("text").withColumn("held_out", is_held_out())
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+    """For each embedding whose id ``query_every`` divides, the ``k`` others with the highest inner product.
+
+    Components are first rounded down to sixty-fourths, so that scores are exact integers.
+    """
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    vectors = embeddings.select("vec_id", neighbours.quantize("embedding", 64).alias("vector"))
+    return neighbours.top_k_join(vectors.where(F.col("vec_id") % query_every == 0), vectors, k, exclude_self=True)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near copies it belongs to."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
@@ -38,7 +68,49 @@ def token_records(
     return records.read_records(spark, folder).drop("ids")
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages as WARC, and list what the written archives hold for each."""
+    folder = output_dir or lasting_folder(spark)
+    warc.archive_pages(spark.read.parquet(table_path(data_dir, "pages")), folder)
+    return warc.page_inventory(spark, folder)
+
+
+def corpus_language_model(docs: DataFrame) -> language.LanguageModel:
+    """A model learnt from the documents that are not held out."""
+    return language.fit_language_model(docs.where(~is_held_out()))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, its score, and whether it is ambiguous or was held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    identified = language.identify_languages(docs, corpus_language_model(docs))
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def _span_list(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many values of each kind the patterns find, a digest of their spans, and all ``spans``."""
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", pii.personal_data("text", pii.fit_corpus_tagger(docs)).alias("spans"))
+    matched = F.filter("spans", lambda span: span.by_pattern)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(_span_list(matched), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, KINDS), digest, _span_list(F.col("spans")).alias("spans"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in training sequences of 1024 tokens."""
     docs = read_table(spark, data_dir, "documents")
     return packing.pack_documents(docs, packing_vocabulary(tokenizer_dir), keep_ids=False)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, word for word or slightly edited, and which ones."""
+    benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return decontamination.contamination_report(read_table(spark, data_dir, "documents"), benchmark)
