@@ -65,7 +65,7 @@ def token_records(
     folder = output_dir or lasting_folder(spark)
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     records.export_tokens(docs, folder, record_vocabulary(tokenizer_dir))
-    return records.read_records(spark, folder).drop("ids")
+    return records.read_records(spark, folder, keep_ids=False)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,16 +10,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from demandcast.llm.tokens import Vocabulary, checksums, encode_documents
+from demandcast.llm.tokens import Vocabulary, checksums, map_encoded
 from demandcast.llm.workers import list_array, map_batches
 from demandcast.sources.scratch import materialize
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 @dataclass(frozen=True)
@@ -77,16 +76,15 @@ class OpenBins:
         return number, self.capacity - free
 
 
-def cut_pieces(sequences: DataFrame, capacity: int) -> DataFrame:
-    """Cut rows of ``doc_id`` and ``ids`` into pieces of ``capacity`` ids, of which only the first may be shorter.
+def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, keep_ids: bool = True) -> DataFrame:
+    """Encode whole texts and cut them into pieces of ``capacity`` ids, of which only the first may be shorter.
 
-    Gives ``doc_id``, ``piece`` (from 0), ``start`` (in the document), ``length``, ``ids_crc32`` and ``ids``.
-    A row with null or no ids has no piece.
+    Gives ``doc_id``, ``piece`` (from 0), ``start`` (in the document), ``length``, ``ids_crc32`` and, if kept, ``ids``.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def cut(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
-            sizes = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy().astype(np.int64)
+            sizes = batch["ids"].value_lengths().to_numpy().astype(np.int64)
             counts = -(-sizes // capacity)
             row = np.repeat(np.arange(len(sizes)), counts)
             piece = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
@@ -96,7 +94,7 @@ def cut_pieces(sequences: DataFrame, capacity: int) -> DataFrame:
             place = {"doc_id": batch["doc_id"].take(row), "piece": piece, "start": start, "length": stop - start}
             yield {**place, "ids_crc32": checksums(ids), "ids": ids}
 
-    return map_batches(sequences.select("doc_id", "ids"), cut, PIECES)
+    return map_encoded(docs, vocabulary, cut, f"{PIECES}, ids array<int>" if keep_ids else PIECES)
 
 
 def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
@@ -106,7 +104,7 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     first, so that short pieces find the gaps that long ones left before those bins must close. The order of arrival
     depends on the rows alone, so a retried task, or another cluster, gives the same sequences.
     """
-    pieces = materialize(pieces.select(*(name for name in StructType.fromDDL(PIECES).names if name in pieces.columns)))
+    pieces = materialize(pieces.drop("stream", "sequence_id", "offset"))
     count = pieces.count()
     streams = max(1, math.ceil(count / packing.stream_pieces))
     waves = max(1, math.ceil(count / streams / (2 * packing.open_bins)))
@@ -142,8 +140,7 @@ def pack_documents(
     packed, also one with a null or repeated ``doc_id``; no rows give no pieces. Without ``keep_ids`` the result is
     the layout alone, and no token is shuffled.
     """
-    pieces = cut_pieces(encode_documents(docs, vocabulary), packing.capacity)
-    return pack_pieces(pieces if keep_ids else pieces.drop("ids"), packing)
+    return pack_pieces(cut_pieces(docs, vocabulary, packing.capacity, keep_ids), packing)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandcast.llm.tokens import Vocabulary, checksums, encode_documents, id_runs
+from demandcast.llm.tokens import Vocabulary, checksums, id_runs, map_encoded
 from demandcast.llm.workers import file_system, list_array, map_batches
 from demandcast.session import task_count
 from demandcast.sources import files
@@ -40,7 +40,8 @@ BATCH_TOKENS = 2**21
 
 INDEX = "doc_id long, shard int, file string, offset long, record_bytes long, shard_start long, n_tokens long"
 SHARDS = "shard int, file string, records long, n_tokens long, start long"
-SEQUENCES = "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>"
+SUMMARIES = "doc_id long, start long, n_tokens long, ids_crc32 long"
+SEQUENCES = f"{SUMMARIES}, ids array<int>"
 
 # A document's id, the number of ids before it in the dataset, and its own ids.
 Sequence = tuple[int, int, np.ndarray]
@@ -78,15 +79,16 @@ def unframe(stream: BinaryIO) -> tuple[int, np.ndarray]:
     return doc_id, np.frombuffer(payload, f"<u{width}", offset=PAYLOAD_HEAD.size)
 
 
-def write_records(sequences: DataFrame, folder: str) -> None:
-    """Write rows of ``doc_id`` and ``ids`` to a new dataset, one file per partition, in the order they have.
+def export_tokens(docs: DataFrame, folder: str, vocabulary: Vocabulary, shards: int | None = None) -> None:
+    """Encode whole texts and write them in ascending ``doc_id`` order to a new dataset of at most ``shards`` files.
 
-    Rows without an id are left out, and null ids make an empty record.
+    A null or empty text is a record of the end id alone. Rows that share an id each get a record, ordered by a hash
+    of their text; rows without an id are left out. No rows give a dataset without files.
     """
-    spark = sequences.sparkSession
+    spark = docs.sparkSession
     folder = files.qualified(spark, folder)
 
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def write_shard(batches: Iterator[dict]) -> Iterator[dict]:
         if (batch := next(batches, None)) is None:
             return
         shard = TaskContext.get().partitionId()
@@ -105,25 +107,16 @@ def write_records(sequences: DataFrame, folder: str) -> None:
                 yield dict(zip(names, zip(*entries)))
                 batch = next(batches, None)
 
-    identified = sequences.select("doc_id", "ids").where(F.isnotnull("doc_id"))
-    map_batches(identified, write_shard, INDEX).write.parquet(files.child(folder, "index"))
-    shards = read_index(spark, folder).groupBy("shard", "file")
-    shards = shards.agg(F.count("*").alias("records"), F.sum("n_tokens").alias("n_tokens"))
-    # This window sees one row per file.
-    start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    shards.withColumn("start", start).write.parquet(files.child(folder, "shards"))
-
-
-def export_tokens(docs: DataFrame, folder: str, vocabulary: Vocabulary, shards: int | None = None) -> None:
-    """Encode whole texts and write them in ascending ``doc_id`` order to at most ``shards`` files.
-
-    A null or empty text is a record of the end id alone. Rows that share an id each get a record, ordered by a hash
-    of their text; rows without an id are left out. No rows give a dataset without files.
-    """
     # Texts are sorted before they are encoded, because choosing the ranges reads the input a second time.
     order = ["doc_id", F.xxhash64("text")]
-    ranges = docs.select("doc_id", "text").repartitionByRange(shards or task_count(docs.sparkSession), *order)
-    write_records(encode_documents(ranges.sortWithinPartitions(*order), vocabulary), folder)
+    texts = docs.select("doc_id", "text").where(F.isnotnull("doc_id"))
+    ranges = texts.repartitionByRange(shards or task_count(spark), *order).sortWithinPartitions(*order)
+    map_encoded(ranges, vocabulary, write_shard, INDEX).write.parquet(files.child(folder, "index"))
+    sizes = [F.count("*").alias("records"), F.sum("n_tokens").alias("n_tokens")]
+    written = read_index(spark, folder).groupBy("shard", "file").agg(*sizes)
+    # This window sees one row per file.
+    start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
+    written.withColumn("start", start).write.parquet(files.child(folder, "shards"))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,10 +136,10 @@ def _sequence_columns(sequences: Iterable[Sequence]) -> dict:
     return {"doc_id": doc_ids, "start": starts, "n_tokens": lengths, "ids_crc32": checksums(ids), "ids": ids}
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, keep_ids: bool = True) -> DataFrame:
     """Scan a dataset: ``doc_id``, ``start`` (the ids of all records before), ``n_tokens``, ``ids_crc32`` and ``ids``.
 
-    A damaged or shortened file fails the read.
+    A damaged or shortened file fails the read. Without ``keep_ids`` the ids are read and checked but not returned.
     """
     folder = files.qualified(spark, folder)
 
@@ -164,7 +157,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
             for _, sequences in groupby(scan_file(shard), lambda sequence: sequence[1] // BATCH_TOKENS):
                 yield _sequence_columns(sequences)
 
-    return map_batches(read_shards(spark, folder).repartitionByRange(task_count(spark), "shard"), scan, SEQUENCES)
+    shards = read_shards(spark, folder).repartitionByRange(task_count(spark), "shard")
+    return map_batches(shards, scan, SEQUENCES if keep_ids else SUMMARIES)
 
 
 def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:

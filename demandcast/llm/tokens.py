@@ -1,8 +1,9 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain, pairwise
@@ -17,20 +18,23 @@ from tokenizers import Tokenizer
 from demandcast.llm.workers import list_array, map_batches, slices
 
 # Text encoded in one go, texts or words handed to the tokenizer in one call, and words a worker remembers.
-ENCODE_BYTES = 2**23
-CALL_BYTES = 2**15
-REMEMBERED_WORDS = 2_000_000
+ENCODE_BYTES = 2**22
+CALL_BYTES = 2**11
+MEMORY_BYTES = 2**26
 
 # Bytes that a white-space character can start with in UTF-8.
 MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# Signs that end a word, and that no special token has after a letter.
+ENDS_WORD = np.isin(np.arange(256), list(b'!"#$%&)*,.:;?'))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer file, which must lie at ``path`` on every executor, and the id that ends each document.
 
-    ``wordwise`` states that the tokenizer never looks across the space that starts a word, which holds for
-    byte-level and word-end BPE. Each different word is then encoded only once, with the same ids as a result.
+    ``wordwise`` states that no token reaches back over the space before a word, or joins a word to the punctuation
+    after it, as in byte-level and word-end BPE. Each different word is then encoded only once, to the same ids.
     """
 
     path: str
@@ -44,13 +48,19 @@ class Vocabulary:
 
 
 def _split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut texts, without copying, before each space that starts a word; also give each text's first word."""
+    """Cut texts, without copying, into words, punctuation and line breaks; also give each text's first part.
+
+    A word keeps the space before it, and a run of white space is cut only before its last character.
+    """
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
     content = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-    spaces = np.flatnonzero(content[:-1] == ord(" "))
+    places = np.flatnonzero(content[1:-1] < ord("A")) + 1
+    signs, precedes_word = content[places], ~MAY_START_SPACE[content[places + 1]]
+    line_breaks = places[precedes_word & (signs == ord("\n"))]
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[spaces[~MAY_START_SPACE[content[spaces + 1]]]] = True
+    is_cut[places] = precedes_word & (signs == ord(" ")) | ENDS_WORD[signs] & IS_LETTER[content[places - 1]]
+    is_cut[line_breaks] = is_cut[line_breaks + 1] = True
     is_cut[bounds - bounds[0]] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32) + bounds[0]
     return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), np.searchsorted(cuts, bounds)
@@ -59,11 +69,11 @@ def _split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
 class Encoder:
     """A loaded tokenizer with a bounded memory of the words it has encoded."""
 
-    def __init__(self, vocabulary: Vocabulary, remembered_words: int = REMEMBERED_WORDS) -> None:
+    def __init__(self, vocabulary: Vocabulary, memory_bytes: int = MEMORY_BYTES) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.vocabulary = vocabulary
-        self.remembered_words = remembered_words
+        self.memory_bytes = memory_bytes
         self.tokenizer = Tokenizer.from_file(vocabulary.path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -76,14 +86,19 @@ class Encoder:
             yield list_array(np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64))
 
     def _look_up(self, words: pa.StringArray) -> pa.ListArray:
-        # Values are numbered in order of appearance, so the remembered words keep their numbers.
-        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
-        known = len(self.words)
-        word_ids = pa.concat_arrays([self.word_ids, *self._tokenize(numbered.dictionary[known:])])
+        numbered = words.dictionary_encode()
+        # Only this batch's words are hashed into a table; the much larger memory merely probes it.
+        numbers = pc.index_in(self.words, numbered.dictionary)
+        known = numbers.drop_null().to_numpy()
+        unknown = np.setdiff1d(np.arange(len(numbered.dictionary)), known, assume_unique=True)
+        new_words = numbered.dictionary.take(unknown)
+        new_ids = list(self._tokenize(new_words))
+        word_ids = pa.concat_arrays([self.word_ids.filter(numbers.is_valid()), *new_ids])
         # Frequent words turn up early, so a full memory forgets its later half.
-        kept = len(word_ids) if len(word_ids) <= self.remembered_words else self.remembered_words // 2
-        self.words, self.word_ids = numbered.dictionary[:kept], word_ids[:kept]
-        return word_ids.take(numbered.indices[known:])
+        kept = len(self.words) // (1 if self.words.nbytes + self.word_ids.nbytes < self.memory_bytes else 2)
+        self.words = pa.concat_arrays([self.words[:kept], new_words])
+        self.word_ids = pa.concat_arrays([self.word_ids[:kept], *new_ids])
+        return word_ids.take(np.argsort(np.r_[known, unknown])[numbered.indices.to_numpy()])
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text, followed by the end id."""
@@ -103,10 +118,13 @@ def _worker_encoder(vocabulary: Vocabulary) -> Encoder:
     return Encoder(vocabulary)
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id`` and ``ids`` of every row, in the order and partitions of ``docs``.
+def map_encoded(
+    docs: DataFrame, vocabulary: Vocabulary, compute: Callable[[Iterator[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Apply ``compute`` to batches of ``doc_id`` and ``ids``, in the order and partitions of ``docs``.
 
-    A null or empty text gives the end id alone.
+    It runs in the worker that encodes, so ids reach the JVM only if it returns them. A null or empty text gives
+    the end id alone.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -114,9 +132,10 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             texts = batch["text"].cast(pa.string())
             for rows in slices(texts, ENCODE_BYTES):
                 yield {"doc_id": batch["doc_id"][rows], "ids": _worker_encoder(vocabulary).encode(texts[rows])}
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
-    return map_batches(texts, encode, "doc_id long, ids array<int>")
+    return map_batches(texts, lambda batches: compute(encode(batches)), schema)
 
 
 def id_runs(ids: pa.ListArray) -> Iterator[np.ndarray]:
