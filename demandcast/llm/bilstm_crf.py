@@ -11,6 +11,7 @@ import numpy as np
 
 EMBEDDING = 8
 HIDDEN = 12
+LEARNING_RATE = 0.03
 
 
 class Network(NamedTuple):
@@ -141,7 +142,7 @@ def loss_and_gradient(network: Network, symbols: np.ndarray, tags: np.ndarray) -
 
 
 def train(
-    symbols: np.ndarray, tags: np.ndarray, alphabet: int, tag_count: int, steps: int, batch: int = 32, rate: float = 0.03
+    symbols: np.ndarray, tags: np.ndarray, alphabet: int, tag_count: int, steps: int, batch: int = 32
 ) -> Network:
     """Adam on random batches of the windows, with a learning rate that falls to zero."""
     draw = np.random.default_rng(0)
@@ -152,7 +153,7 @@ def train(
         _, gradient = loss_and_gradient(network, symbols[:, chosen], tags[:, chosen])
         # Clipping keeps one steep batch from undoing the rest.
         shrink = min(1, 5 * batch / (np.sqrt(sum((part**2).sum() for part in gradient)) + 1e-12))
-        pace = rate * min(1, 2 * (1 - step / (steps + 1))) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        pace = LEARNING_RATE * min(1, 2 * (1 - step / (steps + 1))) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for weights, slope, mean, square in zip(network, gradient, means, squares):
             mean += 0.1 * (shrink * slope - mean)
             square += 0.01 * ((shrink * slope) ** 2 - square)

@@ -26,13 +26,13 @@ def register(spark: SparkSession) -> None:
 def read_warc(spark: SparkSession, path: str, where: Column | str | None = None, payloads: bool = True) -> DataFrame:
     """One row per record of a file or folder: its main headers as columns, all ``headers``, ``file`` and ``payload``.
 
-    Conditions on the header columns are decided before a record's block is read. Spark remembers the conditions last
-    pushed into a loaded Python source, so call this function anew for each different selection.
+    What ``where`` asks of the header columns is decided before a record's block is read.
     """
     register(spark)
-    reader = spark.read.format("warc").options(payloads=payloads, minPartitions=spark.sparkContext.defaultParallelism)
-    records = reader.load(files.qualified(spark, path))
-    return records if where is None else records.where(where)
+    options = {"payloads": payloads, "pushDown": True, "minPartitions": spark.sparkContext.defaultParallelism}
+    records = spark.read.format("warc").load(files.qualified(spark, path), **options)
+    # No later filter moves past this non-deterministic one, so all scans of the result push the same conditions.
+    return (records if where is None else records.where(where)).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: str, max_file_bytes: int = MAX_FILE_BYTES) -> None:

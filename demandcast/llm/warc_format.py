@@ -27,7 +27,7 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     fields, name = {}, None
     while line := stream.readline(MAX_HEADER_LINE).decode(errors="replace").rstrip("\r\n"):
         if name and line[0] in " \t":
-            fields[name] += " " + line.strip()
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
         else:
             name, _, value = line.partition(":")
             name = name.strip().lower()

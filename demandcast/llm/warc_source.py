@@ -3,6 +3,10 @@
 Options for reading: ``payloads`` (``false`` reads headers only), ``partitionBytes`` and ``minPartitions``. For
 writing: ``maxFileBytes``. A folder with a ``warc.paths`` list is read as that list says. The writer commits such a
 list, so the files of lost or speculative task attempts are never read.
+
+With ``pushDown``, conditions on the header columns are applied by the reader. Spark keeps the conditions last pushed
+into a loaded Python source for its later scans as well, so the option suits only a load that is filtered in one way;
+``warc.read_warc`` sees to that.
 """
 
 import gzip
@@ -99,9 +103,12 @@ class WarcReader(ds.DataSourceReader):
         self.payloads = options.get("payloads", "true").lower() == "true"
         self.partition_bytes = int(options.get("partitionBytes", PARTITION_BYTES))
         self.min_partitions = int(options.get("minPartitions", 1))
+        self.push_down = options.get("pushDown", "false").lower() == "true"
         self.conditions: list[ds.Filter] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> list[ds.Filter]:
+        if not self.push_down:
+            return filters
         self.conditions = [condition for condition in filters if _is_on_header(condition)]
         return [condition for condition in filters if not _is_on_header(condition)]
 
