@@ -65,6 +65,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def temporary_root(spark: SparkSession) -> str:
+    """Where Hadoop keeps temporary data on the session's default file system."""
+    return qualified(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     """Create a new folder that is removed when the application ends, and return a function that removes it sooner."""
     system, location = _locate(spark, path)

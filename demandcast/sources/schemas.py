@@ -58,9 +58,10 @@ RAW_TABLES = {
 FEEDS = {
     "late_sales": _schema(["record_id", "received_at", *SALES_COLUMNS]),
     "sales_files": _schema(["file_id", "file_name", "csv_text"]),
+    "next_month_sales": SALES,
 }
 
-INPUTS = RAW_TABLES | FEEDS
+INPUTS = RAW_TABLES | FEEDS | {"delivered_submission": SUBMISSION}
 
 
 def panel_schema(settings: Settings) -> StructType:

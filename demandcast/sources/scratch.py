@@ -13,15 +13,18 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; where that is unset, a temporary one in the session's warehouse."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset. It then gets a folder on its default file system, which is
+    removed when the application ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    warehouse = files.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
-    if warehouse.startswith("file:") and not context.master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    folder = _unused_path(warehouse)
+    folder = _unused_path(files.temporary_root(spark))
     files.make_temporary_folder(spark, folder)
     context.setCheckpointDir(folder)
     return context.getCheckpointDir()

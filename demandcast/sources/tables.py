@@ -1,6 +1,6 @@
 """The input tables of a forecast run, as batches or streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,23 +16,32 @@ def table_path(folder: str, name: str) -> str:
     return files.child(folder, f"{name}.parquet")
 
 
+def read_columns(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """These columns of a Parquet table, in their stored types. A table that lacks any of them is refused."""
+    rows = spark.read.parquet(path)
+    stored = {column.lower() for column in rows.columns}
+    if missing := [column for column in columns if column not in stored]:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    return rows.selectExpr(*columns)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, with its declared schema."""
     path = table_path(data_dir, name)
     # Under a declared schema, the empty folder that a failed load leaves would pass for a table without rows.
     if not files.has_data(spark, path):
         raise FileNotFoundError(f"{path} holds no data files")
+    # And a column that the files lack would read as nulls.
+    read_columns(spark, path, INPUTS[name].names)
     return spark.read.schema(INPUTS[name]).parquet(path)
 
 
 def verify_columns(spark: SparkSession, data_dir: str) -> None:
-    """Fail if an input table in the folder lacks a declared column, which would otherwise read as nulls."""
+    """Fail if an input table in the folder lacks a declared column, before any job has started on the others."""
     for name, schema in INPUTS.items():
         path = table_path(data_dir, name)
         if files.has_data(spark, path):
-            stored = {column.lower() for column in spark.read.parquet(path).columns}
-            if missing := [column for column in schema.names if column not in stored]:
-                raise ValueError(f"{path} lacks the columns {missing}")
+            read_columns(spark, path, schema.names)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:

@@ -157,8 +157,11 @@ def awkward_tables() -> dict[str, list[tuple]]:
     template = [(request[0], draw.choice(placeholders)) for request in requests[3:]] + [(-77, 0.5), (-78, None)]
     midnight = datetime(2023, 11, 2)
     late = [(n, midnight + timedelta(days=n % 14, microseconds=-(n % 2)), *sale(item_ids)) for n in range(120)]
+    next_month = [(day, usually(34, [None, 33]), *rest) for day, _, *rest in (sale(item_ids) for _ in range(150))]
     return {
         "daily_sales": sales,
+        "next_month_sales": next_month + next_month[:9],
+        "delivered_submission": template,
         "item_catalog": items,
         "item_categories": categories,
         "shops": shops,

@@ -9,10 +9,12 @@ from pyspark.errors import PySparkException
 from demandcast.operators.cleaning import nans_to_null
 from demandcast.operators.file_order import count_order_breaks, number_lines
 from demandcast.plans.ingest import load_csv_tables, load_sales_files
+from demandcast.session import run_together
+from demandcast.sources import files
 from demandcast.sources.csv_tables import read_table, write_csv, write_submission
 from demandcast.sources.outputs import Outputs
 from demandcast.sources.schemas import RAW_TABLES, SALES, SUBMISSION
-from demandcast.sources.scratch import materialize, shared_folder
+from demandcast.sources.scratch import materialize, scratch_scope, shared_folder
 from demandcast.sources.tables import read_input, verify_columns
 from demandcast.sources.uploads import parse_uploads
 from tests.compare import assert_same_rows, tuples
@@ -68,6 +70,8 @@ def test_an_unfinished_or_misnamed_input_is_not_read_as_empty(spark, tmp_path):
     frame(spark, [(1, "Oslo")], "shop_id long, name string").write.parquet(str(tmp_path / "shops.parquet"))
     with pytest.raises(ValueError, match="shop_name"):
         verify_columns(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="shop_name"):
+        read_input(spark, str(tmp_path), "shops")
 
 
 @pytest.mark.parametrize("header", ["shop_id,name", "shop_id,shop_name,shop_name"])
@@ -84,6 +88,22 @@ def test_files_of_one_table_may_order_their_columns_differently(spark, tmp_path)
     assert tuples(read_table(spark, str(tmp_path), SHOPS)) == [(1, "2"), (4, "3")]
 
 
+def test_crlf_files_keep_their_quoted_line_breaks(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'shop_id,shop_name\r\n1,"a\r\nb"\r\n2,plain \r\n\r\n3,\r\n4,"c\nd\re\r\n"')
+    (tmp_path / "b.csv").write_bytes(b'shop_name,shop_id\r\n"x\r\n\r\ny\r",5\r\nz,\r\n')
+    (tmp_path / "c.csv").write_bytes(b'shop_id,shop_name\r\n6,"\r\n"\r\n')
+    names = {None: "z", 1: "a\r\nb", 2: "plain ", 3: None, 4: "c\nd\re\r\n", 5: "x\r\n\r\ny\r", 6: "\r\n"}
+    assert tuples(read_table(spark, str(tmp_path), SHOPS)) == list(names.items())
+    assert tuples(read_table(spark, str(tmp_path / "a.csv"), SHOPS)) == list(names.items())[1:5]
+
+
+def test_a_malformed_line_fails_the_read_among_several_layouts(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("shop_id,shop_name\n1,Oslo,extra\n")
+    (tmp_path / "b.csv").write_text("shop_name,shop_id\nOslo,2\n")
+    with pytest.raises((PySparkException, Py4JJavaError), match="malformed line in .*a.csv"):
+        read_table(spark, str(tmp_path), SHOPS).collect()
+
+
 def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
     (tmp_path / "shops.csv").write_text("shop_id,shop_name\nseven,Oslo\n")
     with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
@@ -157,6 +177,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert stored.count() == 3
 
 
+def test_a_scope_releases_its_own_scratch_tables_and_no_others(spark):
+    earlier = materialize(spark.range(1))
+    with scratch_scope():
+        inside = [materialize(earlier), *run_together(spark, [lambda: materialize(earlier)])]
+        result = Outputs(spark).write("result", inside[0])
+    assert not any(files.exists(spark, path) for rows in inside for path in rows.inputFiles())
+    assert earlier.count() == result.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
