@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.columns import MONTH
+from demandcast.columns import CELL, MONTH
 from demandcast.operators.dimensions import with_category_id
 from demandcast.operators.quantiles import count_values, grouped_box_stats, quantile, rank_values
 from demandcast.operators.skew import join_summary, running_totals
@@ -15,6 +15,12 @@ from demandcast.sources.scratch import materialize
 PRICE_TOLERANCE = 0.000001
 
 
+def price_cells(sales: DataFrame) -> DataFrame:
+    """The ``sale_rows`` and summed ``item_cnt_day`` of each shop, item, month and price: all that features need."""
+    units = F.sum("item_cnt_day").alias("item_cnt_day")
+    return sales.groupBy(*CELL, "item_price").agg(F.count("*").alias("sale_rows"), units)
+
+
 def item_price_median(ranked_prices: DataFrame) -> DataFrame:
     """``item_median``, the exact median price of each item."""
     return ranked_prices.groupBy("item_id").agg(quantile(0.5).alias("item_median"))
@@ -38,9 +44,9 @@ def category_price_mean(ranked_prices: DataFrame, items: DataFrame) -> DataFrame
     return _takings_by_category(ranked_prices, items).selectExpr("item_category_id", "paid / sold AS category_mean")
 
 
-def typical_prices(sales: DataFrame, items: DataFrame) -> DataFrame:
+def typical_prices(sales: DataFrame, items: DataFrame, weight: str | None = None) -> DataFrame:
     """``item_median`` and ``category_mean`` for every item that is ``catalogued`` or has a price."""
-    ranked = rank_values(sales, ["item_id"], "item_price")
+    ranked = rank_values(sales, ["item_id"], "item_price", weight=weight)
     catalog = items.select("item_id", "item_category_id", F.lit(True).alias("catalogued"))
     priced = catalog.join(item_price_median(ranked), "item_id", "full").fillna({"catalogued": False})
     return join_summary(priced, materialize(category_price_mean(ranked, items)), ["item_category_id"], "left")
@@ -58,9 +64,10 @@ def category_price_boxes(sales: DataFrame, items: DataFrame) -> DataFrame:
     return grouped_box_stats(counts, ["item_category_id"], tolerance=PRICE_TOLERANCE)
 
 
-def prices_known_by_month(sales: DataFrame, items: DataFrame, months: int) -> tuple[DataFrame, DataFrame]:
+def prices_known_by_month(cells: DataFrame, items: DataFrame, months: int) -> tuple[DataFrame, DataFrame]:
     """Item ``medians`` and category ``means``, each a map from month to the figure over all earlier sales."""
-    counts = materialize(count_values(sales.where(F.col(MONTH) < months - 1), ["item_id", MONTH], "item_price"))
+    earlier = cells.where(F.col(MONTH) < months - 1)
+    counts = materialize(count_values(earlier, ["item_id", MONTH], "item_price", weight="sale_rows"))
     by_month = F.map_from_entries(F.collect_list(F.struct("month", "price")))
     return (
         _medians_so_far(counts, months).groupBy("item_id").agg(by_month.alias("medians")),

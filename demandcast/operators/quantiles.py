@@ -20,15 +20,21 @@ QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
 
 
-def count_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """One row per group and different non-null ``value`` of a column, with its number of ``copies``."""
+def count_values(rows: DataFrame, keys: Sequence[str], column: str, weight: str | None = None) -> DataFrame:
+    """One row per group and different non-null ``value`` of a column, with its number of ``copies``.
+
+    ``weight`` names a column that says how many copies each row stands for.
+    """
     values = rows.where(F.col(column).isNotNull())
-    return values.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("copies"))
+    copies = F.sum(weight) if weight else F.count("*")
+    return values.groupBy(*keys, F.col(column).alias("value")).agg(copies.alias("copies"))
 
 
-def rank_values(rows: DataFrame, keys: Sequence[str], column: str, slice_rows: int | None = None) -> DataFrame:
+def rank_values(
+    rows: DataFrame, keys: Sequence[str], column: str, slice_rows: int | None = None, weight: str | None = None
+) -> DataFrame:
     """``count_values``, with the ``copies_upto`` each value and the group's ``copies_total``."""
-    return running_totals(count_values(rows, keys, column), keys, ["value"], ["copies"], slice_rows)
+    return running_totals(count_values(rows, keys, column, weight), keys, ["value"], ["copies"], slice_rows)
 
 
 def quantile(probability: float) -> Column:

@@ -1,7 +1,7 @@
 """The rows that change in a stored monthly table or lag panel when more sales come in.
 
 Each operator narrows the stored table to the keys that the new sales touch before anything is joined, so a
-small batch costs one scan of the table and no shuffle of it.
+small batch costs at most one scan of the table and no shuffle of it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from demandcast.columns import CELL, MONTH, PAIR
 from demandcast.functions.labels import first_match
 from demandcast.operators.panel import lag_panel, monthly_sales, pair_history, units_in
+from demandcast.operators.prices import price_cells
 from demandcast.operators.skew import join_summary
 from demandcast.settings import DEFAULTS, Settings
 from demandcast.sources.scratch import materialize
@@ -22,6 +23,12 @@ def touched_rows(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str]) ->
     return join_summary(stored, arrivals.select(*keys).distinct(), keys, "left_semi")
 
 
+def touched_cells(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """``touched_rows`` by cell. The arrivals' months come back as literals, so no other month's files are read."""
+    months = [month for (month,) in arrivals.select(MONTH).distinct().collect()]
+    return touched_rows(stored.where(F.col(MONTH).isin(months)), arrivals, CELL)
+
+
 def accumulate(
     stored: DataFrame, arrivals: DataFrame, keys: Sequence[str], combine: Mapping[str, Callable[[str], Column]]
 ) -> DataFrame:
@@ -40,7 +47,7 @@ def closed_monthly_totals(sales: DataFrame) -> DataFrame:
 def restate_monthly_totals(stored: DataFrame, late: DataFrame) -> DataFrame:
     """The new rows of the cells that late sales fall in. A cell that only late sales have stays ``inserted``."""
     gains = monthly_sales(late).select(*CELL, F.col("target").alias("gain"))
-    rows = gains.join(touched_rows(stored, late, CELL), CELL, "left").fillna(0.0, ["target", "late_units"])
+    rows = gains.join(touched_cells(stored, late), CELL, "left").fillna(0.0, ["target", "late_units"])
     return rows.select(
         *CELL,
         (F.col("target") + F.col("gain")).alias("target"),
@@ -49,6 +56,12 @@ def restate_monthly_totals(stored: DataFrame, late: DataFrame) -> DataFrame:
     )
 
 
+def restate_price_cells(stored: DataFrame, late: DataFrame) -> DataFrame:
+    """The new rows of the price cells that late sales fall in."""
+    sums = {"sale_rows": F.sum, "item_cnt_day": F.sum}
+    return accumulate(touched_cells(stored, late), price_cells(late), [*CELL, "item_price"], sums)
+
+
 def restate_panel(stored: DataFrame, late: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The panel rows that late sales change: ``updated`` ones, and every month of an ``inserted`` pair.
 

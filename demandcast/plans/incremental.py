@@ -2,8 +2,10 @@
 
 from collections.abc import Iterable
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandcast.columns import CELL, MONTH
 from demandcast.operators.cleaning import filter_outliers
@@ -23,9 +25,9 @@ from demandcast.sources.tables import Tables
 
 
 def stored_monthly_totals(outputs: Outputs) -> KeyedTable:
-    """The monthly totals that late sales are merged into."""
+    """The monthly totals that late sales are merged into, partitioned by month so that a batch reads only its own."""
     schema = f"shop_id long, item_id long, {MONTH} int, target double, late_units double, outcome string"
-    return KeyedTable(outputs.spark, outputs.path("monthly_totals"), schema, CELL)
+    return KeyedTable(outputs.spark, outputs.path("monthly_totals"), schema, CELL, partition_by=[MONTH])
 
 
 def stored_panel(outputs: Outputs, settings: Settings = DEFAULTS) -> KeyedTable:
@@ -33,13 +35,24 @@ def stored_panel(outputs: Outputs, settings: Settings = DEFAULTS) -> KeyedTable:
     return KeyedTable(outputs.spark, outputs.path("lag_panel"), panel_schema(settings), CELL, partition_by=[MONTH])
 
 
-def _through(month: int) -> str:
+def through(month: int) -> str:
+    """The label of the write that brings a stored table up to ``month``."""
     return f"through-month-{month}"
 
 
+def check_ends_with(table: KeyedTable, month: int) -> None:
+    if not table.has_applied(through(month)) or table.has_applied(through(month + 1)):
+        raise ValueError(f"{table.folder} does not end with month {month}")
+
+
+def received_day() -> Column:
+    """The day on which a late record was first received, which all its copies repeat."""
+    return F.col("received_at").cast("date")
+
+
 def _start_panel(panel: KeyedTable, tables: Tables, settings: Settings) -> None:
     if not panel.exists():
-        panel.insert(lag_panel(modelled_histories(tables, settings), settings), _through(settings.last_month))
+        panel.insert(lag_panel(modelled_histories(tables, settings), settings), through(settings.last_month))
 
 
 def merge_late_sales(
@@ -60,9 +73,8 @@ def merge_late_sales(
     if not totals.exists():
         totals.insert(closed_monthly_totals(filter_outliers(tables.sales, settings)))
     for batch in [tables["late_sales"]] if batches is None else batches:
-        totals.upsert_once(
-            filter_outliers(batch, settings), "record_id", lambda fresh: restate_monthly_totals(totals.read(), fresh)
-        )
+        late = filter_outliers(batch, settings)
+        totals.upsert_once(late, "record_id", partial(restate_monthly_totals, totals.read()), received_day())
     return totals.read()
 
 
@@ -76,10 +88,9 @@ def refresh_lags_after_late_sales(
     tables = Tables.from_folder(spark, data_dir)
     panel = stored_panel(Outputs(spark, output_dir), settings)
     _start_panel(panel, tables, settings)
-    if not panel.has_applied(_through(settings.last_month)) or panel.has_applied(_through(settings.forecast_month)):
-        raise ValueError(f"the stored panel does not end with month {settings.last_month}")
+    check_ends_with(panel, settings.last_month)
     late = filter_outliers(tables["late_sales"], settings)
-    return panel.upsert_once(late, "record_id", lambda fresh: restate_panel(panel.read(), fresh, settings))
+    return panel.upsert_once(late, "record_id", partial(restate_panel, panel.read(), settings=settings), received_day())
 
 
 def append_panel_month(
@@ -95,8 +106,7 @@ def append_panel_month(
     panel = stored_panel(Outputs(spark, output_dir), settings)
     _start_panel(panel, tables, replace(settings, months=month))
     added = next_panel_rows(panel.read(), filter_outliers(tables.sales, settings), month, settings)
-    if panel.has_applied(_through(month)):
+    if panel.has_applied(through(month)):
         return added.limit(0)
-    if not panel.has_applied(_through(month - 1)):
-        raise ValueError(f"the stored panel does not end with month {month - 1}")
-    return panel.insert(added, _through(month))
+    check_ends_with(panel, month - 1)
+    return panel.insert(added, through(month))

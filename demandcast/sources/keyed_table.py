@@ -3,19 +3,22 @@
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandcast.sources import files
+from demandcast.sources.scratch import materialize, scratch_scope
 
 MAX_PENDING_WRITES = 16
 
 _LAYOUT_FILE = "_layout.json"
 _LEDGER_PREFIX = "records-"
+_UNDATED = date(1970, 1, 1)
 
 # Turns arriving rows into the rows to upsert.
 Change = Callable[[DataFrame], DataFrame]
@@ -100,27 +103,34 @@ class KeyedTable:
         return self._commit("insert", rows, label)
 
     def upsert(self, rows: DataFrame, label: str = "rows") -> DataFrame:
-        """Replace or add rows, at most one per key, and return them as stored, extra columns included."""
-        return self._commit("upsert", rows, label)
+        """Replace or add rows, at most one per key, and return them as stored, extra columns included.
 
-    def upsert_once(self, records: DataFrame, id_column: str, change: Change) -> DataFrame:
+        The first rows of a table replace nothing, so they become its base, which readers need not sort.
+        """
+        return self._commit("upsert" if self.exists() else "insert", rows, label)
+
+    @scratch_scope()
+    def upsert_once(self, records: DataFrame, id_column: str, change: Change, day: Column | None = None) -> DataFrame:
         """Upsert ``change(fresh)``, where ``fresh`` holds one copy of each record the table has not seen.
 
-        The fresh records go to a ledger named by the upsert's label, so one marker commits both: a record
-        counts as seen exactly when its effect is in the table.
+        The fresh ids go to a ledger named by the upsert's label, so one marker commits both: a record counts as
+        seen exactly when its effect is in the table. ``day`` is a date on which all copies of a record agree;
+        ledgers are partitioned by it, and a batch looks only at the days that it spans.
         """
+        day = F.coalesce(F.lit(None) if day is None else day, F.lit(_UNDATED)).alias("day")
         fresh = records.dropDuplicates([id_column])
-        if ledgers := self._ledgers():
-            fresh = fresh.join(self.spark.read.schema(records.schema).parquet(*ledgers), id_column, "left_anti")
-        label = self._write_ledger(fresh)
-        fresh = self.spark.read.schema(records.schema).parquet(self._path(label))
-        return change(fresh).limit(0) if fresh.isEmpty() else self.upsert(change(fresh), label)
+        if (seen := self._seen()) is not None:
+            first, last = records.agg(F.min(day), F.max(day)).first()
+            fresh = fresh.join(seen.where(F.col("day").between(first, last)), id_column, "left_anti")
+        fresh = materialize(fresh)
+        if fresh.isEmpty():
+            return change(fresh).limit(0)
+        return self.upsert(change(fresh), self._write_ledger(fresh.select(id_column, day)))
 
     def compact(self) -> None:
         """Fold all changes into one snapshot, which reads without a join, and all seen records into one ledger."""
-        ledgers = self._ledgers()
-        label = self._write_ledger(self.spark.read.parquet(*ledgers)) if ledgers else "rows"
-        self._commit("snapshot", self.read(), label)
+        seen = self._seen()
+        self._commit("snapshot", self.read(), "rows" if seen is None else self._write_ledger(seen))
 
     def superseded_folders(self) -> list[str]:
         """The data that the latest snapshot has replaced, for a retention policy to remove."""
@@ -128,12 +138,14 @@ class KeyedTable:
         names = [write.name for write in older] + [write.label for write in older if write.has_ledger]
         return [self._path(name) for name in names]
 
-    def _ledgers(self) -> list[str]:
-        return [self._path(write.label) for write in self._current_writes() if write.has_ledger]
+    def _seen(self) -> DataFrame | None:
+        """The id and ``day`` of every record that has been applied, if there are any."""
+        ledgers = [self._path(write.label) for write in self._current_writes() if write.has_ledger]
+        return reduce(DataFrame.union, map(self.spark.read.parquet, ledgers)) if ledgers else None
 
     def _write_ledger(self, records: DataFrame) -> str:
         label = _LEDGER_PREFIX + uuid.uuid4().hex
-        records.write.parquet(self._path(label))
+        records.write.partitionBy("day").parquet(self._path(label))
         return label
 
     def _commit(self, kind: str, rows: DataFrame, label: str) -> DataFrame:

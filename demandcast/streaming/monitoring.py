@@ -94,5 +94,9 @@ def stream_late_arrivals(
         F.when(kept, F.col("item_cnt_day")).otherwise(0.0).alias("kept_units"),
     )
     sums = dict.fromkeys(["record_count", "kept_records", "kept_units"], F.sum)
-    maintain_by_record(records, "record_id", table, lambda fresh: accumulate(table.read(), fresh, keys, sums), every)
+
+    def change(fresh: DataFrame) -> DataFrame:
+        return accumulate(table.read(), fresh, keys, sums)
+
+    maintain_by_record(records, "record_id", F.col("received_day"), table, change, every)
     return table.read()

@@ -3,11 +3,12 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from demandcast.sources import files
 from demandcast.sources.keyed_table import Change, KeyedTable
+from demandcast.sources.scratch import scratch_scope
 
 # State grows with the keys, so it is kept in RocksDB rather than on the heap, and only its changes are uploaded.
 _STATE_DEFAULTS = {
@@ -50,6 +51,7 @@ def maintain(stream: DataFrame, changes: Mapping[KeyedTable, Change], every: str
     batch number; when a batch is replayed after a crash, the upserts that had been committed are skipped.
     """
 
+    @scratch_scope()
     def apply(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         for table, change in changes.items():
@@ -60,7 +62,7 @@ def maintain(stream: DataFrame, changes: Mapping[KeyedTable, Change], every: str
 
 
 def maintain_by_record(
-    records: DataFrame, id_column: str, table: KeyedTable, change: Change, every: str | None = None
+    records: DataFrame, id_column: str, day: Column, table: KeyedTable, change: Change, every: str | None = None
 ) -> None:
     """Like ``maintain``, but ``change`` sees each record id once in the table's whole life.
 
@@ -69,7 +71,7 @@ def maintain_by_record(
     """
 
     def apply(batch: DataFrame, _: int) -> None:
-        table.upsert_once(batch, id_column, change)
+        table.upsert_once(batch, id_column, change, day)
 
     run_stream(table.spark, records.writeStream.foreachBatch(apply), _checkpoint(table), every)
 

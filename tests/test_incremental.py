@@ -1,8 +1,11 @@
 """Stored tables stay right under reruns, replays and crashes."""
 
+import re
 import shutil
+from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from demandcast import Settings
@@ -45,6 +48,28 @@ def test_the_newest_row_of_each_key_wins(spark, table):
     assert tuples(earlier) == [(None, 2), (1, 1), (2, 2), (3, 2)]
 
 
+def test_the_first_batch_is_the_base_and_is_never_sorted(spark, table):
+    table.upsert(frame(spark, [(1, 1), (2, 1)], SCHEMA))
+    table.upsert(frame(spark, [(2, 2)], SCHEMA))
+    assert tuples(table.read()) == [(1, 1), (2, 2)]
+    assert "Window" not in plan_text(table.read())
+
+
+def test_a_small_batch_reads_only_its_month_and_its_ledger_day(spark, awkward_dir, tmp_path, monkeypatch):
+    merge_late_sales(spark, awkward_dir, output_dir=str(tmp_path))
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments):
+        plans.append(plan_text(writer._df, "formatted"))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    batch = frame(spark, [(999, datetime(2023, 11, 5, 12), "", 31, 1, 0, 5.0, 1.0)], INPUTS["late_sales"])
+    merge_late_sales(spark, awkward_dir, output_dir=str(tmp_path), batches=[batch])
+    ledger, totals = re.findall("PartitionFilters:.*", "".join(plans))
+    assert ">= 2023-11-05" in ledger and "<= 2023-11-05" in ledger and "= 31" in totals
+
+
 def test_changes_are_folded_into_a_snapshot(spark, table, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_PENDING_WRITES", 2)
     for step in range(3):
