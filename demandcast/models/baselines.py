@@ -97,12 +97,12 @@ def demand_effects(
 ) -> tuple[DataFrame, DataFrame]:
     """Factor recent demand into a ``shop_effect`` and an ``item_effect`` by fitting each to the other in turn.
 
-    A pair's demand is its mean clipped units over the months that the lags cover; pairs without any take no
+    A pair's demand is its mean clipped units over the recent months; pairs without any take no
     part. Pairs are shuffled by item once and stay there, so an iteration exchanges only a few sums per shop.
     The shop effects are stored after each one, so the plan never grows and nothing is collected.
     """
-    recent = monthly_sales(sales.where(F.col(MONTH) >= settings.forecast_month - settings.lags))
-    mean_units = F.sum(clip("target", settings.max_units)) / settings.lags
+    recent = monthly_sales(sales.where(F.col(MONTH) >= settings.forecast_month - settings.recent_months))
+    mean_units = F.sum(clip("target", settings.max_units)) / settings.recent_months
     pairs = spread(recent, ["item_id"]).groupBy(*PAIR).agg(mean_units.alias("demand")).where("demand > 0")
     pairs = pairs.sortWithinPartitions("item_id").persist()
 

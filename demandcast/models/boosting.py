@@ -1,9 +1,9 @@
 """The forecaster: squared-error gradient-boosted trees from Spark ML."""
 
+import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -12,9 +12,10 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.columns import PAIR
 from demandcast.functions.numbers import clip
-from demandcast.session import cache_bytes, run_together
 from demandcast.settings import DEFAULTS
+from demandcast.sources import files
 from demandcast.sources.scratch import shared_folder
 
 # The boosting settings that are never tuned.
@@ -26,11 +27,7 @@ MAX_BINS = 255
 # it takes the same branch as the NaN that a saved model's assembler puts in its place.
 MISSING = 1e19
 
-# Every tree level is a Spark job, so a small table is not worth many tasks.
-MIN_TASK_ROWS = 40_000
-
-# About what a fit caches per row: its binned features and a few generations of residuals.
-CACHED_ROW_BYTES = 300
+_FIT_RECORD = "_fit.json"
 
 
 @dataclass(frozen=True)
@@ -53,6 +50,11 @@ class TreeParams:
     feature_fraction: float = 1.0
     trees: int = 10
 
+    @property
+    def fitted_depth(self) -> int:
+        """The depth limit that the trees really get."""
+        return min(self.max_depth, int(math.log2(self.max_leaves)))
+
     def regressor(self) -> GBTRegressor:
         return GBTRegressor(
             predictionCol="raw_prediction",
@@ -62,7 +64,7 @@ class TreeParams:
             seed=SEED,
             maxBins=MAX_BINS,
             maxIter=self.trees,
-            maxDepth=min(self.max_depth, int(math.log2(self.max_leaves))),
+            maxDepth=self.fitted_depth,
             minInstancesPerNode=math.ceil(self.min_leaf_weight),
             subsamplingRate=self.row_fraction,
             featureSubsetStrategy=str(float(self.feature_fraction)),
@@ -71,20 +73,29 @@ class TreeParams:
 
 @dataclass(frozen=True)
 class Forecaster:
-    """Fitted trees, and the columns they read in the order they read them."""
+    """Fitted trees, the columns they read in the order they read them, and the rows and partitions of the fit."""
 
     features: list[str]
     trees: GBTRegressionModel
+    train_rows: int | None = None
+    fit_partitions: int | None = None
 
     def to_spark_ml(self) -> PipelineModel:
         """The same model in Spark ML's own form, which can be saved, and used without this package."""
         assembler = VectorAssembler(inputCols=self.features, outputCol="features", handleInvalid="keep")
         return PipelineModel([assembler, self.trees])
 
+    def save(self, path: str) -> None:
+        self.to_spark_ml().write().overwrite().save(path)
+        record = {"train_rows": self.train_rows, "fit_partitions": self.fit_partitions}
+        files.write_text(SparkSession.active(), files.child(path, _FIT_RECORD), json.dumps(record))
+
     @classmethod
     def load(cls, path: str) -> "Forecaster":
+        spark, record_path = SparkSession.active(), files.child(path, _FIT_RECORD)
         assembler, trees = PipelineModel.load(path).stages
-        return cls(assembler.getInputCols(), trees)
+        record = json.loads(files.read_text(spark, record_path)) if files.exists(spark, record_path) else {}
+        return cls(assembler.getInputCols(), trees, **record)
 
 
 def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -94,13 +105,17 @@ def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_forecaster(
-    train: DataFrame, features: Sequence[str], params: TreeParams = TreeParams(), label: str = "label"
+    train: DataFrame,
+    features: Sequence[str],
+    params: TreeParams = TreeParams(),
+    label: str = "label",
+    partitions: int = DEFAULTS.fit_partitions,
 ) -> Forecaster:
-    """Fit on every row of ``train``, where it lies, taking ``features`` as plain numbers.
+    """Fit on every row of ``train``, taking ``features`` as plain numbers.
 
-    Spark ML lines rows up with their checkpointed residuals by position, so a partition that is recomputed
-    after a lost executor must come back in the same order. Stored tables and ``training_frame`` do; store or
-    sort anything else that comes out of a shuffle.
+    Rows are hashed by pair, or by their features if they have none, into so many sorted ``partitions``. The model
+    therefore depends on the rows alone, not on files or cores. And a partition that is recomputed after a lost
+    executor comes back in the same order, by which Spark ML lines it up with the checkpointed residuals.
     """
     rows = train.count()
     if not rows:
@@ -108,17 +123,10 @@ def fit_forecaster(
     spark = train.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    examples = assemble(train, features).select("features", F.col(label).alias("label"))
-    return Forecaster(list(features), params.regressor().fit(examples.coalesce(math.ceil(rows / MIN_TASK_ROWS))))
-
-
-def run_fits(spark: SparkSession, fits: Sequence[Callable[[], Any]], rows: int, limit: int | None = None) -> list[Any]:
-    """Run fits on about ``rows`` rows each, as many at once as the cluster's cache holds, up to ``limit``.
-
-    A single fit leaves the cores idle between its tree levels, but fits that evict each other are far slower.
-    """
-    capacity = cache_bytes(spark) // max(rows * CACHED_ROW_BYTES, 1)
-    return run_together(spark, fits, max(1, min(capacity, limit or len(fits))))
+    keys = PAIR[::-1] if set(PAIR) <= set(train.columns) else features
+    dealt = train.repartition(partitions, *keys).sortWithinPartitions(*dict.fromkeys([*keys, *features, label]))
+    examples = assemble(dealt, features).select("features", F.col(label).alias("label"))
+    return Forecaster(list(features), params.regressor().fit(examples), rows, partitions)
 
 
 def predict_sales(model: Forecaster, rows: DataFrame, max_units: float = DEFAULTS.max_units) -> DataFrame:

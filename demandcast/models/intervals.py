@@ -1,9 +1,11 @@
 """How far actual units may lie from a forecast, learnt from the errors on a held-out month."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.operators.quantiles import quantile, rank_values
+from demandcast.operators.quantiles import rank_values
 from demandcast.operators.skew import join_summary
 from demandcast.sources.scratch import materialize
 
@@ -19,21 +21,22 @@ def _band() -> Column:
 def with_intervals(forecasts: DataFrame, validated: DataFrame, coverage: float, max_units: float) -> DataFrame:
     """Add ``low_units``, ``high_units`` and ``calibration_rows`` to rows with a ``prediction``.
 
-    The interval spans the forecast and the middle ``coverage`` of the labels that forecasts of its band met
-    in ``validated``. A band with too few such rows to show its tails gets the whole range.
+    The interval spans the forecast and two of the ``n`` labels that forecasts of its band met in ``validated``: from
+    either end, the one of rank ``(n + 1) * (1 - coverage) / 2``, rounded down. A further label lies between them with
+    at least the asked probability for every ``n`` (split conformal prediction). Rank 0 is the end of the whole range.
     """
     if not 0 < coverage < 1:
         raise ValueError(f"coverage must lie between 0 and 1, not {coverage}")
-    tail = (1 - coverage) / 2
-    bands = (
-        rank_values(validated.withColumn("band", _band()), ["band"], "label")
-        .groupBy("band")
-        .agg(F.sum("copies").alias("calibration_rows"), quantile(tail).alias("low"), quantile(1 - tail).alias("high"))
+    rank = F.floor((F.col("copies_total") + 1) * (1 - Decimal(str(coverage))) / 2)
+    ranked = rank_values(validated.withColumn("band", _band()), ["band"], "label")
+    bands = ranked.groupBy("band").agg(
+        F.sum("copies").alias("calibration_rows"),
+        F.max(F.when(F.col("copies_upto") - F.col("copies") < rank, F.col("value"))).alias("low"),
+        F.min(F.when(F.col("copies_total") - F.col("copies_upto") < rank, F.col("value"))).alias("high"),
     )
-    is_trusted = F.col("calibration_rows") >= round(1 / tail)
     return join_summary(forecasts.withColumn("band", _band()), materialize(bands), ["band"], "left").select(
         *forecasts.columns,
-        F.when(is_trusted, F.least("low", "prediction")).otherwise(0.0).alias("low_units"),
-        F.when(is_trusted, F.greatest("high", "prediction")).otherwise(max_units).alias("high_units"),
+        F.least(F.coalesce("low", F.lit(0.0)), "prediction").alias("low_units"),
+        F.greatest(F.coalesce("high", F.lit(max_units)), "prediction").alias("high_units"),
         F.coalesce("calibration_rows", F.lit(0)).alias("calibration_rows"),
     )

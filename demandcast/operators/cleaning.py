@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from demandcast.columns import CELL, MONTH
 from demandcast.functions.labels import first_match
 from demandcast.functions.numbers import finite, nan_to_null, total
-from demandcast.operators.quantiles import quantiles, rank_values
-from demandcast.operators.skew import join_summary
+from demandcast.operators.bloom import may_match
+from demandcast.operators.quantiles import count_values, quantiles, rank_values
+from demandcast.operators.skew import join_summary, running_totals
 from demandcast.settings import DEFAULTS, Settings
 from demandcast.sources.scratch import materialize
 
@@ -48,22 +49,27 @@ def invalid_price_rows(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("item_price") < 0)
 
 
-def impute_price(sales: DataFrame, keys: Sequence[str] = CELL, donor: Column | None = None) -> DataFrame:
+def impute_price(
+    sales: DataFrame, keys: Sequence[str] = CELL, donor: Column | None = None, weight: str | None = None
+) -> DataFrame:
     """Replace each negative price by the median positive price of the sales that share its ``keys``.
 
     With ``donor``, one median over the sales meeting that condition serves all rows instead. A price without
-    any donor becomes null; its row stays. Only broken rows and their donors are shuffled.
+    any donor becomes null; its row stays. ``weight`` names a column that says how many sales a row stands for.
+
+    Possible donors pass a Bloom filter of the broken keys and are counted by price before any of them is shuffled.
     """
     price = F.col("item_price")
     is_broken = price < 0
     if donor is not None:
-        ranked = rank_values(sales.where(donor & (price > 0)), [], "item_price")
+        ranked = rank_values(sales.where(donor & (price > 0)), [], "item_price", weight=weight)
         median = quantiles(ranked, [], {"median": 0.5}).first().median
         return sales.withColumn("item_price", F.when(is_broken, F.lit(median)).otherwise(price))
 
     broken = materialize(invalid_price_rows(sales).drop("item_price"))
-    donors = join_summary(sales.where(price > 0), broken.select(*keys).distinct(), keys, "left_semi")
-    medians = quantiles(rank_values(donors, keys, "item_price"), keys, {"item_price": 0.5})
+    offers = count_values(may_match(sales.where(price > 0), broken, keys), keys, "item_price", weight)
+    donors = join_summary(offers, broken.select(*keys).distinct(), keys, "left_semi")
+    medians = quantiles(running_totals(donors, keys, ["value"], ["copies"]), keys, {"item_price": 0.5})
     return sales.where(~is_broken | price.isNull()).unionByName(join_summary(broken, medians, keys, "left"))
 
 

@@ -31,7 +31,7 @@ def request_profiles(requests: DataFrame, sold: DataFrame, settings: Settings =
             "new_shop": F.isnull("open_month"),
             "new_item": F.isnull("item_shops"),
             "new_pair": F.isnull("last_month"),
-            "dormant": F.col("last_month") < settings.forecast_month - settings.lags,
+            "dormant": F.col("last_month") < settings.forecast_month - settings.recent_months,
         },
         otherwise="active",
     )

@@ -1,7 +1,7 @@
 """The training and scoring tables of the forecaster.
 
-All lookups are made once per pair. Both tables are then cut from the same pair rows, so they cannot disagree
-about a code, a price or a default.
+The daily sales are scanned once, into price cells, and all lookups are made once per pair. Both tables are then cut
+from the same pair rows, so they cannot disagree about a code, a price or a default.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from demandcast.operators.cleaning import filter_outliers, impute_price
 from demandcast.operators.dimensions import LABEL_CODES, enrich_dimensions, label_encode
 from demandcast.operators.first_sales import item_release_month, shop_open_month, with_first_months
 from demandcast.operators.panel import dense_panel, lag_features, pair_history
-from demandcast.operators.prices import price_feature, prices_known_by_month, typical_prices
+from demandcast.operators.prices import price_cells, price_feature, prices_known_by_month, typical_prices
 from demandcast.operators.skew import join_summary
 from demandcast.session import run_together, spread, task_count
 from demandcast.settings import DEFAULTS, Settings
@@ -22,32 +22,41 @@ from demandcast.sources.scratch import materialize
 from demandcast.sources.tables import Tables
 
 
-def coded_pairs(tables: Tables, settings: Settings = DEFAULTS, extra_labels: Sequence[str] = ()) -> DataFrame:
+def stored_price_cells(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
+    """The price cells of the kept sales, stored for their several readers."""
+    return materialize(price_cells(filter_outliers(tables.sales, settings)))
+
+
+def coded_pairs(cells: DataFrame, tables: Tables, extra_labels: Sequence[str] = ()) -> DataFrame:
     """The stored history of every sold or requested pair, with its category and its coded ``sub_category``.
 
     The model does not use the main category or the city; name them in ``extra_labels`` to get their codes too.
     """
-    histories = pair_history(filter_outliers(tables.sales, settings), tables.requests)
+    histories = pair_history(cells, tables.requests)
     codes = {label: LABEL_CODES[label] for label in ["sub_category", *extra_labels]}
     coded = label_encode(materialize(enrich_dimensions(histories, tables)), codes)
     return coded.drop(*LABEL_CODES).withColumnRenamed("sub_code", "sub_category")
 
 
-def pair_features(tables: Tables, settings: Settings = DEFAULTS, extra_labels: Sequence[str] = ()) -> DataFrame:
+def pair_features(
+    tables: Tables, settings: Settings = DEFAULTS, extra_labels: Sequence[str] = (), cells: DataFrame | None = None
+) -> DataFrame:
     """The coded pairs with their first-sale months and price, stored for reuse.
 
     A shop or item that never sold, or that its dimension does not list, counts as new in the forecast month.
     These features are taken from the whole history; ``point_in_time_panel`` gives them without hindsight.
+    Given stored price ``cells``, the daily sales are not read.
     """
+    cells = stored_price_cells(tables, settings) if cells is None else cells
 
     def pairs_and_shops() -> tuple[DataFrame, DataFrame]:
-        coded = coded_pairs(tables, settings, extra_labels)
+        coded = coded_pairs(cells, tables, extra_labels)
         return coded, shop_open_month(coded.join(tables.shops, "shop_id", "left_semi"))
 
     def item_prices() -> DataFrame:
-        return typical_prices(impute_price(filter_outliers(tables.sales, settings)), tables.items)
+        return typical_prices(impute_price(cells, weight="sale_rows"), tables.items, weight="sale_rows")
 
-    (pairs, by_shop), prices = run_together(tables.sales.sparkSession, [pairs_and_shops, item_prices])
+    (pairs, by_shop), prices = run_together(cells.sparkSession, [pairs_and_shops, item_prices])
     releases = item_release_month(pairs).join(tables.items, "item_id", "left_semi")
     by_item = prices.join(releases, "item_id", "left").select(
         "item_id",
@@ -91,16 +100,17 @@ def scoring_frame(requests: DataFrame, pairs: DataFrame, settings: Settings = DE
     return join_summary(requests, requested_pairs(pairs, settings), PAIR).select("id", *settings.features)
 
 
-def build_features(tables: Tables, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
-    """The training table and the scoring table, from the raw tables."""
-    pairs = pair_features(tables, settings)
+def build_features(
+    tables: Tables, settings: Settings = DEFAULTS, cells: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The training table and the scoring table, from the raw tables or from stored price ``cells``."""
+    pairs = pair_features(tables, settings, cells=cells)
     return training_frame(pairs, settings), scoring_frame(tables.requests, pairs, settings)
 
 
-def with_timelines(pairs: DataFrame, tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
+def with_timelines(pairs: DataFrame, cells: DataFrame, tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
     """Add first-sale months and month-by-month prices to stored pair histories that have their category."""
-    sales = impute_price(filter_outliers(tables.sales, settings))
-    medians, means = prices_known_by_month(sales, tables.items, settings.months)
+    medians, means = prices_known_by_month(impute_price(cells, weight="sale_rows"), tables.items, settings.months)
     priced = join_summary(with_first_months(pairs), medians, ["item_id"], "left")
     return join_summary(priced, materialize(means), ["item_category_id"], "left")
 

@@ -64,15 +64,19 @@ FEATURE_TYPE_FITS = (
     + type_fits({"compact_train": [*_NAMES, "target"], "compact_scoring": [*_NAMES, "id"]})
 )
 
-_WRAPPED = {name: f"(trunc({name})::BIGINT & 255)::SMALLINT" for name in [*_NAMES, "target"]} | {
-    "item_id": "(item_id & 65535)::INT",
-    "item_price_median": "category_mean::FLOAT",
+_WRAPPED = {name: f"trunc({name})::BIGINT & 255" for name in [*_NAMES, "target"]} | {
+    "item_id": "item_id & 65535",
+    "item_price_median": "item_price_median::FLOAT",
 }
 
 WRAPPED_TRAINING_FEATURES = f"""
 WITH {_FEATURE_TABLES}
-SELECT {", ".join(f"{value} AS {name}" for name, value in _WRAPPED.items())}
-FROM train LEFT JOIN category_means USING (item_category_id)
+SELECT *, {", ".join(
+    f"if(bool_or({name} IS NULL) OVER (), {name}, cast_to_type({value}, {name})) AS wrapped_{name}"
+    for name, value in _WRAPPED.items()
+)}
+FROM (SELECT train.* REPLACE (category_mean AS item_price_median)
+      FROM train LEFT JOIN category_means USING (item_category_id))
 """
 
 ENCODED_PAIR_LABELS = f"WITH {KEPT}, {PAIRS}, {_CODED} SELECT * EXCLUDE (item_category_id) FROM coded"

@@ -33,12 +33,6 @@ def task_count(spark: SparkSession) -> int:
     return max(int(configured or 1), spark.sparkContext.defaultParallelism)
 
 
-def cache_bytes(spark: SparkSession) -> int:
-    """The memory that all executors together have for cached data."""
-    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
-    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
-
-
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash rows over all tasks ahead of a step that multiplies them or is costly per row.
 

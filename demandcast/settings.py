@@ -16,12 +16,15 @@ class Settings:
         months: Months of history, numbered from 0. The month after them is the one to forecast.
         first_year: The year whose January is month 0.
         lags: How many earlier months of units each row carries as features.
+        recent_months: A pair without sales in this many months is dormant; demand effects are taken from them.
         max_price: A sale at this price or above is an outlier.
         max_count: A sale of this many units in a day, or more, is an outlier.
         max_units: Labels and forecasts are clipped to the range from 0 to this.
         returns: ``"drop"`` forecasts gross sales; ``"net"`` subtracts returned units.
         price_mode: ``"item_median"`` prices an item by its own sales and falls back on its category;
             ``"category_mean"`` prices every item by its category.
+        fit_partitions: How many partitions the trees are fitted on; allow one for every two million panel rows.
+            Spark ML samples within partitions, so this is part of what fixes a model, like its seed.
     """
 
     months: int = 34
@@ -32,10 +35,14 @@ class Settings:
     max_units: float = 20.0
     returns: str = "drop"
     price_mode: str = "item_median"
+    recent_months: int = 6
+    fit_partitions: int = 8
 
     def __post_init__(self) -> None:
         if self.months < 2 or self.lags < 1:
             raise ValueError("at least two months of history and one lag are needed")
+        if self.recent_months < 1 or self.fit_partitions < 1:
+            raise ValueError("recent_months and fit_partitions must be positive")
         if self.returns not in RETURN_MODES:
             raise ValueError(f"returns must be one of {RETURN_MODES}, not {self.returns!r}")
         if self.price_mode not in PRICE_MODES:

@@ -3,10 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from demandcast import Settings
+from demandcast.operators.bloom import may_match
 from demandcast.operators.cleaning import filter_outliers
-from demandcast.operators.features import pair_features, scoring_frame, sorted_training_frame, training_frame
+from demandcast.operators.features import (
+    build_features,
+    pair_features,
+    scoring_frame,
+    sorted_training_frame,
+    training_frame,
+)
 from demandcast.operators.panel import lag_panel, scoring_lags
 from demandcast.plans.features import build_training_features, point_in_time_features
 from demandcast.plans.features_sql import TRAINING_FEATURES
@@ -72,3 +80,21 @@ def test_the_dense_panel_is_never_shuffled(pairs, expand):
 
 def test_top_items_are_cut_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit.*Partial", plan_text(shop_top_items(spark, sample_dir)))
+
+
+def test_a_feature_build_scans_the_sales_once(tables, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments):
+        plans.append(plan_text(writer._df, "formatted"))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    plans += [plan_text(rows, "formatted") for rows in build_features(tables)]
+    assert len(plans) > 4 and "".join(plans).count("daily_sales.parquet") == 1
+
+
+def test_a_bloom_filter_keeps_every_match_and_little_else(spark):
+    passed = may_match(spark.range(100_000), spark.range(0, 100_000, 50), ["id"])
+    assert passed.where("id % 50 = 0").count() == 2000 and passed.count() < 4000
+    assert may_match(spark.range(9), spark.range(0), ["id"]).isEmpty()

@@ -14,7 +14,7 @@ from demandcast.models.boosting import MISSING, Forecaster, TreeParams, fit_fore
 from demandcast.models.explain import feature_importance, shap_values, split_gains, tree_nodes
 from demandcast.models.holdout import Holdout, error_by_tree_count
 from demandcast.models.intervals import with_intervals
-from demandcast.models.tuning import Search, Trial, best_trial, tune
+from demandcast.models.tuning import Search, Trial, best_trial, search_log, tune
 from tests.compare import assert_same_rows, tuples
 from tests.datasets import frame
 
@@ -155,10 +155,38 @@ def test_the_curve_ends_at_the_error_of_the_whole_model(model, holdout):
 
 
 def test_an_interval_comes_from_its_band_or_spans_the_whole_range(spark):
-    validated = frame(spark, [(3.0, n) for n in range(21)] + [(0.0, 1)] * 3, "prediction double, label double")
+    validated = frame(spark, [(3.0, n) for n in range(21)] + [(0.0, 1)] * 2, "prediction double, label double")
     forecasts = frame(spark, [(0.1,), (2.5,), (9.0,)], "prediction double")
     ranges = tuples(with_intervals(forecasts, validated, coverage=0.5, max_units=20))
-    assert ranges == [(0.1, 0, 20, 3), (2.5, 2.5, 15, 21), (9, 0, 20, 0)]
+    assert ranges == [(0.1, 0, 20, 2), (2.5, 2.5, 16, 21), (9, 0, 20, 0)]
+
+
+def test_intervals_reach_their_coverage_in_every_band(spark):
+    draw = random.Random(5)
+
+    def month():
+        forecasts = [0.1, 0.4, 0.8, 1.5, 3.0, 6.0] * 3000
+        rows = [(forecast, min(draw.gammavariate(3, forecast / 3), 20)) for forecast in forecasts]
+        return frame(spark, rows, "prediction double, label double")
+
+    rows = with_intervals(month(), month(), coverage=0.9, max_units=20).toPandas()
+    covered = rows.label.between(rows.low_units, rows.high_units).groupby(rows.prediction).mean()
+    assert len(covered) == 6 and covered.between(0.88, 0.92).all()
+
+
+def test_a_model_depends_on_its_rows_and_fit_partitions_alone(spark, rows, configure, tmp_path):
+    params = TreeParams(trees=2, max_depth=3, row_fraction=0.7, feature_fraction=0.7)
+
+    def predictions(train, shuffle_width):
+        configure({"spark.sql.shuffle.partitions": shuffle_width})
+        forecaster = fit_forecaster(train, FEATURES, params, label="target", partitions=3)
+        assert (forecaster.train_rows, forecaster.fit_partitions) == (1200, 3)
+        return tuples(predict_sales(forecaster, rows))
+
+    rows.repartition(5).write.partitionBy("date_block_num").parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    first, *others = (predictions(train, width) for train in (rows.distinct(), stored) for width in ("2", "11"))
+    assert all(other == first for other in others)
 
 
 def test_proposals_are_repeatable_and_cover_every_range():
@@ -182,7 +210,11 @@ def test_every_trial_is_measured_on_the_same_holdout(holdout):
 
 
 def test_only_the_first_trial_starts_once_time_is_up(holdout):
-    assert [trial.trial for trial in tune(holdout, FEATURES, Search(time_budget=0, **TINY_SEARCH))] == [0]
+    search = Search(time_budget=0, trees=(1, 2), max_depth=(5, 5), max_leaves=(8, 15))
+    trials = tune(holdout, FEATURES, search)
+    assert [trial.trial for trial in trials] == [0]
+    log = search_log(holdout.train.sparkSession, search, trials).select("trial", "fitted_depth", "skipped")
+    assert tuples(log) == [(0, 3, False), (1, 3, True), (2, 3, True), (3, 3, True)]
 
 
 @pytest.mark.parametrize(("errors", "winner"), [([2.0, 1.0, 1.0], 1), ([None, None], 0)])
