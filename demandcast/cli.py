@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from demandcast.plans import (
     audit,
     baselines,
+    cycle,
+    delivery,
     evaluation,
     features,
     forecasting,
@@ -26,11 +28,12 @@ from demandcast.plans import (
 )
 from demandcast.session import build_session
 from demandcast.sources.outputs import Outputs
+from demandcast.sources.scratch import scratch_scope
 from demandcast.sources.tables import verify_columns
 from demandcast.streaming import monitoring, totals, uploads
 
 _BATCH_MODULES = [stages, ingest, audit, sales, panel, features, reports, baselines, evaluation, forecasting]
-_UPKEEP_MODULES = [incremental, totals, monitoring, uploads]
+_UPKEEP_MODULES = [delivery, cycle, incremental, totals, monitoring, uploads]
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -47,7 +50,8 @@ _NOT_OPTIONS = ("output_dir", "batches")
 
 
 def _options(job: Callable[..., DataFrame]) -> dict[str, Any]:
-    return {name: default for name, default in (job.__kwdefaults__ or {}).items() if name not in _NOT_OPTIONS}
+    defaults = inspect.unwrap(job).__kwdefaults__ or {}
+    return {name: default for name, default in defaults.items() if name not in _NOT_OPTIONS}
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, default: Any) -> None:
@@ -95,7 +99,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, arguments.input, output_dir=arguments.output, **options)
     else:
-        result = Outputs(spark, arguments.output).write(arguments.job, job(spark, arguments.input, **options))
+        with scratch_scope():
+            result = Outputs(spark, arguments.output).write(arguments.job, job(spark, arguments.input, **options))
     result.show(truncate=False)
 
 
