@@ -5,8 +5,9 @@ Every job is a sub-command, and its keyword arguments are its options.
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -35,15 +36,23 @@ from demandcast.streaming import monitoring, totals, uploads
 _BATCH_MODULES = [stages, ingest, audit, sales, panel, features, reports, baselines, evaluation, forecasting]
 _UPKEEP_MODULES = [delivery, cycle, incremental, totals, monitoring, uploads]
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _BATCH_MODULES + _UPKEEP_MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job)
-    and job.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions of some modules that need only a session and an input folder."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job)
+        and job.__module__ == module.__name__
+        and not name.startswith("_")
+        and inspect.getfullargspec(inspect.unwrap(job)).args == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_in(*_BATCH_MODULES, *_UPKEEP_MODULES)
 
 # Keyword arguments that are set by --output, or that take DataFrames.
 _NOT_OPTIONS = ("output_dir", "batches")
@@ -76,10 +85,10 @@ def _option_value(arguments: argparse.Namespace, name: str, default: Any) -> Any
     return dict(arguments.paths) if name == "paths" else getattr(arguments, name)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="demandcast", description="Retail demand forecasting on Apache Spark.")
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="demandcast", description="Run one job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, help="folder of the input tables")
@@ -89,10 +98,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job and print its first rows. A job that stores nothing itself is stored under its own name."""
-    arguments = build_parser().parse_args(argv)
-    job = JOBS[arguments.job]
+    arguments = build_parser(jobs).parse_args(argv)
+    job = jobs[arguments.job]
     options = {name: _option_value(arguments, name, default) for name, default in _options(job).items()}
     spark = build_session(f"demandcast {arguments.job}")
     verify_columns(spark, arguments.input)

@@ -10,17 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from demandcast.sources.schemas import INPUTS
-
 
 def run_sql(sql: str, data_dir: str, **results: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder, and over any named results."""
     with duckdb.connect() as connection:
-        for name in INPUTS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}', can_have_nan = true)")
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}', can_have_nan = true)")
         for name, table in results.items():
             connection.register(name, table)
         return pa.table(connection.sql(sql))
