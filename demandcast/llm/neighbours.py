@@ -36,8 +36,8 @@ class JoinSizes:
     """
 
     max_pivots: int = 4096
-    group_queries: int = 4096
-    slice_rows: int = 8192
+    group_queries: int = 32_768
+    slice_rows: int = 65_536
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -152,17 +152,13 @@ def _summarize(queries: DataFrame, data: DataFrame, pivots: np.ndarray, k: int,
     return QueryCells(cells, radii, np.array(reach), families, groups)
 
 
-def _replicate(data: DataFrame, sphere: Sphere, pivots: np.ndarray, summary: QueryCells) -> DataFrame:
-    """One copy of a data row for each ``family`` of query cells that may need it."""
-
-    def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in _portions(batches, len(pivots) + len(summary.groups) * sphere.width):
-            to_pivots = _distances(sphere.points(batch["vector"], are_queries=False), pivots)
-            rows, families = np.nonzero(summary.needed(to_pivots, batch["cell"].to_numpy(), pivots))
-            copied = {name: batch[name].take(rows) for name in ("vec_id", "vector")}
-            yield {**copied, "family": families, "groups": summary.groups[families]}
-
-    return map_batches(data, copies, "vec_id long, vector array<long>, family int, groups int")
+def _needs(
+    batches: Iterator[pa.RecordBatch], sphere: Sphere, pivots: np.ndarray, summary: QueryCells
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Portions of the data, each with a matrix that says which families may need which of its rows."""
+    for batch in _portions(batches, len(pivots) + len(summary.groups) * sphere.width):
+        to_pivots = _distances(sphere.points(batch["vector"], are_queries=False), pivots)
+        yield batch, summary.needed(to_pivots, batch["cell"].to_numpy(), pivots)
 
 
 def _best_in_slice(queries: pa.Table, data: pa.Table, k: int, width: int, exclude_self: bool) -> pa.Table:
@@ -190,7 +186,11 @@ def _best_in_slice(queries: pa.Table, data: pa.Table, k: int, width: int, exclud
 def route(
     queries: DataFrame, data: DataFrame, sphere: Sphere, k: int, sizes: JoinSizes = JoinSizes()
 ) -> tuple[DataFrame, DataFrame]:
-    """Each query with its ``family`` and ``group``, and a copy of each data row for every group that needs it."""
+    """Copies of the queries and of the data, keyed by the ``family``, ``group`` and ``slice`` in which they meet.
+
+    A family's queries are hashed to its groups and the data it needs to its slices, so a crowded cell or a flood of
+    one vector is spread like any other rows.
+    """
     spark = queries.sparkSession
     pivot_count = min(math.isqrt(data.count()), sizes.max_pivots)
     drawn = data.orderBy(F.xxhash64("vec_id")).limit(pivot_count).toArrow()
@@ -198,12 +198,32 @@ def route(
     queries, data = _assign(queries, sphere, pivots, True), _assign(data, sphere, pivots, False)
     summary = _summarize(queries, data, pivots, k, sizes.group_queries)
 
-    per_cell = pa.table({"cell": summary.cells, "family": summary.families, "groups": summary.groups[summary.families]})
-    queries = queries.join(F.broadcast(spark.createDataFrame(per_cell, "cell int, family int, groups int")), "cell")
-    copies = _replicate(data, sphere, pivots, summary)
+    def count_needs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        counts = np.zeros_like(summary.groups)
+        for _, needed in _needs(batches, sphere, pivots, summary):
+            counts += needed.sum(axis=0)
+        yield {"family": np.arange(len(counts)), "copies": counts}
+
+    def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch, needed in _needs(batches, sphere, pivots, summary):
+            rows, families = np.nonzero(needed)
+            yield {"vec_id": batch["vec_id"].take(rows), "vector": batch["vector"].take(rows), "family": families}
+
+    copies = map_batches(data, count_needs, "family int, copies long").groupBy("family").sum("copies").toArrow()
+    to_fill_cores = math.ceil(spark.sparkContext.defaultParallelism / summary.groups.sum())
+    slices = np.maximum(-(-copies.sort_by("family")[1].to_numpy() // sizes.slice_rows), to_fill_cores)
+    # Both broadcast tables have at most one row per pivot.
+    cells = spark.createDataFrame(pa.table({"cell": summary.cells, "family": summary.families}), "cell int, family int")
+    shapes = pa.table({"family": np.arange(len(slices)), "groups": summary.groups, "slices": slices})
+    shapes = spark.createDataFrame(shapes, "family int, groups int, slices int")
+
+    def deal(rows: DataFrame, to_one: str, to_every: str) -> DataFrame:
+        places = f"pmod(hash(vec_id), {to_one}s) AS {to_one}", f"explode(sequence(0, {to_every}s - 1)) AS {to_every}"
+        return rows.join(F.broadcast(shapes), "family").selectExpr("vec_id", "vector", "family", *places)
+
     return (
-        queries.select("vec_id", "vector", "family", F.pmod(F.hash("vec_id"), "groups").alias("group")),
-        copies.select("vec_id", "vector", "family", F.explode(F.expr("sequence(0, groups - 1)")).alias("group")),
+        deal(queries.join(F.broadcast(cells), "cell"), "group", "slice"),
+        deal(map_batches(data, replicate, "vec_id long, vector array<long>, family int"), "slice", "group"),
     )
 
 
@@ -227,11 +247,6 @@ def top_k_join(
         raise OverflowError("the inner products of these vectors may not fit 64 bits")
     width = max(query_width, data_width)
     queries, data = route(queries, data, Sphere(width, data_norm), k + exclude_self, sizes)
-
-    # Slices are hashed by id, so a crowded cell or a flood of one vector is spread like any other data.
-    slices = math.ceil(data_count / sizes.slice_rows)
-    queries = queries.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-    data = data.withColumn("slice", F.pmod(F.hash("vec_id"), F.lit(slices)))
     keys = ["family", "group", "slice"]
     meetings = spread(queries, keys).groupBy(keys).cogroup(spread(data, keys).groupBy(keys))
     scores = "query_id long, vec_id long, score long"
