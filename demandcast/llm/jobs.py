@@ -43,7 +43,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.grade_documents(docs, model, min_grade=GOOD).drop("text").withColumn("held_out", is_held_out())
 
 
-def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+def nearest_embeddings(spark: SparkSession, data_dir: str, *, k: int = 20, query_every: int = 20) -> DataFrame:
     """For each embedding whose id ``query_every`` divides, the ``k`` others with the highest inner product.
 
     Components are first rounded down to sixty-fourths, so that scores are exact integers.
@@ -59,7 +59,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Export all documents as binary token records, and list what the written files hold for each."""
     folder = output_dir or lasting_folder(spark)
@@ -68,7 +68,7 @@ def token_records(
     return records.read_records(spark, folder, keep_ids=False)
 
 
-def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archived_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Archive all pages as WARC, and list what the written archives hold for each."""
     folder = output_dir or lasting_folder(spark)
     warc.archive_pages(spark.read.parquet(table_path(data_dir, "pages")), folder)
@@ -104,7 +104,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, KINDS), digest, _span_list(F.col("spans")).alias("spans"))
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in training sequences of 1024 tokens."""
     docs = read_table(spark, data_dir, "documents")
     return packing.pack_documents(docs, packing_vocabulary(tokenizer_dir), keep_ids=False)

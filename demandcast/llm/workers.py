@@ -2,6 +2,7 @@
 
 import io
 import re
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -41,7 +42,7 @@ def ship_package(context: SparkContext) -> None:
     with zipfile.ZipFile(archive, "w") as package:
         for name, source in _modules(resources.files("demandcast"), "demandcast"):
             package.writestr(name, source)
-    path = files.child(lasting_folder(spark), "demandcast-workers.zip")
+    path = files.child(lasting_folder(spark), f"demandcast-{uuid.uuid4().hex}.zip")
     files.write_bytes(spark, path, archive.getvalue())
     context.addPyFile(files.qualified(spark, path))
 

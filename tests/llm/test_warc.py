@@ -9,11 +9,11 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import datasource as ds
 
-from demandcast.llm import jobs, warc, warc_source
+from demandcast.llm import jobs, jobs_sql, warc, warc_source
 from demandcast.llm.warc_format import MalformedArchive, payload_of, read_records, record_bytes
-from tests.compare import plan_text, tuples
+from tests.compare import assert_matches_sql, plan_text, tuples
 from tests.datasets import frame
-from tests.llm.corpus import ODD_TEXTS, stored_rows, with_clashes
+from tests.llm.corpus import ODD_TEXTS, with_clashes
 
 PAGES = "page_id long, url string, html string"
 HTTP = "application/http; msgtype=response"
@@ -116,5 +116,4 @@ def test_a_damaged_archive_fails_the_read(content):
 
 
 def test_the_job_lists_every_page(spark, sample_dir):
-    pages = [tuple(page.values()) for page in stored_rows(sample_dir, "pages")]
-    assert tuples(jobs.archived_pages(spark, sample_dir)) == expected_inventory(pages)
+    assert_matches_sql(jobs.archived_pages(spark, sample_dir), jobs_sql.PAGE_INVENTORY, sample_dir)
