@@ -1,14 +1,14 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept and the folder of input tables. Its result
-is stored as Parquet in the shared checkpoint folder and read again, so a lost executor repeats part of one stage only.
+is stored as Parquet and read again, so a lost executor repeats part of one stage only.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.llm import decontamination, jobs, language, packing, pii, simhash
-from demandcast.sources.scratch import materialize
+from demandcast.sources.scratch import lasting_folder, scratch_scope
 from demandcast.sources.tables import table_path
 
 
@@ -49,9 +49,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder. No documents give no pieces."""
+def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table of a folder. No documents give no pieces.
+
+    Each stage's result is a new table under its name in ``output_dir``, or else in the shared checkpoint folder.
+    """
+    folder = output_dir or lasting_folder(spark)
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(table_path(folder, name))
+        docs = spark.read.parquet(table_path(folder, name))
     return docs
