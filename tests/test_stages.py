@@ -18,7 +18,7 @@ SMALL_SEARCH = Search(trials=2, trees=(2, 5), max_depth=(3, 4))
 
 
 def test_the_whole_forecast_delivers_what_the_best_trial_predicts(spark, sample_dir, tmp_path):
-    forecasts = forecast_next_month(spark, sample_dir, output_dir=str(tmp_path))
+    forecasts = forecast_next_month(spark, sample_dir, output_dir=str(tmp_path), settings=Settings(fit_partitions=1))
     outputs = Outputs(spark, tmp_path)
     rows = outputs.read("scoring").join(forecasts, "id", "full").toPandas()
     assert rows.id.is_unique and rows.item_cnt_month.between(0, 20).all()
@@ -27,8 +27,9 @@ def test_the_whole_forecast_delivers_what_the_best_trial_predicts(spark, sample_
 
     (best,) = outputs.read("trials").where("is_best").collect()
     assert best.valid_rmse <= 0.95 * best.baseline_rmse
-    trees = Forecaster.load(outputs.path("model")).trees
-    assert (trees.getNumTrees, trees.getSubsamplingRate()) == (best.trees, best.row_fraction)
+    model = Forecaster.load(outputs.path("model"))
+    assert (model.trees.getNumTrees, model.trees.getSubsamplingRate()) == (best.trees, best.row_fraction)
+    assert model.fit_partitions == 1 and outputs.read("search_log").where("NOT skipped").count() == 4
     assert outputs.read("attribution_summary").count() == 14
 
 
