@@ -22,8 +22,8 @@ ENCODE_BYTES = 2**22
 CALL_BYTES = 2**11
 MEMORY_BYTES = 2**26
 
-# Bytes that a white-space character can start with in UTF-8.
-MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Bytes that start neither a white-space character in UTF-8 nor a special token.
+STARTS_WORD = ~np.isin(np.arange(256), [*range(0x21), ord("<"), 0xC2, 0xE1, 0xE2, 0xE3])
 IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # Signs that end a word, and that no special token has after a letter.
 ENDS_WORD = np.isin(np.arange(256), list(b'!"#$%&)*,.:;?'))
@@ -56,7 +56,7 @@ def _split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
     content = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
     places = np.flatnonzero(content[1:-1] < ord("A")) + 1
-    signs, precedes_word = content[places], ~MAY_START_SPACE[content[places + 1]]
+    signs, precedes_word = content[places], STARTS_WORD[content[places + 1]]
     line_breaks = places[precedes_word & (signs == ord("\n"))]
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[places] = precedes_word & (signs == ord(" ")) | ENDS_WORD[signs] & IS_LETTER[content[places - 1]]

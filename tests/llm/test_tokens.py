@@ -10,7 +10,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
@@ -43,6 +43,7 @@ def crc(ids):
 
 
 @pytest.mark.parametrize("make_vocabulary", [jobs.packing_vocabulary, jobs.record_vocabulary])
+@example(texts=["a\n\n<|endoftext|>"])
 @settings(max_examples=400, deadline=None)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(make_vocabulary, texts):
