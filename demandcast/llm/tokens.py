@@ -55,13 +55,13 @@ def _split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
     content = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[bounds - bounds[0]] = True
     places = np.flatnonzero(content[1:-1] < ord("A")) + 1
-    signs, precedes_word = content[places], STARTS_WORD[content[places + 1]]
+    signs, precedes_word = content[places], STARTS_WORD[content[places + 1]] & ~is_cut[places + 1]
     line_breaks = places[precedes_word & (signs == ord("\n"))]
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[places] = precedes_word & (signs == ord(" ")) | ENDS_WORD[signs] & IS_LETTER[content[places - 1]]
+    is_cut[places] |= precedes_word & (signs == ord(" ")) | ENDS_WORD[signs] & IS_LETTER[content[places - 1]]
     is_cut[line_breaks] = is_cut[line_breaks + 1] = True
-    is_cut[bounds - bounds[0]] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32) + bounds[0]
     return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), np.searchsorted(cuts, bounds)
 

@@ -52,6 +52,15 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(make_vocabulary,
     assert encoded.to_pylist() == [whole_ids(text, vocabulary) for text in texts]
 
 
+@pytest.mark.parametrize("make_vocabulary", [jobs.packing_vocabulary, jobs.record_vocabulary])
+def test_the_ids_of_a_text_do_not_depend_on_its_neighbours(make_vocabulary):
+    draw, vocabulary = random.Random(0), make_vocabulary()
+    spaces = [character for character in map(chr, range(0x3001)) if character.isspace()]
+    fragments = [*FRAGMENTS * 4, *["\n\n"] * 4, *spaces, *map(chr, draw.sample(range(0x3000), 40))]
+    texts = ["".join(draw.choices(fragments, k=draw.randint(0, 12))) for _ in range(20_000)]
+    assert Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == [whole_ids(text, vocabulary) for text in texts]
+
+
 def test_any_other_tokenizer_gets_whole_texts():
     vocabulary = Vocabulary.named("byte_bpe_50k.json", end_id=7)
     texts = ODD_TEXTS[1:-1]
