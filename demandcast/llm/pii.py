@@ -4,7 +4,7 @@ Patterns find the plainly written values. A character-level BiLSTM-CRF reads eve
 values in other notations, such as national phone numbers or addresses with a spelled-out at sign.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -90,15 +90,23 @@ def tagged_spans(network: Network, texts: Sequence[str]) -> list[list[Span]]:
     return spans
 
 
+def _remainders(text: str, tagged: list[Span], matched: list[Span]) -> Iterator[Span]:
+    """The parts of the tagger's spans that no pattern covers, without white space at their ends."""
+    is_free = np.ones(len(text) if tagged else 0, bool)
+    for _, start, end in matched:
+        is_free[start:end] = False
+    for kind, start, end in tagged:
+        edges = start + np.flatnonzero(np.diff(is_free[start:end], prepend=False, append=False))
+        for low, high in edges.reshape(-1, 2).tolist():
+            yield Span(kind, high - len(text[low:high].lstrip()), low + len(text[low:high].rstrip()))
+
+
 def all_spans(network: Network | None, texts: Sequence[str]) -> list[list[tuple[str, int, int, bool]]]:
-    """The patterns' spans, and those of the tagger that overlap none of them and pass their kind's check."""
+    """The patterns' spans, and whatever the tagger finds beside them that passes its kind's check."""
     found = []
     for text, tagged in zip(texts, tagged_spans(network, texts) if network else [[]] * len(texts)):
         matched = pattern_spans(text)
-        covered = np.zeros(len(text) if tagged else 0, bool)
-        for _, start, end in matched:
-            covered[start:end] = True
-        fresh = (span for span in tagged if not covered[span.start : span.end].any())
+        fresh = _remainders(text, tagged, matched)
         added = {span for span in fresh if is_plausible(span.kind, text[span.start : span.end])}
         found.append([(*span, span not in added) for span in in_order([*matched, *added])])
     return found
