@@ -3,7 +3,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from demandcast.session import SESSION_SETTINGS
 from tests.datasets import WORKED_EXAMPLE, awkward_tables, write_tables
@@ -46,6 +46,19 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written_frames(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """Every DataFrame that is written as Parquet during the test, scratch tables included."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

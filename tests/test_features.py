@@ -3,11 +3,10 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from demandcast import Settings
 from demandcast.operators.bloom import may_match
-from demandcast.operators.cleaning import filter_outliers
+from demandcast.operators.cleaning import filter_outliers, impute_price
 from demandcast.operators.features import (
     build_features,
     pair_features,
@@ -82,16 +81,17 @@ def test_top_items_are_cut_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit.*Partial", plan_text(shop_top_items(spark, sample_dir)))
 
 
-def test_a_feature_build_scans_the_sales_once(tables, monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
+def test_a_feature_build_scans_the_sales_once(tables, written_frames):
+    results = build_features(tables)
+    plans = [plan_text(rows, "formatted") for rows in [*written_frames, *results]]
+    assert len(plans) > 4 and "".join(plans).count("daily_sales.parquet") == 1
 
-    def record(writer, *arguments):
-        plans.append(plan_text(writer._df, "formatted"))
-        write(writer, *arguments)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    plans += [plan_text(rows, "formatted") for rows in build_features(tables)]
-    assert len(plans) > 4 and "".join(plans).count("daily_sales.parquet") == 1
+def test_price_donors_are_filtered_and_counted_before_they_are_shuffled(tables, written_frames, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    impute_price(filter_outliers(tables.sales))
+    _, donors = written_frames
+    assert re.search(r"Exchange.*\n.*partial_count.*\n(.*Project.*\n)?.*Filter .*[Ss]ubquery", plan_text(donors))
 
 
 def test_a_bloom_filter_keeps_every_match_and_little_else(spark):

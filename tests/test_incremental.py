@@ -5,7 +5,6 @@ import shutil
 from datetime import datetime
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from demandcast import Settings
@@ -55,18 +54,13 @@ def test_the_first_batch_is_the_base_and_is_never_sorted(spark, table):
     assert "Window" not in plan_text(table.read())
 
 
-def test_a_small_batch_reads_only_its_month_and_its_ledger_day(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_small_batch_reads_only_its_month_and_its_ledger_day(spark, awkward_dir, tmp_path, written_frames):
     merge_late_sales(spark, awkward_dir, output_dir=str(tmp_path))
-    plans, write = [], DataFrameWriter.parquet
-
-    def record(writer, *arguments):
-        plans.append(plan_text(writer._df, "formatted"))
-        write(writer, *arguments)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    written_frames.clear()
     batch = frame(spark, [(999, datetime(2023, 11, 5, 12), "", 31, 1, 0, 5.0, 1.0)], INPUTS["late_sales"])
     merge_late_sales(spark, awkward_dir, output_dir=str(tmp_path), batches=[batch])
-    ledger, totals = re.findall("PartitionFilters:.*", "".join(plans))
+    plans = "".join(plan_text(rows, "formatted") for rows in written_frames)
+    ledger, totals = re.findall("PartitionFilters:.*", plans)
     assert ">= 2023-11-05" in ledger and "<= 2023-11-05" in ledger and "= 31" in totals
 
 
