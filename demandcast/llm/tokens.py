@@ -85,14 +85,24 @@ class Encoder:
             ids = [encoding.ids for encoding in encodings]
             yield list_array(np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64))
 
+    def _tokenize_together(self, words: pa.StringArray) -> Iterator[pa.ListArray]:
+        """The ids of words that each start with a space. Encoding them as one text halves the tokenizer's work."""
+        for rows in slices(words, CALL_BYTES):
+            part = words[rows].to_pylist()
+            encoding = self.tokenizer.encode("".join(part), add_special_tokens=False)
+            firsts = np.searchsorted([start for start, _ in encoding.offsets], np.cumsum([0, *map(len, part)]))
+            yield list_array(np.array(encoding.ids, np.int32), np.diff(firsts))
+
     def _look_up(self, words: pa.StringArray) -> pa.ListArray:
         numbered = words.dictionary_encode()
         # Only this batch's words are hashed into a table; the much larger memory merely probes it.
         numbers = pc.index_in(self.words, numbered.dictionary)
         known = numbers.drop_null().to_numpy()
         unknown = np.setdiff1d(np.arange(len(numbered.dictionary)), known, assume_unique=True)
+        starts_word = pc.match_substring_regex(numbered.dictionary.take(unknown), r"^ \pL").to_numpy(False)
+        unknown, spaced = np.r_[unknown[starts_word], unknown[~starts_word]], starts_word.sum()
         new_words = numbered.dictionary.take(unknown)
-        new_ids = list(self._tokenize(new_words))
+        new_ids = [*self._tokenize_together(new_words[:spaced]), *self._tokenize(new_words[spaced:])]
         word_ids = pa.concat_arrays([self.word_ids.filter(numbers.is_valid()), *new_ids])
         # Frequent words turn up early, so a full memory forgets its later half.
         kept = len(self.words) // (1 if self.words.nbytes + self.word_ids.nbytes < self.memory_bytes else 2)
