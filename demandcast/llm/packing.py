@@ -33,7 +33,7 @@ class Packing:
 
     capacity: int = 1024
     open_bins: int = 4096
-    stream_pieces: int = 50_000
+    stream_pieces: int = 16_384
 
     def __post_init__(self) -> None:
         if min(self.capacity, self.open_bins, self.stream_pieces) < 1:
@@ -124,7 +124,7 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     wave = F.pmod(F.hash(*identity), F.lit(waves))
     arrivals = (
         pieces.withColumn("stream", F.pmod(F.xxhash64(*identity), F.lit(streams)))
-        .repartition(streams, "stream")
+        .repartitionById(streams, F.col("stream").cast("int"))
         .sortWithinPartitions("stream", wave, F.desc("length"), *identity, "start")
     )
     placed = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
