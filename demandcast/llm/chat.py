@@ -140,6 +140,6 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, store the result and ``read_back`` from it."""
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, and ``read_back`` the formatted text."""
     turns = canonical_turns(as_records(conversations, "turn", ["role", "text"]))
-    return read_back(materialize(format_chats(turns)))
+    return read_back(format_chats(turns))
