@@ -2,6 +2,9 @@
 
 Equal fingerprints are merged first, so a group of copies costs one row. The rest meet in buckets chosen as in Manku
 et al., "Detecting near-duplicates for web crawling" (2007), such that no pair within the radius is missed.
+
+A large group of near copies crowds its buckets. These are first linked along their sorted order, which connects most
+of the group at linear cost. Only the fingerprints left outside it are then compared with the whole bucket.
 """
 
 import math
@@ -17,6 +20,7 @@ from xxhash import xxh64_intdigest
 from demandcast.llm.bitslice import close_pairs, unpack_bits
 from demandcast.llm.components import STARS, connected_components, merge_classes, stars
 from demandcast.llm.workers import map_batches, text_function
+from demandcast.operators.skew import number_rows
 from demandcast.session import spread
 from demandcast.sources.scratch import materialize
 
@@ -65,20 +69,42 @@ def bucket_masks(count: int, max_distance: int, tile_rows: int = TILE_ROWS) -> l
     return [mask - (mask >> 63 << 64) for mask in masks]
 
 
-def _tiles(distinct: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
-    """Copy each fingerprint into its buckets. A crowded bucket is cut into segments, each two of which share a tile."""
+def _bucket_members(distinct: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """A copy of each fingerprint for every one of its buckets."""
     masks = F.lit(bucket_masks(distinct.count(), max_distance, tile_rows)).cast("array<long>")
     bucket = F.xxhash64("mask", F.col("bits").bitwiseAND(F.col("mask")))
-    members = distinct.withColumn("mask", F.explode(masks)).select("node", "bits", bucket.alias("bucket"))
-    crowded = members.groupBy("bucket").count().where(F.col("count") > tile_rows)
-    crowded = materialize(crowded.select("bucket", F.ceil(2 * F.col("count") / tile_rows).alias("segments")))
-    # An ordinary bucket is two segments, and so one tile.
-    segments = F.coalesce("segments", F.lit(2))
-    own = F.pmod(F.xxhash64("bits"), segments)
-    partners = F.array_remove(F.sequence(F.lit(0), segments - 1), own)
-    paired = members.join(crowded, "bucket", "left").withColumn("partner", F.explode(partners))
-    tile = F.xxhash64("bucket", F.least(own, "partner"), F.greatest(own, "partner"))
-    return paired.select(tile.alias("tile"), "node", "bits")
+    return distinct.withColumn("mask", F.explode(masks)).select(bucket.alias("bucket"), "node", "bits")
+
+
+def _consecutive_tiles(crowded: DataFrame, tile_rows: int) -> DataFrame:
+    """Each bucket in sorted order, cut into tiles that overlap the next one by half."""
+    segment = F.floor(2 * F.col("place") / tile_rows)
+    tiles = F.array(F.xxhash64("bucket", segment), F.xxhash64("bucket", segment + 1))
+    return number_rows(crowded, ["bucket"], ["bits"], "place").withColumn("tile", F.explode(tiles))
+
+
+def _unsettled_tiles(crowded: DataFrame, components: DataFrame, tile_rows: int) -> DataFrame:
+    """Tiles in which any two fingerprints of a bucket meet, unless both are in its largest component already.
+
+    That component is cut into inner segments and the rest into outer ones. An outer segment shares a tile with each
+    other segment.
+    """
+
+    def segments(rows: Column) -> Column:
+        return F.ceil(2 * rows / tile_rows)
+
+    members = materialize(crowded.join(components, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    sizes = members.groupBy("bucket", "root").count()
+    shapes = sizes.groupBy("bucket").agg(
+        F.max_by("root", F.struct("count", "root")).alias("largest"),
+        segments(F.max("count")).alias("inner_segments"),
+        segments(F.sum("count") - F.max("count")).alias("outer_segments"),
+    )
+    inner, outer, is_inner = F.col("inner_segments"), F.col("outer_segments"), F.col("root") == F.col("largest")
+    own = F.when(is_inner, outer + F.pmod(F.xxhash64("bits"), inner)).otherwise(F.pmod(F.xxhash64("bits"), outer))
+    partners = F.array_remove(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1), own)
+    paired = members.join(materialize(shapes.where(outer > 0)), "bucket").withColumn("partner", F.explode(partners))
+    return paired.withColumn("tile", F.xxhash64("bucket", F.least(own, "partner"), F.greatest(own, "partner")))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -93,8 +119,8 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield rows
 
 
-def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """For stored rows of ``node`` and ``bits``: links that connect all nodes within ``max_distance`` of each other.
+def _link_tiles(tiled: DataFrame, max_distance: int) -> DataFrame:
+    """For rows of ``tile``, ``node`` and ``bits``: links that connect a tile's nodes within ``max_distance``.
 
     Close pairs are merged into classes as they are found, so a tile gives fewer links than it has rows.
     """
@@ -106,15 +132,27 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, til
                 merge_classes(roots, left, right)
             yield stars(nodes, nodes[roots])
 
-    tiles = spread(_tiles(distinct, max_distance, tile_rows), ["tile"])
-    return map_batches(tiles.sortWithinPartitions("tile"), link, STARS)
+    dealt = spread(tiled.select("tile", "node", "bits"), ["tile"])
+    return map_batches(dealt.sortWithinPartitions("tile"), link, STARS)
+
+
+def connect_fingerprints(distinct: DataFrame, max_distance: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """For stored rows of ``node`` and ``bits``: the ``connected_components`` of all pairs within ``max_distance``."""
+    members = _bucket_members(distinct, max_distance, tile_rows)
+    large = materialize(members.groupBy("bucket").count().where(F.col("count") > tile_rows))
+    links = _link_tiles(members.join(large, "bucket", "left_anti").withColumnRenamed("bucket", "tile"), max_distance)
+    if large.isEmpty():
+        return connected_components(links)
+    crowded = materialize(members.join(large, "bucket", "left_semi"))
+    known = connected_components(links.union(_link_tiles(_consecutive_tiles(crowded, tile_rows), max_distance)))
+    return connected_components(known.union(_link_tiles(_unsettled_tiles(crowded, known, tile_rows), max_distance)))
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Add ``component_id``, the smallest reachable ``doc_id``, to rows of a unique ``doc_id`` and its ``bits``."""
     prints = materialize(prints.select("doc_id", "bits"))
     distinct = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("node")))
-    components = connected_components(link_fingerprints(distinct, max_distance, tile_rows))
+    components = connect_fingerprints(distinct, max_distance, tile_rows)
     classes = distinct.join(components, "node", "left").select("bits", F.coalesce("root", "node").alias("component_id"))
     # With both sides stored, adaptive execution can split the fingerprint of a very large group of copies.
     return prints.join(materialize(classes), "bits")
@@ -135,9 +173,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep one row, with all its columns, of each component of ``near_duplicates``: that with the smallest id."""
+    """Keep one row, with all its columns, of each component of ``near_duplicates``: that with the smallest id.
+
+    Of rows that share this id, the one whose text sorts first stays. Other texts are shuffled only if the ids to
+    drop are too many to broadcast.
+    """
     groups = near_duplicates(docs, shingle_words, max_distance)
-    kept = materialize(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return rows.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
+    copies = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    rows = docs.where(F.isnotnull("doc_id")).select("doc_id", F.struct("*").alias("row"))
+    repeated = materialize(rows.groupBy("doc_id").count().where(F.col("count") > 1))
+    kept = rows.join(copies, "doc_id", "left_anti")
+    if repeated.isEmpty():
+        return kept.select("row.*")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    firsts = kept.join(repeated, "doc_id", "left_semi").withColumn("place", place).where(F.col("place") == 1)
+    return kept.join(repeated, "doc_id", "left_anti").select("row.*").union(firsts.select("row.*"))

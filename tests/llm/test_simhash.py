@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 from demandcast.llm import jobs, simhash
 from demandcast.llm.bitslice import close_pairs
 from demandcast.llm.components import STARS, connected_components
-from tests.compare import tuples
+from tests.compare import plan_text, tuples
 from tests.datasets import frame
 from tests.llm.corpus import ODD_TEXTS, documents, smallest_reachable, stored_rows
 
@@ -43,6 +43,11 @@ def drifting_fingerprints(count, bits=64, most_flips=7):
     return prints
 
 
+def components_in_small_tiles(spark, prints):
+    rows = frame(spark, [(n, bits - (bits >> 63 << 64)) for n, bits in enumerate(prints)], "doc_id long, bits long")
+    return dict(simhash.group_fingerprints(rows, tile_rows=32).select("doc_id", "component_id").collect())
+
+
 @pytest.mark.parametrize("radius", [0, 1, 3, 4, 7, 8, 20])
 def test_bit_slices_find_exactly_the_close_pairs_of_each_bucket(radius):
     prints, stops = drifting_fingerprints(400), np.repeat([1, 64, 128, 131, 400], [1, 63, 64, 3, 269])
@@ -60,10 +65,24 @@ def test_some_mask_hides_any_four_differences_at_every_size(count, tables):
 
 
 def test_crowded_buckets_are_split_without_losing_a_link(spark):
-    prints = dict(enumerate(drifting_fingerprints(250, bits=30)))
-    rows = frame(spark, [(n, bits - (bits >> 63 << 64)) for n, bits in prints.items()], "doc_id long, bits long")
-    grouped = simhash.group_fingerprints(rows, tile_rows=32)
-    assert dict(grouped.select("doc_id", "component_id").collect()) == all_pair_components(prints)
+    # A stranger and its twin share only the bucket of their lowest bits, and lie far apart in its sorted order.
+    strangers = [random.Random(seed).getrandbits(52) << 12 for seed in range(80)]
+    twins = [bits ^ (1 << 63 | 1 << 45 | 1 << 30 | 1 << 15) for bits in strangers]
+    prints = [*drifting_fingerprints(250, bits=30), *strangers, *twins]
+    assert components_in_small_tiles(spark, prints) == all_pair_components(dict(enumerate(prints)))
+
+
+def test_a_large_group_of_near_copies_is_connected_at_linear_cost(spark, monkeypatch):
+    tiled_rows, link_tiles = [], simhash._link_tiles
+
+    def count_and_link(tiled, max_distance):
+        tiled_rows.append(tiled.count())
+        return link_tiles(tiled, max_distance)
+
+    monkeypatch.setattr(simhash, "_link_tiles", count_and_link)
+    prints = [sum(1 << bit for bit in flips) for flips in combinations(range(0, 64, 2), 3)]
+    assert set(components_in_small_tiles(spark, prints).values()) == {0}
+    assert sum(tiled_rows) <= 2 * len(simhash.bucket_masks(len(prints), 4, 32)) * len(prints)
 
 
 def test_a_chain_and_a_hub_are_connected_across_tasks(spark):
@@ -86,6 +105,12 @@ def test_one_row_of_each_group_stays(spark):
     assert tuples(kept) == tuples(docs.where("doc_id IN (2, 7, 8)").distinct())
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    kept = simhash.drop_near_duplicates(documents(spark, ["a b c", "A  b c", "other"]))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+    assert "hashpartitioning" not in plan_text(kept)
+
+
 def test_the_job_matches_a_comparison_of_all_pairs(spark, sample_dir):
     expected = expected_groups({doc["doc_id"]: doc["text"] for doc in stored_rows(sample_dir, "documents")})
     assert any(doc_id != root for doc_id, _, root in expected)
