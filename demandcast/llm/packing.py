@@ -29,15 +29,17 @@ class Packing:
         capacity: Most tokens in a sequence.
         open_bins: Most sequences that a packer can still add to.
         stream_pieces: About how many pieces one packer gets. The streams are packed in parallel.
+        max_tasks: With more streams than this, a task packs several in turn. The sequences stay the same.
     """
 
     capacity: int = 1024
     open_bins: int = 4096
     stream_pieces: int = 16_384
+    max_tasks: int = 100_000
 
     def __post_init__(self) -> None:
-        if min(self.capacity, self.open_bins, self.stream_pieces) < 1:
-            raise ValueError("capacity, open_bins and stream_pieces must be positive")
+        if min(self.capacity, self.open_bins, self.stream_pieces, self.max_tasks) < 1:
+            raise ValueError("capacity, open_bins, stream_pieces and max_tasks must be positive")
 
 
 class OpenBins:
@@ -107,6 +109,7 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     pieces = materialize(pieces.drop("stream", "sequence_id", "offset"))
     count = pieces.count()
     streams = max(1, math.ceil(count / packing.stream_pieces))
+    tasks = min(streams, packing.max_tasks)
     waves = max(1, math.ceil(count / streams / (2 * packing.open_bins)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -124,7 +127,7 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     wave = F.pmod(F.hash(*identity), F.lit(waves))
     arrivals = (
         pieces.withColumn("stream", F.pmod(F.xxhash64(*identity), F.lit(streams)))
-        .repartitionById(streams, F.col("stream").cast("int"))
+        .repartitionById(tasks, (F.col("stream") % tasks).cast("int"))
         .sortWithinPartitions("stream", wave, F.desc("length"), *identity, "start")
     )
     placed = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])

@@ -4,6 +4,7 @@ import io
 import random
 import zlib
 from collections import defaultdict
+from dataclasses import replace
 from functools import cache
 from itertools import accumulate, pairwise
 
@@ -154,6 +155,8 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert max(map(len, sequences.values())) == 64
     assert all(sequences[piece.sequence_id][piece.offset :][: piece.length] == piece.ids for piece in pieces)
     assert tuples(pack_documents(documents(spark, ODD_TEXTS[::-1], ids[::-1]), vocabulary, packing)) == tuples(packed)
+    in_one_task = pack_documents(documents(spark, ODD_TEXTS, ids), vocabulary, replace(packing, max_tasks=1))
+    assert tuples(in_one_task) == tuples(packed)
 
 
 def test_the_packing_job_wastes_little_and_leaves_no_gaps(spark, larger_sample_dir):
