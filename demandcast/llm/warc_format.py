@@ -1,15 +1,28 @@
 """Reading and writing single WARC records (ISO 28500)."""
 
+import gzip
 import io
 import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO
 
 MAX_HEADER_LINE = 2**24
-HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
+RECORD_END = b"\r\n\r\n"
+HEAD_END = re.compile(rb"\r?\n\r?\n")
 CHUNK_HEAD = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]+)[^\r\n]*\r\n")
 
+# The header of a gzip member with the extra field "sl" (skip lengths): the sizes of the member and of its content.
+SIZED_MEMBER = struct.Struct("<4s6x6sII")
+MEMBER_START, SKIP_FIELD = b"\x1f\x8b\x08\x04", b"\x0c\x00sl\x08\x00"
+PLAIN_GZIP_HEAD_BYTES = 10
+GZIP_WBITS = zlib.MAX_WBITS | 16
+USUAL_HEADER_BYTES = 1024
+
+# A record's headers, and a function that reads its block.
+Record = tuple[dict[str, str], Callable[[], bytes]]
+
 
 class MalformedArchive(ValueError):
     """A file is not a sequence of whole WARC records."""
@@ -19,7 +32,13 @@ def record_bytes(headers: Mapping[str, object], block: bytes) -> bytes:
     """One record. Headers whose value is None are left out."""
     fields = {**headers, "Content-Length": len(block)}
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None), "", ""]
-    return b"".join(["\r\n".join(lines).encode(), block, b"\r\n\r\n"])
+    return b"".join(["\r\n".join(lines).encode(), block, RECORD_END])
+
+
+def gzip_member(record: bytes, level: int = 3) -> bytes:
+    """A record as a gzip member that states its sizes, so that a reader can step over it without inflating it."""
+    body = zlib.compress(record, level, GZIP_WBITS)[PLAIN_GZIP_HEAD_BYTES:]
+    return SIZED_MEMBER.pack(MEMBER_START, SKIP_FIELD, SIZED_MEMBER.size + len(body), len(record)) + body
 
 
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
@@ -52,7 +71,7 @@ def payload_of(headers: Mapping[str, str], block: bytes) -> bytes:
     """
     if not headers.get("content-type", "").startswith("application/http"):
         return block
-    head, body = [*HTTP_HEAD_END.split(block, maxsplit=1), b""][:2]
+    head, body = [*HEAD_END.split(block, maxsplit=1), b""][:2]
     http = _read_fields(io.BytesIO(head))
     if "chunked" in http.get("transfer-encoding", "").lower():
         body = _dechunked(body)
@@ -64,7 +83,7 @@ def payload_of(headers: Mapping[str, str], block: bytes) -> bytes:
     return body
 
 
-def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], Callable[[], bytes]]]:
+def read_records(stream: BinaryIO) -> Iterator[Record]:
     """The headers of each record, and a function that reads its block. A block that is not asked for is skipped."""
     while line := stream.readline(MAX_HEADER_LINE):
         if line.isspace():
@@ -78,3 +97,43 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], Callable[[]
         stream.seek(end)
         if stream.read(2) != b"\r\n":
             raise MalformedArchive(f"record {headers.get('warc-record-id')} does not end where its length says")
+
+
+def _sized_record(stream: BinaryIO) -> Record | None:
+    """The next gzip member, inflated as far as its headers; None unless its stated sizes are those of one record."""
+    head = stream.read(SIZED_MEMBER.size)
+    start, field, member_size, record_size = SIZED_MEMBER.unpack(head.ljust(SIZED_MEMBER.size, b"\0"))
+    if (start, field) != (MEMBER_START, SKIP_FIELD) or member_size <= len(head):
+        return None
+    member = head + stream.read(member_size - len(head))
+    inflater = zlib.decompressobj(GZIP_WBITS)
+    front = inflater.decompress(member, USUAL_HEADER_BYTES)
+    while not (end := HEAD_END.search(front)) and (more := inflater.decompress(inflater.unconsumed_tail, len(front))):
+        front += more
+    if not end or not front.startswith(b"WARC/") or len(member) < member_size:
+        return None
+    headers, _ = next(read_records(io.BytesIO(front)))
+    length = int(headers["content-length"])
+    if end.end() + length + len(RECORD_END) != record_size:
+        return None
+
+    def read_block() -> bytes:
+        rest = front[end.end() :] + inflater.decompress(inflater.unconsumed_tail)
+        if not inflater.eof or inflater.unused_data or rest[length:] != RECORD_END:
+            raise MalformedArchive(f"record {headers.get('warc-record-id')} does not end where its member says")
+        return rest[:length]
+
+    return headers, read_block
+
+
+def read_compressed_records(stream: BinaryIO) -> Iterator[Record]:
+    """The records of a gzip file. In members that state their sizes, a block that is not asked for is never inflated.
+
+    From the first other member on, the file is inflated as one stream, since nothing else tells where records end.
+    """
+    position = stream.tell()
+    while record := _sized_record(stream):
+        position = stream.tell()
+        yield record
+    stream.seek(position)
+    yield from read_records(gzip.GzipFile(fileobj=stream))

@@ -9,7 +9,6 @@ into a loaded Python source for its later scans as well, so the option suits onl
 ``warc.read_warc`` sees to that.
 """
 
-import gzip
 import io
 import operator
 import uuid
@@ -24,7 +23,7 @@ from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from demandcast.llm.warc_format import payload_of, read_records, record_bytes
+from demandcast.llm.warc_format import gzip_member, payload_of, read_compressed_records, read_records, record_bytes
 from demandcast.llm.workers import file_system
 
 PATH_LIST = "warc.paths"
@@ -143,9 +142,9 @@ class WarcReader(ds.DataSourceReader):
 
     def _rows(self, path: str) -> Iterator[dict[str, Any]]:
         system, _ = file_system(self.location)
+        records = read_compressed_records if path.endswith(".gz") else read_records
         with system.open_input_file(path) as source:
-            stream = gzip.GzipFile(fileobj=source) if path.endswith(".gz") else io.BufferedReader(source, BUFFER_BYTES)
-            for headers, read_block in read_records(stream):
+            for headers, read_block in records(io.BufferedReader(source, BUFFER_BYTES)):
                 row = _header_row(headers)
                 if all(_holds(condition, row) for condition in self.conditions):
                     payload = payload_of(headers, read_block()) if self.payloads else None
@@ -184,8 +183,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
                     open_file.enter_context(stream)
                     room = self.max_file_bytes
                 headers = {name: row.get(column) for column, name in HEADER_COLUMNS.items()}
-                record = record_bytes(headers, row["block"] or b"")
-                room -= stream.write(gzip.compress(record, compresslevel=3, mtime=0))
+                room -= stream.write(gzip_member(record_bytes(headers, row["block"] or b"")))
         return Archives(names)
 
     def commit(self, messages: list[Archives]) -> None:

@@ -3,14 +3,23 @@
 import gzip
 import hashlib
 import io
+import random
 import re
+import zlib
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import datasource as ds
 
 from demandcast.llm import jobs, jobs_sql, warc, warc_source
-from demandcast.llm.warc_format import MalformedArchive, payload_of, read_records, record_bytes
+from demandcast.llm.warc_format import (
+    MalformedArchive,
+    gzip_member,
+    payload_of,
+    read_compressed_records,
+    read_records,
+    record_bytes,
+)
 from tests.compare import assert_matches_sql, plan_text, tuples
 from tests.datasets import frame
 from tests.llm.corpus import ODD_TEXTS, with_clashes
@@ -101,6 +110,32 @@ def test_unwanted_payloads_are_never_decoded(crawl, monkeypatch):
     assert decoded == [b"GET"]
 
 
+def test_an_unwanted_block_of_a_sized_member_is_not_even_inflated():
+    unwanted = bytearray(gzip_member(record_bytes({"WARC-Type": "resource"}, random.Random(0).randbytes(50_000))))
+    unwanted[-1000] ^= 1
+    archive = bytes(unwanted) + gzip_member(record_bytes({"WARC-Type": "response"}, b"wanted"))
+    (_, read_damaged), (headers, read_wanted) = read_compressed_records(io.BytesIO(archive))
+    assert (headers["warc-type"], read_wanted()) == ("response", b"wanted")
+    with pytest.raises(zlib.error):
+        read_damaged()
+
+
+@pytest.mark.parametrize("compress_two", [gzip.compress, gzip_member])
+def test_sized_members_are_ordinary_gzip_and_mix_with_others(compress_two):
+    blocks = [b"", b"long headers", b"x" * 100_000, b"first of two", b"second of two", b"last"]
+    records = [record_bytes({"WARC-Target-URI": "u" * 5000 * (n == 1)}, block) for n, block in enumerate(blocks)]
+    archive = b"".join([*map(gzip_member, records[:3]), compress_two(records[3] + records[4]), gzip_member(records[5])])
+    assert gzip.decompress(archive) == b"".join(records)
+    assert [read_block() for _, read_block in read_compressed_records(io.BytesIO(archive))] == blocks
+
+
+def test_a_member_that_is_cut_short_fails_even_a_read_of_headers():
+    member = gzip_member(record_bytes({}, b"block"))
+    for size in range(1, len(member)):
+        with pytest.raises((MalformedArchive, EOFError, gzip.BadGzipFile)):
+            list(read_compressed_records(io.BytesIO(member + member[:size])))
+
+
 def test_chunked_and_compressed_bodies_are_decoded():
     body = gzip.compress(b"<p>hello</p>")
     head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\nContent-Encoding:\r\n gzip\r\n\r\n"
