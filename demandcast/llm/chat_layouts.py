@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 from xxhash import xxh64_hexdigest
 
 from demandcast.llm.workers import text_function
@@ -53,10 +53,29 @@ class Message:
     def paths(self) -> list[str]:
         return [self.role_path, self.text_path]
 
+    def text(self, record: Column) -> Column:
+        return _at(record, self.text_path)
+
     def turns(self, record: Column) -> Column:
         role = _at(record, self.role_path)
         renamed = F.coalesce(*(F.when(role == alias, name) for alias, name in self.aliases.items()), role)
-        return F.array(_turn(renamed, _at(record, self.text_path)))
+        return F.array(_turn(renamed, self.text(record)))
+
+
+@dataclass(frozen=True)
+class MessageInParts(Message):
+    """A message whose text is a string or an array of parts. The parts that have a text are joined by line breaks."""
+
+    part_field: str = "text"
+
+    @property
+    def paths(self) -> list[str]:
+        return [*super().paths, f"{self.text_path}[].{self.part_field}"]
+
+    def text(self, record: Column) -> Column:
+        content = _at(record, self.text_path)
+        parts = F.try_variant_get(content, "$", f"array<struct<`{self.part_field}`: string>>")
+        return F.coalesce(F.array_join(parts[self.part_field], "\n"), content.cast("string"))
 
 
 @dataclass(frozen=True)
@@ -80,16 +99,17 @@ def _turns_of_each(elements: Column, rules: Sequence[Says | Message | Each]) ->
 
 
 def _schema(paths: Iterable[str]) -> DataType:
-    """The type that holds exactly these paths, every leaf a string."""
+    """The type that holds exactly these paths, every leaf a string. A leaf that may also be an array is a variant."""
     children: dict[str, list[str]] = {}
     for path in sorted(filter(None, paths)):
         name, _, rest = path.partition(".")
         children.setdefault(name, []).append(rest)
-    fields = [
-        StructField(name.removesuffix("[]"), ArrayType(_schema(rest)) if name.endswith("[]") else _schema(rest))
-        for name, rest in children.items()
-    ]
-    return StructType(fields) if fields else StringType()
+    types: dict[str, DataType] = {}
+    for step, rest in children.items():
+        name = step.removesuffix("[]")
+        declared = _schema(rest) if name == step else ArrayType(_schema(rest))
+        types[name] = VariantType() if name in types else declared
+    return StructType([StructField(*named) for named in types.items()]) if types else StringType()
 
 
 def fingerprint(paths: Iterable[str]) -> str:
@@ -124,6 +144,11 @@ LAYOUTS = (
     Layout("message", [Message("role", "content")]),
     Layout("authored_message", [Message("author.role", "content.text", SPEAKERS)]),
     Layout("messages", [SYSTEM, Each("messages", [Message("role", "content")])], ["system"]),
+    Layout(
+        "messages_in_parts",
+        [SYSTEM, Each("messages", [MessageInParts("role", "content")])],
+        ["system", "messages[].content"],
+    ),
     Layout("speakers", [SYSTEM, Each("conversations", [Message("from", "value", SPEAKERS)])], ["system"]),
     Layout("completion", [SYSTEM, Says("user", ["prompt"]), Says("assistant", ["completion"])], ["system"]),
     Layout("answer", [Says("user", ["context", "question"]), Says("assistant", ["answer"])], ["context"]),
@@ -187,14 +212,17 @@ def layout_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Da
     return described.groupBy("paths", "layout").agg(F.count("*").alias("records"))
 
 
-def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, strict: bool = False) -> DataFrame:
     """From ``conv_id``, ``position`` and a JSON ``record`` to one row per turn, with ``step``, ``role`` and ``text``.
 
     ``step`` counts the turns of a record. A null role or text is empty. A record that is null, malformed or of no
-    known layout gives no turn; ``layout_census`` counts those.
+    known layout gives no turn; ``layout_census`` counts those. If ``strict``, such a record fails the job instead.
     """
     named = records.select("conv_id", "position", "record", layout_name("record", layouts).alias("layout"))
     turns = F.coalesce(*(F.when(F.col("layout") == layout.name, layout.turns(F.col("record"))) for layout in layouts))
+    if strict:
+        complaint = F.format_string("a record of conversation %s has no known layout", "conv_id")
+        turns = F.coalesce(turns, F.raise_error(complaint))
     exploded = named.select("conv_id", "position", F.posexplode(turns).alias("step", "turn"))
     return exploded.select("conv_id", "position", "step", "turn.role", "turn.text")
 

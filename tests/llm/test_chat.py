@@ -6,6 +6,7 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from demandcast.llm import chat
 from demandcast.llm.chat_layouts import LAYOUTS, Layout, Says, canonical_turns, layout_census, layout_name
@@ -15,6 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, stored_rows, with_clashes
 
 ROWS = "conv_id long, turn long, role string, text string"
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
+PARTS = [{"type": "text", "text": "Q"}, {"type": "image", "url": "u"}, {"type": "text", "text": "R"}]
 RECORDS = [
     ({"prompt": "Q", "completion": "A", "meta": {"source": "x"}}, EXCHANGE),
     ({"completion": "A", "system": "S", "prompt": "Q"}, [("system", "S"), *EXCHANGE]),
@@ -22,6 +24,11 @@ RECORDS = [
     ({"instruction": "Q", "input": "I", "output": None}, [("user", "Q\n\nI"), ("assistant", "")]),
     ({"question": "Q", "answer": 42}, [("user", "Q"), ("assistant", "42")]),
     ({"messages": [{"role": "user", "content": "Q"}, {"role": "assistant", "content": "A", "name": "n"}]}, EXCHANGE),
+    ({"messages": [{"role": "user", "content": PARTS}]}, [("user", "Q\nR")]),
+    (
+        {"messages": [{"role": "user", "content": content} for content in (PARTS, '[{"text": "A"}]', None)]},
+        [("user", "Q\nR"), ("user", '[{"text": "A"}]'), ("user", "")],
+    ),
     ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}], "system": None}, EXCHANGE),
     ({"history": [{"prompt": "Q", "response": "A"}], "prompt": "Q", "response": "A"}, EXCHANGE * 2),
     ({"history": [], "prompt": "Q", "response": "A"}, EXCHANGE),
@@ -67,6 +74,13 @@ def test_the_census_shows_records_that_no_layout_fits(spark):
     assert canonical_turns(rows).count() == 4
 
 
+def test_a_strict_conversion_names_the_record_that_no_layout_fits(spark):
+    rows = records(spark, [json.dumps({"prompt": "Q", "completion": "A"}), json.dumps({"prompt": "Q"})])
+    assert canonical_turns(rows.where("conv_id = 0"), strict=True).count() == 2
+    with pytest.raises(SparkRuntimeException, match="conversation 1 has no known layout"):
+        canonical_turns(rows, strict=True).collect()
+
+
 def test_two_layouts_may_not_claim_the_same_records(spark):
     with pytest.raises(ValueError, match="fit the same records"):
         layout_name("record", [*LAYOUTS, Layout("again", [Says("user", ["completion", "prompt"])])])
