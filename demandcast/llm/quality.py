@@ -20,14 +20,16 @@ from demandcast.sources.scratch import materialize
 
 FEATURE_BITS = 20
 STEM_CHARACTERS = 5
-SHARE_WEIGHT = 16
+USUAL_GAP_CHARACTERS = 2
+SHARE_WEIGHT = 6
 SAMPLE = SampleBound(documents=8_000, text_bytes=24 * 2**20)
 
 
 def text_features(texts: list[str]) -> SparseRows:
-    """Which words, word beginnings and stretches between words a text has, and how often words come twice running.
+    """Which words, word beginnings and gaps a text has, and how often a word comes twice running or before a wide gap.
 
     A value is a damped count, so that one insult weighs in a long text, plus a share, so that a flood stands out.
+    Shares grow with the number of features, or the many ordinary words of a long text would outvote them.
     """
     characters = Characters([text.lower() for text in texts])
     starts, stops = characters.words()
@@ -35,12 +37,13 @@ def text_features(texts: list[str]) -> SparseRows:
     hashes = RunHashes(characters.codes)
     words = hashes(starts, stops)
     stems = hashes(starts, np.minimum(stops, starts + STEM_CHARACTERS))
-    gaps = hashes(stops, np.minimum(np.r_[starts[1:], len(characters.codes)], characters.bounds[1:][owners]))
+    gap_stops = np.minimum(np.r_[starts[1:], len(characters.codes)], characters.bounds[1:][owners])
     echoes = (words == np.roll(words, 1)) & (np.diff(owners.astype(np.int64), prepend=-1) == 0)
-    counts = SparseRows.count(len(texts), owners, [words, mix(stems), gaps, mix(echoes + np.uint64(1))], FEATURE_BITS)
-    sizes = np.repeat(counts.lengths.astype(np.float32), counts.lengths)
+    shapes = mix((1 + echoes + 2 * (gap_stops - stops > USUAL_GAP_CHARACTERS)).astype(np.uint64))
+    counts = SparseRows.count(len(texts), owners, [words, mix(stems), hashes(stops, gap_stops), shapes], FEATURE_BITS)
+    bulk = np.repeat(counts.lengths.astype(np.float32) ** 0.25, counts.lengths)
     shares = counts.values / np.repeat(counts.row_sums(counts.values), counts.lengths)
-    return counts._replace(values=(1 + np.log(counts.values)) / sizes**0.25 + SHARE_WEIGHT * shares)
+    return counts._replace(values=(1 + np.log(counts.values)) / bulk + SHARE_WEIGHT * bulk * shares)
 
 
 @dataclass(frozen=True)
@@ -100,7 +103,7 @@ def _relevance(rows: SparseRows, levels: np.ndarray, width: int) -> np.ndarray:
     return relevance
 
 
-def fit_ordinal(rows: SparseRows, ratings: np.ndarray, penalty: float = 0.5, steps: int = 60) -> OrdinalModel:
+def fit_ordinal(rows: SparseRows, ratings: np.ndarray, penalty: float = 0.5, steps: int = 120) -> OrdinalModel:
     """Maximum likelihood with a ridge ``penalty`` on the weights."""
     grades, levels = np.unique(ratings, return_inverse=True)
     weights = np.zeros(2**FEATURE_BITS, np.float32)
