@@ -16,6 +16,7 @@ from demandcast.columns import PAIR
 from demandcast.functions.numbers import clip
 from demandcast.settings import DEFAULTS
 from demandcast.sources import files
+from demandcast.sources.outputs import Outputs
 from demandcast.sources.scratch import shared_folder
 
 # The boosting settings that are never tuned.
@@ -85,10 +86,12 @@ class Forecaster:
         assembler = VectorAssembler(inputCols=self.features, outputCol="features", handleInvalid="keep")
         return PipelineModel([assembler, self.trees])
 
-    def save(self, path: str) -> None:
+    def save(self, outputs: Outputs, name: str = "model") -> None:
+        """Store the model as a job's result. A folder of that name that no job wrote is refused, not replaced."""
+        path = outputs.claim(name)
         self.to_spark_ml().write().overwrite().save(path)
         record = {"train_rows": self.train_rows, "fit_partitions": self.fit_partitions}
-        files.write_text(SparkSession.active(), files.child(path, _FIT_RECORD), json.dumps(record))
+        files.write_text(outputs.spark, files.child(path, _FIT_RECORD), json.dumps(record))
 
     @classmethod
     def load(cls, path: str) -> "Forecaster":

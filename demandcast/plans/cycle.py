@@ -72,7 +72,7 @@ def roll_forecast_forward(
     outputs, tables = Outputs(spark, output_dir), Tables.from_folder(spark, data_dir)
     train, scoring = close_month(outputs, tables, settings.forecast_month, tables["next_month_sales"], settings)
     model = refit(train, params, settings)
-    model.save(outputs.claim("model"))
+    model.save(outputs)
     return deliver(model, scoring, outputs, settings)
 
 
@@ -97,7 +97,7 @@ def revise_forecast_after_late_sales(
     if not files.exists(spark, delivered):
         train, scoring = build_features(tables, settings, cells.read())
         model, scoring = refit(train, params, settings), outputs.write("scoring", scoring)
-        model.save(outputs.claim("model"))
+        model.save(outputs)
         outputs.write("category_codes", train.select("item_category_id", "sub_category").distinct())
         write_submission(forecast_requests(model, scoring, settings), outputs, "first_submission")
         files.touch(spark, delivered)

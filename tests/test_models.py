@@ -15,6 +15,7 @@ from demandcast.models.explain import feature_importance, shap_values, split_gai
 from demandcast.models.holdout import Holdout, error_by_tree_count
 from demandcast.models.intervals import with_intervals
 from demandcast.models.tuning import Search, Trial, best_trial, search_log, tune
+from demandcast.sources.outputs import Outputs
 from tests.compare import assert_same_rows, tuples
 from tests.datasets import frame
 
@@ -91,6 +92,17 @@ def test_a_saved_model_predicts_the_same_with_and_without_this_package(model, ro
     assert_same_rows(PipelineModel.load(path).transform(reordered).select(*expected.columns), expected)
 
 
+def test_saving_a_model_leaves_a_foreign_folder_alone(spark, model, tmp_path):
+    outputs, foreign = Outputs(spark, str(tmp_path)), tmp_path / "notes"
+    foreign.mkdir()
+    (foreign / "plan.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        model.save(outputs, "notes")
+    assert (foreign / "plan.txt").read_text() == "keep"
+    model.save(outputs)
+    assert Forecaster.load(outputs.path("model")).train_rows == model.train_rows
+
+
 def test_the_leaf_limit_caps_the_depth(spark):
     assert TreeParams(max_depth=9, max_leaves=15).regressor().getMaxDepth() == 3
     assert TreeParams(max_depth=4, max_leaves=512).regressor().getMaxDepth() == 4
