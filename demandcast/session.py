@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A feature build compiles more stages than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a table's month folders directly is quicker than the job that Spark starts for more than 32 of them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # Recording the Python line of every expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
