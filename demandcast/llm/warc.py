@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm.warc_source import MAX_FILE_BYTES, WarcDataSource
+from demandcast.llm.warc_source import MAX_FILE_BYTES, SPLIT_BYTES, WarcDataSource
 from demandcast.llm.workers import ship_package
 from demandcast.sources import files
 from demandcast.sources.scratch import materialize
@@ -35,11 +35,16 @@ def read_warc(spark: SparkSession, path: str, where: Column | str | None = None,
     return (records if where is None else records.where(where)).where(F.spark_partition_id() >= 0)
 
 
-def write_warc(records: DataFrame, folder: str, max_file_bytes: int = MAX_FILE_BYTES) -> None:
-    """Add rows of header columns, named as ``read_warc`` names them, and a binary ``block`` to a folder of archives."""
+def write_warc(
+    records: DataFrame, folder: str, max_file_bytes: int = MAX_FILE_BYTES, split_bytes: int = SPLIT_BYTES
+) -> None:
+    """Add rows of header columns, named as ``read_warc`` names them, and a binary ``block`` to a folder of archives.
+
+    Readers can later share a file in parts of about ``split_bytes``. What the folder already holds stays readable.
+    """
     spark = records.sparkSession
     register(spark)
-    writer = records.write.format("warc").mode("append").option("maxFileBytes", max_file_bytes)
+    writer = records.write.format("warc").mode("append").options(maxFileBytes=max_file_bytes, splitBytes=split_bytes)
     writer.save(files.qualified(spark, folder))
 
 

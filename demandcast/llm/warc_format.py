@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import math
 import re
 import struct
 import zlib
@@ -29,9 +30,11 @@ class MalformedArchive(ValueError):
 
 
 def record_bytes(headers: Mapping[str, object], block: bytes) -> bytes:
-    """One record. Headers whose value is None are left out."""
+    """One record. Headers whose value is None are left out; a line break, which could forge others, is refused."""
     fields = {**headers, "Content-Length": len(block)}
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None), "", ""]
+    if broken := [line for line in lines if "\r" in line or "\n" in line]:
+        raise ValueError(f"a header must not hold a line break: {broken[0][:80]!r}")
     return b"".join(["\r\n".join(lines).encode(), block, RECORD_END])
 
 
@@ -126,14 +129,16 @@ def _sized_record(stream: BinaryIO) -> Record | None:
     return headers, read_block
 
 
-def read_compressed_records(stream: BinaryIO) -> Iterator[Record]:
+def read_compressed_records(stream: BinaryIO, stop: float = math.inf) -> Iterator[Record]:
     """The records of a gzip file. In members that state their sizes, a block that is not asked for is never inflated.
 
-    From the first other member on, the file is inflated as one stream, since nothing else tells where records end.
+    Such members are read up to byte ``stop``. From the first other member on, the rest of the file is inflated as one
+    stream, since nothing else tells where records end.
     """
     position = stream.tell()
-    while record := _sized_record(stream):
+    while position < stop and (record := _sized_record(stream)):
         position = stream.tell()
         yield record
-    stream.seek(position)
-    yield from read_records(gzip.GzipFile(fileobj=stream))
+    if position < stop:
+        stream.seek(position)
+        yield from read_records(gzip.GzipFile(fileobj=stream))

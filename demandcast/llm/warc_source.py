@@ -1,21 +1,26 @@
 """The ``warc`` data source: a folder of ``.warc`` or ``.warc.gz`` files as a table with one row per record.
 
 Options for reading: ``payloads`` (``false`` reads headers only), ``partitionBytes`` and ``minPartitions``. For
-writing: ``maxFileBytes``. A folder with a ``warc.paths`` list is read as that list says. The writer commits such a
-list, so the files of lost or speculative task attempts are never read.
+writing: ``maxFileBytes`` and ``splitBytes``.
+
+A crawler's files are read whole: those that the folder's ``warc.paths`` lists, or else all visible ones. Each write
+adds hidden files and commits a manifest of its own, which cuts them into splits at record borders. So writers can
+share a folder, a large file is read by many tasks, and the files of lost or speculative attempts are never read.
 
 With ``pushDown``, conditions on the header columns are applied by the reader. Spark keeps the conditions last pushed
 into a loaded Python source for its later scans as well, so the option suits only a load that is filtered in one way;
 ``warc.read_warc`` sees to that.
 """
 
+import fnmatch
 import io
+import json
 import operator
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack
 from dataclasses import dataclass
-from typing import Any
+from itertools import chain, pairwise
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,10 +28,19 @@ from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from demandcast.llm.warc_format import gzip_member, payload_of, read_compressed_records, read_records, record_bytes
+from demandcast.llm.warc_format import (
+    MalformedArchive,
+    gzip_member,
+    payload_of,
+    read_compressed_records,
+    read_records,
+    record_bytes,
+)
 from demandcast.llm.workers import file_system
 
 PATH_LIST = "warc.paths"
+WRITTEN_FOLDER = "_archives"
+SPLIT_BYTES = 2**25
 PARTITION_BYTES = 2**27
 MAX_FILE_BYTES = 2**30
 BATCH_BYTES = 2**23
@@ -89,11 +103,27 @@ def _header_row(headers: Mapping[str, str]) -> dict[str, Any]:
     return row
 
 
+def _is_visible_archive(name: str) -> bool:
+    return name.endswith((".warc", ".warc.gz")) and not any(part.startswith(("_", ".")) for part in name.split("/"))
+
+
+class Split(NamedTuple):
+    """Bytes ``start`` to ``stop``, exclusive, of a file, which hold whole records."""
+
+    path: str
+    start: int
+    stop: int
+
+    @property
+    def size(self) -> int:
+        return self.stop - self.start
+
+
 @dataclass
-class Archives(ds.InputPartition, ds.WriterCommitMessage):
-    """The files that one task reads or has written."""
+class TaskSplits(ds.InputPartition, ds.WriterCommitMessage):
+    """What one task reads or has written."""
 
-    paths: list[str]
+    splits: list[Split]
 
 
 class WarcReader(ds.DataSourceReader):
@@ -111,48 +141,56 @@ class WarcReader(ds.DataSourceReader):
         self.conditions = [condition for condition in filters if _is_on_header(condition)]
         return [condition for condition in filters if not _is_on_header(condition)]
 
-    def _archives(self) -> list[fs.FileInfo]:
+    def _splits(self) -> list[Split]:
         system, root = file_system(self.location)
-        if system.get_file_info(root).is_file:
-            return [system.get_file_info(root)]
+        if (info := system.get_file_info(root)).is_file:
+            return [Split(root, 0, info.size)]
+
+        def read_text(name: str) -> str:
+            with system.open_input_stream(f"{root}/{name}") as stream:
+                return stream.read().decode()
+
         listing = system.get_file_info(fs.FileSelector(root, recursive=True))
-        found = {info.path.removeprefix(root).lstrip("/"): info for info in listing}
-        if PATH_LIST not in found:
-            # A hidden folder without a list is what a failed write leaves.
-            visible = (name for name in found if not any(part.startswith(("_", ".")) for part in name.split("/")))
-            return [found[name] for name in visible if name.endswith((".warc", ".warc.gz"))]
-        with system.open_input_stream(f"{root}/{PATH_LIST}") as stream:
-            names = stream.read().decode().splitlines()
-        if missing := [name for name in names if name not in found]:
-            raise FileNotFoundError(f"{root} lacks {len(missing)} of its listed files, such as {missing[0]}")
-        return [found[name] for name in names]
-
-    def partitions(self) -> list[Archives]:
-        """Whole files, largest first, packed into partitions of about equal size."""
-        archives = sorted(self._archives(), key=lambda info: (-info.size, info.path))
-        target = min(self.partition_bytes, sum(info.size for info in archives) / self.min_partitions)
-        planned, size = [Archives([])], 0
-        for info in archives:
-            if size and size + info.size > target:
-                planned.append(Archives([]))
+        sizes = {info.path.removeprefix(root).lstrip("/"): info.size for info in listing if info.is_file}
+        crawled = read_text(PATH_LIST).splitlines() if PATH_LIST in sizes else filter(_is_visible_archive, sizes)
+        ranges = [(name, 0, sizes.get(name)) for name in crawled]
+        for manifest in fnmatch.filter(sizes, f"{WRITTEN_FOLDER}/*.json"):
+            ranges += json.loads(read_text(manifest))
+        if missing := {name for name, _, _ in ranges} - sizes.keys():
+            raise FileNotFoundError(f"{root} lacks {len(missing)} of its listed files, such as {min(missing)}")
+        return [Split(f"{root}/{name}", start, stop) for name, start, stop in ranges]
+
+    def partitions(self) -> list[TaskSplits]:
+        """The splits, largest first, packed into partitions of about equal size."""
+        splits = sorted(self._splits(), key=lambda split: (-split.size, split))
+        target = min(self.partition_bytes, sum(split.size for split in splits) / self.min_partitions)
+        planned, size = [TaskSplits([])], 0
+        for split in splits:
+            if size and size + split.size > target:
+                planned.append(TaskSplits([]))
                 size = 0
-            planned[-1].paths.append(info.path)
-            size += info.size
+            planned[-1].splits.append(split)
+            size += split.size
         return planned
 
-    def _rows(self, path: str) -> Iterator[dict[str, Any]]:
+    def _rows(self, split: Split) -> Iterator[dict[str, Any]]:
         system, _ = file_system(self.location)
-        records = read_compressed_records if path.endswith(".gz") else read_records
+        path, start, stop = split
         with system.open_input_file(path) as source:
-            for headers, read_block in records(io.BufferedReader(source, BUFFER_BYTES)):
+            stream = io.BufferedReader(source, BUFFER_BYTES)
+            stream.seek(start)
+            records = read_compressed_records(stream, stop) if path.endswith(".gz") else read_records(stream)
+            for headers, read_block in records:
                 row = _header_row(headers)
                 if all(_holds(condition, row) for condition in self.conditions):
                     payload = payload_of(headers, read_block()) if self.payloads else None
                     yield row | {"headers": list(headers.items()), "file": path, "payload": payload}
+            if stream.tell() != stop:
+                raise MalformedArchive(f"the records of {path} end at byte {stream.tell()} instead of {stop}")
 
-    def read(self, partition: Archives) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: TaskSplits) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for row in (row for path in partition.paths for row in self._rows(path)):
+        for row in chain.from_iterable(map(self._rows, partition.splits)):
             rows.append(row)
             size += len(row["payload"] or b"") + sum(len(name) + len(value) for name, value in row["headers"])
             if size >= BATCH_BYTES:
@@ -168,35 +206,42 @@ class WarcWriter(ds.DataSourceArrowWriter):
     def __init__(self, options: Mapping[str, str]) -> None:
         self.location = options["path"]
         self.max_file_bytes = int(options.get("maxFileBytes", MAX_FILE_BYTES))
+        self.split_bytes = int(options.get("splitBytes", SPLIT_BYTES))
 
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> Archives:
+    def _fill_file(self, members: Iterator[bytes]) -> list[Split]:
+        """Write members to a new file until it is full or they run out."""
         system, root = file_system(self.location)
-        names, room = [], 0
-        with ExitStack() as open_file:
-            for row in (row for batch in iterator for row in batch.to_pylist()):
-                if room <= 0:
-                    open_file.close()
-                    names.append(f"_archives/{uuid.uuid4().hex}.warc.gz")
-                    system.create_dir(f"{root}/_archives")
-                    path = f"{root}/{names[-1]}"
-                    stream = system.open_output_stream(path, compression=None, buffer_size=BUFFER_BYTES)
-                    open_file.enter_context(stream)
-                    room = self.max_file_bytes
-                headers = {name: row.get(column) for column, name in HEADER_COLUMNS.items()}
-                room -= stream.write(gzip_member(record_bytes(headers, row["block"] or b"")))
-        return Archives(names)
-
-    def commit(self, messages: list[Archives]) -> None:
-        """Add the files of the successful tasks to the folder's list."""
+        system.create_dir(f"{root}/{WRITTEN_FOLDER}")
+        name = f"{WRITTEN_FOLDER}/{uuid.uuid4().hex}.warc.gz"
+        starts, size = [0], 0
+        with system.open_output_stream(f"{root}/{name}", compression=None, buffer_size=BUFFER_BYTES) as stream:
+            for member in members:
+                if size - starts[-1] >= self.split_bytes:
+                    starts.append(size)
+                size += stream.write(member)
+                if size >= self.max_file_bytes:
+                    break
+        return [Split(name, start, stop) for start, stop in pairwise([*starts, size])]
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> TaskSplits:
+        def member(row: Mapping[str, Any]) -> bytes:
+            headers = {name: row.get(column) for column, name in HEADER_COLUMNS.items()}
+            return gzip_member(record_bytes(headers, row["block"] or b""))
+
+        members = (member(row) for batch in iterator for row in batch.to_pylist())
+        splits = []
+        while first := next(members, None):
+            splits += self._fill_file(chain([first], members))
+        return TaskSplits(splits)
+
+    def commit(self, messages: list[TaskSplits]) -> None:
+        """Publish the splits of the successful tasks in a new manifest, which is never seen half written."""
         system, root = file_system(self.location)
-        system.create_dir(root)
-        listed, draft = f"{root}/{PATH_LIST}", f"{root}/_{uuid.uuid4().hex}.paths"
+        system.create_dir(f"{root}/{WRITTEN_FOLDER}")
+        draft = f"{root}/{WRITTEN_FOLDER}/{uuid.uuid4().hex}"
         with system.open_output_stream(draft) as stream:
-            if system.get_file_info(listed).is_file:
-                with system.open_input_stream(listed) as earlier:
-                    stream.write(earlier.read())
-            stream.write("".join(f"{name}\n" for message in messages for name in message.paths).encode())
-        system.move(draft, listed)
+            stream.write(json.dumps([split for message in messages for split in message.splits]).encode())
+        system.move(draft, f"{draft}.json")
 
 
 class WarcDataSource(ds.DataSource):

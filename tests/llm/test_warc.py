@@ -8,6 +8,7 @@ import re
 import zlib
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import datasource as ds
 
@@ -38,6 +39,19 @@ def expected_inventory(pages):
     return sorted(rows)
 
 
+def write_task(folder, blocks, **options):
+    """A writer, and the message of its one task, not yet committed."""
+    writer = warc_source.WarcWriter({"path": f"file:{folder}", **options})
+    return writer, writer.write(iter([pa.record_batch({"block": blocks})]))
+
+
+def read_tasks(folder, **options):
+    """The payloads that each task of a scan reads."""
+    reader = warc_source.WarcReader({"path": f"file:{folder}", **options})
+    tasks = map(reader.read, reader.partitions())
+    return [[payload for batch in batches for payload in batch["payload"].to_pylist()] for batches in tasks]
+
+
 @pytest.fixture
 def crawl(tmp_path):
     """Two files as a crawler might write them, one plain and one compressed."""
@@ -78,6 +92,46 @@ def test_files_roll_over_and_only_committed_ones_are_read(spark, tmp_path):
     assert tuples(found) == [(f"urn:page:{number}", "2024-05-06T00:00:00Z") for number in range(3)]
 
 
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    pages = [(number, None, random.Random(number).randbytes(number * 10).hex()) for number in range(100)]
+    records = warc.page_records(frame(spark, pages, PAGES), datetime(2024, 5, 6, tzinfo=UTC))
+    warc.write_warc(records.coalesce(1), str(tmp_path), split_bytes=4000)
+    assert len(list(tmp_path.rglob("*.warc.gz"))) == 1 and len(read_tasks(tmp_path, minPartitions="8")) >= 8
+    found = warc.read_warc(spark, str(tmp_path)).selectExpr("page_id", "string(payload)")
+    assert tuples(found) == [(page_id, html) for page_id, _, html in pages]
+
+
+def test_writers_share_a_folder_with_each_other_and_with_a_crawler(crawl):
+    crawled = [b"GET", b"info", b"one", b"two"]
+    pending = [write_task(crawl, [block]) for block in (b"x", b"y")]
+    assert sorted(*read_tasks(crawl)) == crawled
+    for writer, message in pending:
+        writer.commit([message])
+    assert sorted(*read_tasks(crawl)) == [*crawled, b"x", b"y"]
+
+
+def test_a_list_of_paths_chooses_among_a_crawlers_files(crawl, tmp_path):
+    (tmp_path / "warc.paths").write_text("a.warc\n")
+    assert read_tasks(crawl) == [[b"info", b"one"]]
+    (tmp_path / "warc.paths").write_text("a.warc\nc.warc\n")
+    with pytest.raises(FileNotFoundError, match="c.warc"):
+        read_tasks(crawl)
+
+
+def test_a_file_that_lost_whole_records_fails_the_read(tmp_path):
+    writer, message = write_task(tmp_path, [b"kept", b"lost"], splitBytes="1")
+    writer.commit([message])
+    with open(tmp_path / message.splits[0].path, "r+b") as archive:
+        archive.truncate(message.splits[0].stop)
+    with pytest.raises(MalformedArchive):
+        read_tasks(tmp_path)
+
+
+def test_a_header_cannot_forge_another():
+    with pytest.raises(ValueError, match="line break"):
+        record_bytes({"WARC-Target-URI": "http://a.example/\r\nWARC-Type: revisit"}, b"")
+
+
 @pytest.mark.parametrize(
     ("condition", "payloads"),
     [
@@ -105,7 +159,7 @@ def test_unwanted_payloads_are_never_decoded(crawl, monkeypatch):
     reader = warc_source.WarcReader({"path": f"file:{crawl}", "partitionBytes": "1", "pushDown": "true"})
     on_payload = ds.IsNotNull(("payload",))
     assert reader.pushFilters([ds.EqualTo(("record_type",), "request"), on_payload]) == [on_payload]
-    assert [len(partition.paths) for partition in reader.partitions()] == [1, 1]
+    assert [len(partition.splits) for partition in reader.partitions()] == [1, 1]
     assert sum(len(batch) for partition in reader.partitions() for batch in reader.read(partition)) == 1
     assert decoded == [b"GET"]
 
