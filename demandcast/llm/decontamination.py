@@ -74,20 +74,26 @@ class Item:
 
 
 class PieceIndex:
-    """The pieces of a block of benchmark items, by hash."""
+    """The pieces of a block of benchmark items, by hash, each with its first and last offset in every item that has it.
+
+    A hit thus costs one step per item, however often a repetitive item holds the same piece.
+    """
 
     def __init__(self, item_ids: Sequence[int | None], texts: Sequence[str], tolerance: Tolerance) -> None:
         words, bounds = hashed_words(texts)
         hashes = RunHashes(words)
-        self.owners: dict[int, list[tuple[Item, int]]] = defaultdict(list)
+        self.owners: dict[int, list[tuple[Item, int, int]]] = defaultdict(list)
         self.piece_lengths: set[int] = set()
         for item_id, (start, stop) in zip(item_ids, pairwise(bounds)):
             if stop - start >= tolerance.min_words:
                 item = Item(item_id, words[start:stop].tolist(), math.floor(tolerance.error_rate * (stop - start)))
                 cuts = np.arange(item.budget + 2) * item.length // (item.budget + 1)
                 self.piece_lengths.update(np.diff(cuts).tolist())
+                offsets = defaultdict(list)
                 for piece, offset in zip(hashes(start + cuts[:-1], start + cuts[1:]).tolist(), cuts.tolist()):
-                    self.owners[piece].append((item, offset))
+                    offsets[piece].append(offset)
+                for piece, places in offsets.items():
+                    self.owners[piece].append((item, places[0], places[-1]))
         # Spares nearly all word positions the dictionary look-up.
         self.may_be_piece = np.zeros(2**FILTER_BITS, bool)
         self.may_be_piece[[piece >> 64 - FILTER_BITS for piece in self.owners]] = True
@@ -109,9 +115,9 @@ class PieceIndex:
         for position, piece in self._hits(words):
             while position >= bounds[text + 1]:
                 text += 1
-            for item, offset in self.owners[piece]:
-                start = max(position - offset - item.budget, bounds[text])
-                stop = min(position - offset + item.length + item.budget, bounds[text + 1])
+            for item, first_offset, last_offset in self.owners[piece]:
+                start = max(position - last_offset - item.budget, bounds[text])
+                stop = min(position - first_offset + item.length + item.budget, bounds[text + 1])
                 low, high = pending.get((text, item), (start, stop))
                 if start > high:
                     yield text, item, low, high

@@ -58,6 +58,19 @@ def test_pieces_miss_no_occurrence_within_the_budget(error_rate):
         assert sorted(found) == [match for match in distances if match[1] <= error_rate * match[2]]
 
 
+@settings(deadline=None)
+@given(st.text("ab", min_size=5, max_size=30), st.text("abc", max_size=60))
+def test_an_item_that_repeats_a_piece_is_found_from_any_of_its_places(item, text):
+    distance = table_distance(item, text)
+    expected = [(0, distance, len(item))] if distance <= len(item) // 4 else []
+    assert PieceIndex([0], [" ".join(item)], Tolerance()).search([" ".join(text)]) == [expected]
+
+
+def test_a_flood_of_one_word_is_searched_in_linear_time():
+    index = PieceIndex([0], ["0 " * 4000], Tolerance())
+    assert index.search(["0 " * 50_000, "0 " * 2999]) == [[(0, 0, 4000)], []]
+
+
 def test_reworded_items_are_caught_and_odd_documents_stay(spark):
     leaks = [f"{ODD_TEXTS[-1]} {ITEM}", "WHICH river -- flows\nthrough the town of vell", "問: 東京の川はどこですか"]
     texts = [*leaks, leaks[1], "Which river runs through the new city?", *ODD_TEXTS]
