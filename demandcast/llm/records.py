@@ -11,6 +11,7 @@ Each task attempt writes files under names of its own, and readers open only tho
 A lost or speculative attempt can thus leave an unused file behind, but never a missing or doubled record.
 """
 
+import math
 import struct
 import uuid
 import zlib
@@ -37,6 +38,7 @@ MASK_DELTA = 0xA282EAD8
 
 BUFFER_BYTES = 2**20
 BATCH_TOKENS = 2**21
+SHARD_RECORDS = 2**17
 
 INDEX = "doc_id long, shard int, file string, offset long, record_bytes long, shard_start long, n_tokens long"
 SHARDS = "shard int, file string, records long, n_tokens long, start long"
@@ -82,6 +84,8 @@ def unframe(stream: BinaryIO) -> tuple[int, np.ndarray]:
 def export_tokens(docs: DataFrame, folder: str, vocabulary: Vocabulary, shards: int | None = None) -> None:
     """Encode whole texts and write them in ascending ``doc_id`` order to a new dataset of at most ``shards`` files.
 
+    By default the files grow in number with the corpus, so that each holds at most about ``SHARD_RECORDS`` records.
+
     A null or empty text is a record of the end id alone. Rows that share an id each get a record, ordered by a hash
     of their text; rows without an id are left out. No rows give a dataset without files.
     """
@@ -110,7 +114,8 @@ def export_tokens(docs: DataFrame, folder: str, vocabulary: Vocabulary, shards:
     # Texts are sorted before they are encoded, because choosing the ranges reads the input a second time.
     order = ["doc_id", F.xxhash64("text")]
     texts = docs.select("doc_id", "text").where(F.isnotnull("doc_id"))
-    ranges = texts.repartitionByRange(shards or task_count(spark), *order).sortWithinPartitions(*order)
+    shards = shards or max(task_count(spark), math.ceil(texts.count() / SHARD_RECORDS))
+    ranges = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     map_encoded(ranges, vocabulary, write_shard, INDEX).write.parquet(files.child(folder, "index"))
     sizes = [F.count("*").alias("records"), F.sum("n_tokens").alias("n_tokens")]
     written = read_index(spark, folder).groupBy("shard", "file").agg(*sizes)
@@ -129,6 +134,11 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SHARDS).parquet(files.child(folder, "shards"))
 
 
+def _reader_tasks(shards: DataFrame) -> int:
+    """At least one task per file, so that a lost executor repeats little however large the dataset is."""
+    return max(task_count(shards.sparkSession), shards.count())
+
+
 def _sequence_columns(sequences: Iterable[Sequence]) -> dict:
     doc_ids, starts, runs = zip(*sequences)
     lengths = np.array([len(run) for run in runs])
@@ -157,8 +167,9 @@ def read_records(spark: SparkSession, folder: str, keep_ids: bool = True) -> Dat
             for _, sequences in groupby(scan_file(shard), lambda sequence: sequence[1] // BATCH_TOKENS):
                 yield _sequence_columns(sequences)
 
-    shards = read_shards(spark, folder).repartitionByRange(task_count(spark), "shard")
-    return map_batches(shards, scan, SEQUENCES if keep_ids else SUMMARIES)
+    shards = read_shards(spark, folder)
+    dealt = shards.repartitionByRange(_reader_tasks(shards), "shard")
+    return map_batches(dealt, scan, SEQUENCES if keep_ids else SUMMARIES)
 
 
 def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
@@ -184,8 +195,9 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
             for portion in np.unique(portions):
                 yield _sequence_columns(fetch(batch.filter(portions == portion).to_pylist()))
 
-    entries = read_index(spark, folder).join(read_shards(spark, folder).select("shard", "start"), "shard")
+    shards = read_shards(spark, folder)
+    entries = read_index(spark, folder).join(shards.select("shard", "start"), "shard")
     entries = entries.withColumn("start", F.col("start") + F.col("shard_start"))
     order = [F.xxhash64(F.lit(seed), "doc_id", "start"), "shard", "offset"]
-    shuffled = entries.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
+    shuffled = entries.repartitionByRange(_reader_tasks(shards), *order).sortWithinPartitions(*order)
     return map_batches(shuffled, fetch_batches, SEQUENCES)

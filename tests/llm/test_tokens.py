@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 from demandcast.llm import jobs, records
 from demandcast.llm.packing import OpenBins, Packing, assemble_sequences, pack_documents
 from demandcast.llm.tokens import Encoder, Vocabulary
+from demandcast.session import task_count
 from tests.compare import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, stored_rows
 
@@ -100,6 +101,16 @@ def test_odd_documents_come_back_in_id_order_and_shuffled(spark, tmp_path):
     assert sorted(first) == sorted(other) == expected
 
 
+def test_files_and_reading_tasks_grow_in_number_with_the_corpus(spark, tmp_path, monkeypatch):
+    files, folder = 2 * task_count(spark), str(tmp_path)
+    monkeypatch.setattr(records, "SHARD_RECORDS", 5)
+    records.export_tokens(documents(spark, ["one"] * 5 * files), folder, jobs.record_vocabulary())
+    assert [shard.records for shard in records.read_shards(spark, folder).collect()] == [5] * files
+    for read in (records.read_records(spark, folder), records.read_shuffled(spark, folder, seed=1)):
+        assert read.rdd.getNumPartitions() >= files
+        assert tuples(read.select("doc_id", "start")) == [(doc_id, 2 * doc_id) for doc_id in range(5 * files)]
+
+
 def test_stray_files_are_ignored_and_a_shortened_one_fails_the_read(spark, tmp_path):
     records.export_tokens(documents(spark, ["a", "b"]), str(tmp_path), jobs.record_vocabulary(), shards=1)
     (written,) = (tmp_path / "data").iterdir()
