@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandcast.models.boosting import TreeParams, assemble, fit_forecaster, fit_partition_count, predict_sales
 from demandcast.models.explain import tree_nodes
 from demandcast.models.histograms import BINS, make_block, node_totals, take_step, unpack
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, plan_text, tuples
 
 FEATURES = ["item_id", "date_block_num", "price", "target_1"]
 
@@ -93,3 +93,17 @@ def test_a_fit_leaves_no_cached_blocks_or_checkpoints_behind(spark):
     before = held()
     model = fit_forecaster(panel(spark, 600), FEATURES, TreeParams(trees=22, max_depth=1))
     assert model.trees.getNumTrees == 22 and held() <= before
+
+
+def test_training_rows_are_packed_without_a_shuffle_or_a_sort(spark, monkeypatch):
+    rows, plans = panel(spark, 600), []
+    map_in_arrow = type(rows).mapInArrow
+
+    def record(examples, *arguments):
+        plans.append(plan_text(examples))
+        return map_in_arrow(examples, *arguments)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", record)
+    fit_forecaster(rows, FEATURES, TreeParams(trees=1, max_depth=1))
+    (plan,) = plans
+    assert "Exchange" not in plan and "Sort" not in plan
