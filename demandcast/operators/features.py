@@ -68,7 +68,12 @@ def pair_features(
     return materialize(described.fillna(settings.forecast_month, ["open_month", "release_month"]))
 
 
-def _expand(pairs: DataFrame, settings: Settings, values: int = 0) -> DataFrame:
+def _panel_values(pairs: DataFrame, settings: Settings) -> int:
+    """The size of the training table of stored pairs. Its tasks are sized by that, as writers sort a task's rows."""
+    return pairs.count() * settings.months * (len(settings.features) + 1)
+
+
+def _expand(pairs: DataFrame, settings: Settings, values: int) -> DataFrame:
     """The dense panel in an order set by the keys alone, so a recomputed partition comes back as it was."""
     return dense_panel(spread(pairs, PAIR, values).sortWithinPartitions(*PAIR), settings.months)
 
@@ -80,7 +85,7 @@ def select_features(panel: DataFrame, settings: Settings = DEFAULTS, extra: Sequ
 
 def training_frame(pairs: DataFrame, settings: Settings = DEFAULTS, extra: Sequence[str] = ()) -> DataFrame:
     """One row per pair and month of the history: the model inputs and the unclipped ``target``."""
-    return select_features(_expand(pairs, settings), settings, extra)
+    return select_features(_expand(pairs, settings, _panel_values(pairs, settings)), settings, extra)
 
 
 def sorted_training_frame(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from demandcast import session
+from demandcast.columns import PAIR_FEATURES
+from demandcast.operators.features import training_frame
 from demandcast.operators.skew import running_totals
 from demandcast.plans import features, features_sql
 from tests.compare import assert_matches_sql, plan_text
@@ -29,3 +31,16 @@ def test_point_in_time_prices_are_worked_out_in_tasks_sized_by_the_data(
     plans = re.sub(r"#\d+L?", "", "".join(map(plan_text, [*written_frames, panel])))
     for keys in ("item_id, value", "item_id"):
         assert re.search(rf"hashpartitioning\({keys}, \d+\), REPARTITION_BY_NUM", plans)
+
+
+def largest_task(spark, expand, pair_count):
+    columns = ["id % 7 AS shop_id", "id AS item_id", "map(3, 1D) AS history", *(f"1 AS {n}" for n in PAIR_FEATURES)]
+    tasks = expand(spark.range(pair_count).selectExpr(*columns)).selectExpr("spark_partition_id() AS task").toPandas()
+    assert len(tasks) == 34 * pair_count
+    return tasks.task.value_counts().max()
+
+
+@pytest.mark.parametrize("pair_count", [800, 8000])
+def test_a_task_of_the_training_table_does_not_grow_with_the_pairs(spark, monkeypatch, pair_count):
+    monkeypatch.setattr(session, "TASK_VALUES", 15 * 3400)
+    assert largest_task(spark, training_frame, pair_count) < 1.5 * 3400
