@@ -190,3 +190,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_short_numbers_read_back_unchanged(spark, tmp_path):
+    values = [0.0, -0.0, 30.0, 2.05, 1e7, 1e-300, float("inf"), float("nan"), None]
+    rows = spark.createDataFrame(list(enumerate(values)), "id long, units double")
+    written = write_csv(rows, Outputs(spark, str(tmp_path)), "units", ["id"], short_numbers=True)
+    assert [repr(row.units) for row in written.orderBy("id").collect()] == list(map(repr, values))
+    lines = [line for part in sorted(tmp_path.glob("units.csv/*.csv")) for line in part.read_text().splitlines()[1:]]
+    assert lines[:5] == ["0,0", "1,-0", "2,30", "3,2.05", "4,1.0E7"]

@@ -6,7 +6,7 @@ import pytest
 
 from demandcast import session
 from demandcast.columns import PAIR_FEATURES
-from demandcast.operators.features import training_frame
+from demandcast.operators.features import sorted_training_frame, training_frame
 from demandcast.operators.skew import running_totals
 from demandcast.plans import features, features_sql
 from tests.compare import assert_matches_sql, plan_text
@@ -44,3 +44,8 @@ def largest_task(spark, expand, pair_count):
 def test_a_task_of_the_training_table_does_not_grow_with_the_pairs(spark, monkeypatch, pair_count):
     monkeypatch.setattr(session, "TASK_VALUES", 15 * 3400)
     assert largest_task(spark, training_frame, pair_count) < 1.5 * 3400
+
+
+def test_a_task_of_the_sorted_training_table_does_not_grow_with_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_VALUES", 15 * 3400)
+    assert largest_task(spark, sorted_training_frame, 8000) < 1.5 * 3400
