@@ -84,8 +84,13 @@ def select_features(panel: DataFrame, settings: Settings = DEFAULTS, extra: Sequ
 
 
 def training_frame(pairs: DataFrame, settings: Settings = DEFAULTS, extra: Sequence[str] = ()) -> DataFrame:
-    """One row per pair and month of the history: the model inputs and the unclipped ``target``."""
-    return select_features(_expand(pairs, settings, _panel_values(pairs, settings)), settings, extra)
+    """One row per pair and month of the history: the model inputs and the unclipped ``target``.
+
+    An item's pairs are neighbours, so the features that they share compress well and are cheap to fit on.
+    """
+    tasks, order = task_count(pairs.sparkSession, _panel_values(pairs, settings)), ["item_id", "shop_id"]
+    by_item = pairs.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return select_features(dense_panel(by_item, settings.months), settings, extra)
 
 
 def sorted_training_frame(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

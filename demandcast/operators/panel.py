@@ -43,7 +43,7 @@ def modelled_pairs(sales: DataFrame, requests: DataFrame) -> DataFrame:
 def collect_history() -> Column:
     """Aggregate over monthly totals: ``history``. It has one entry per month with sales, so it stays small."""
     entry = F.when(F.col(MONTH).isNotNull(), F.struct(MONTH, "target"))
-    return F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("history")
+    return F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("history")
 
 
 def pair_history(sales: DataFrame, requests: DataFrame | None = None) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from demandcast.columns import CELL, MONTH
 from demandcast.operators.dimensions import with_category_id
-from demandcast.operators.quantiles import count_values, grouped_box_stats, quantile, rank_values
-from demandcast.operators.skew import join_summary, running_totals
+from demandcast.operators.quantiles import count_values, grouped_box_stats, quantile
+from demandcast.operators.skew import join_summary, running_totals, stored_running_totals
 from demandcast.session import spread
 from demandcast.sources.scratch import materialize
 
@@ -40,17 +40,18 @@ def _takings_by_category(price_counts: DataFrame, items: DataFrame, keys: Sequen
     )
 
 
-def category_price_mean(ranked_prices: DataFrame, items: DataFrame) -> DataFrame:
+def category_price_mean(price_counts: DataFrame, items: DataFrame) -> DataFrame:
     """``category_mean``, the mean price over the sales rows of each non-null category."""
-    return _takings_by_category(ranked_prices, items).selectExpr("item_category_id", "paid / sold AS category_mean")
+    return _takings_by_category(price_counts, items).selectExpr("item_category_id", "paid / sold AS category_mean")
 
 
 def typical_prices(sales: DataFrame, items: DataFrame, weight: str | None = None) -> DataFrame:
     """``item_median`` and ``category_mean`` for every item that is ``catalogued`` or has a price."""
-    ranked = rank_values(sales, ["item_id"], "item_price", weight=weight)
+    counts = materialize(count_values(sales, ["item_id"], "item_price", weight))
+    ranked = stored_running_totals(counts, ["item_id"], ["value"], ["copies"])
     catalog = items.select("item_id", "item_category_id", F.lit(True).alias("catalogued"))
     priced = catalog.join(item_price_median(ranked), "item_id", "full").fillna({"catalogued": False})
-    return join_summary(priced, materialize(category_price_mean(ranked, items)), ["item_category_id"], "left")
+    return join_summary(priced, materialize(category_price_mean(counts, items)), ["item_category_id"], "left")
 
 
 def price_feature(item_median: Column, category_mean: Column, mode: str) -> Column:

@@ -37,21 +37,27 @@ def running_totals(
     rows is cut into ranges that are summed on their own and then offset by the subtotals of the ranges
     before them, so no task ever holds a large group.
     """
-    slice_rows = slice_rows or SLICE_ROWS
-    group = list(keys) or ["_whole"]
     stored = materialize(rows if keys else rows.withColumn("_whole", F.lit(0)))
+    return stored_running_totals(stored, list(keys) or ["_whole"], order, weights, slice_rows).drop("_whole")
+
+
+def stored_running_totals(
+    stored: DataFrame, group: Sequence[str], order: Sequence[str], weights: Sequence[str], slice_rows: int | None = None
+) -> DataFrame:
+    """The ``running_totals`` of rows that are stored already, within groups of at least one column."""
+    slice_rows = slice_rows or SLICE_ROWS
     large = stored.groupBy(*group).agg(F.count("*").alias("_size")).where(F.col("_size") > slice_rows)
     all_rows, width = stored.count(), len(stored.columns)
     large_rows = large.agg(F.sum("_size")).first()[0] if all_rows > slice_rows else 0
     if not large_rows:
-        return _window_totals(spread_if_large(stored, group, all_rows * width), group, order, weights).drop("_whole")
+        return _window_totals(spread_if_large(stored, group, all_rows * width), group, order, weights)
 
     large = materialize(large)
-    slices = max(math.ceil(large_rows / slice_rows), task_count(rows.sparkSession, large_rows * width))
+    slices = max(math.ceil(large_rows / slice_rows), task_count(stored.sparkSession, large_rows * width))
     others = spread_if_large(join_summary(stored, large, group, "left_anti"), group, (all_rows - large_rows) * width)
     small_groups = _window_totals(others, group, order, weights)
     large_groups = _sliced_totals(join_summary(stored, large, group, "left_semi"), group, order, weights, slices)
-    return small_groups.unionByName(large_groups).drop("_whole")
+    return small_groups.unionByName(large_groups)
 
 
 def _window_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
