@@ -19,7 +19,8 @@ from demandcast.columns import CELL
 from demandcast.functions.numbers import clip
 from demandcast.models.binning import Selection, binned_blocks, coded_blocks, plan_bins
 from demandcast.models.ensemble import as_spark_model
-from demandcast.models.growing import LOTS, Growth, LatestBlocks, errors_by_tree, grow_trees
+from demandcast.models.growing import LOTS, Growth, LatestBlocks, Node, errors_by_tree, grow_trees
+from demandcast.session import NARROW_ARROW_ROWS, session_settings
 from demandcast.settings import DEFAULTS
 from demandcast.sources import files
 from demandcast.sources.outputs import Outputs
@@ -220,7 +221,11 @@ def fit_forecasters(
     keys = [name for name in CELL if name in train.columns]
     selections = [_select(list(wave.values()), keys, columns) for wave in waves]
     examples = train.selectExpr(*(f"{expression} AS {name}" for expression, name in columns.items()))
-    with closing(LatestBlocks(spark)) as source, source.replaced_by(coded_blocks(examples, partitions)) as coded:
+    with (
+        session_settings(spark, NARROW_ARROW_ROWS),
+        closing(LatestBlocks(spark)) as source,
+        source.replaced_by(coded_blocks(examples, partitions)) as coded,
+    ):
         for wave, selection in zip(waves, selections):
             # The blocks of the last wave take the place of the coded ones.
             with closing(source if wave is waves[-1] else LatestBlocks(spark)) as cache:

@@ -16,7 +16,7 @@ from demandcast.operators.first_sales import item_release_month, shop_open_month
 from demandcast.operators.panel import dense_panel, lag_features, pair_history
 from demandcast.operators.prices import price_cells, price_feature, prices_known_by_month, typical_prices
 from demandcast.operators.skew import join_summary
-from demandcast.session import run_together, spread, task_count
+from demandcast.session import NARROW_ARROW_ROWS, SMALL_SPLITS, run_together, session_settings, spread, task_count
 from demandcast.settings import DEFAULTS, Settings
 from demandcast.sources.scratch import materialize
 from demandcast.sources.tables import Tables
@@ -24,7 +24,8 @@ from demandcast.sources.tables import Tables
 
 def stored_price_cells(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
     """The price cells of the kept sales, stored for their several readers."""
-    return materialize(price_cells(filter_outliers(tables.sales, settings)))
+    with session_settings(tables.sales.sparkSession, SMALL_SPLITS):
+        return materialize(price_cells(filter_outliers(tables.sales, settings)))
 
 
 def coded_pairs(cells: DataFrame, tables: Tables, extra_labels: Sequence[str] = ()) -> DataFrame:
@@ -56,7 +57,8 @@ def pair_features(
     def item_prices() -> DataFrame:
         return typical_prices(impute_price(cells, weight="sale_rows"), tables.items, weight="sale_rows")
 
-    (pairs, by_shop), prices = run_together(cells.sparkSession, [pairs_and_shops, item_prices])
+    with session_settings(cells.sparkSession, NARROW_ARROW_ROWS):
+        (pairs, by_shop), prices = run_together(cells.sparkSession, [pairs_and_shops, item_prices])
     releases = item_release_month(pairs).join(tables.items, "item_id", "left_semi")
     by_item = prices.join(releases, "item_id", "left").select(
         "item_id",

@@ -19,6 +19,7 @@ from demandcast.operators.restatement import restate_price_cells
 from demandcast.plans.delivery import deliver
 from demandcast.plans.features import store_feature_tables
 from demandcast.plans.incremental import check_ends_with, received_day, through
+from demandcast.session import SMALL_SPLITS, session_settings
 from demandcast.settings import DEFAULTS, Settings
 from demandcast.sources import files
 from demandcast.sources.csv_tables import read_submission, write_submission
@@ -32,7 +33,8 @@ def _stored_cells(outputs: Outputs, tables: Tables, settings: Settings) -> Keyed
     schema = f"shop_id long, item_id long, {MONTH} int, item_price double, sale_rows long, item_cnt_day double"
     cells = KeyedTable(outputs.spark, outputs.path("price_cells"), schema, [*CELL, "item_price"], [MONTH])
     if not cells.exists():
-        cells.insert(price_cells(filter_outliers(tables.sales, settings)), through(settings.last_month))
+        with session_settings(outputs.spark, SMALL_SPLITS):
+            cells.insert(price_cells(filter_outliers(tables.sales, settings)), through(settings.last_month))
     return cells
 
 

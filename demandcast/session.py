@@ -1,8 +1,9 @@
 """Creating a Spark session, and using its capacity well."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -27,12 +28,33 @@ SESSION_SETTINGS = {
 # The most values, rows times columns, that one task should sort or aggregate: about 200 MB of its memory.
 TASK_VALUES = 16_000_000
 
+# Rows of a few numbers fill an Arrow batch by their count, so its bytes need not be measured after every row.
+NARROW_ARROW_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
+# A sum by nearly unique keys holds most of a task's input in its hash table, which is quick only while it is small.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m"}
+
 
 def build_session(app_name: str = "demandcast") -> SparkSession:
     """A session with ``SESSION_SETTINGS``. Master and sizing come from ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings for the length of the block. They must bear on speed only, not on results."""
+    with ExitStack() as restore:
+        for key, value in settings.items():
+            if (earlier := spark.conf.get(key, None)) == value:
+                continue
+            spark.conf.set(key, value)
+            if earlier is None:
+                restore.callback(spark.conf.unset, key)
+            else:
+                restore.callback(spark.conf.set, key, earlier)
+        yield
+
+
 def task_count(spark: SparkSession, values: int = 0) -> int:
     """How many tasks a heavy stage should have: the configured shuffle width, and at least one per core.
 
