@@ -33,7 +33,7 @@ def coded_pairs(cells: DataFrame, tables: Tables, extra_labels: Sequence[str] =
 
     The model does not use the main category or the city; name them in ``extra_labels`` to get their codes too.
     """
-    histories = pair_history(cells, tables.requests)
+    histories = pair_history(cells, tables.requests, stored_cells=True)
     codes = {label: LABEL_CODES[label] for label in ["sub_category", *extra_labels]}
     coded = label_encode(materialize(enrich_dimensions(histories, tables)), codes)
     return coded.drop(*LABEL_CODES).withColumnRenamed("sub_code", "sub_category")

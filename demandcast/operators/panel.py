@@ -5,8 +5,10 @@ shuffles and joins as one row with a sparse ``history``, a map from month to uni
 months only in the last step. Lags are lookups in that map, and the dense panel is never shuffled or sorted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +48,45 @@ def collect_history() -> Column:
     return F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("history")
 
 
-def pair_history(sales: DataFrame, requests: DataFrame | None = None) -> DataFrame:
-    """One row per sold or requested pair, with its ``history`` and whether it is ``requested``."""
+def _history_of_cells(cells: DataFrame, requests: DataFrame | None) -> DataFrame:
+    def histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(filter(len, batches))):
+            return
+        rows = pa.Table.from_batches(held)
+        shop, item, month = (rows[key].combine_chunks().dictionary_encode(null_encoding="encode") for key in CELL)
+        pair = shop.indices.to_numpy().astype(np.int64) * len(item.dictionary) + item.indices.to_numpy()
+        pair = pa.array(pair).dictionary_encode().indices.to_numpy().astype(np.int64)
+        # A request has no month, and comes after the months of its pair.
+        month_ranks = month.dictionary.to_numpy(zero_copy_only=False).argsort().argsort()
+        cell = pair * len(month_ranks) + month_ranks[month.indices.to_numpy()]
+        order = cell.argsort()
+        starts = np.flatnonzero(np.diff(cell[order], prepend=-1))
+        units, firsts = np.add.reduceat(rows["item_cnt_day"].to_numpy()[order], starts), order[starts]
+        months = rows[MONTH].take(firsts).combine_chunks()
+        is_sold = months.is_valid().to_numpy(zero_copy_only=False)
+        lasts = np.bincount(pair[firsts]).cumsum() - 1
+        offsets = np.append(0, is_sold.cumsum()[lasts]).astype(np.int32)
+        history = pa.MapArray.from_arrays(offsets, months.drop_null(), units[is_sold])
+        pairs = rows.select(PAIR).take(firsts[lasts]).append_column("history", history)
+        yield from pairs.append_column("requested", pa.array(~is_sold[lasts])).to_batches()
+
+    rows = cells.select(*CELL, F.col("item_cnt_day").cast("double"))
+    if requests is not None:
+        rows = rows.unionByName(materialize(requests.select(*PAIR).distinct()), allowMissingColumns=True)
+    schema = rows.select(*PAIR, F.create_map(MONTH, "item_cnt_day").alias("history")).schema.add("requested", "boolean")
+    # While a task sorts, it holds about ten numbers per row.
+    return spread(rows, PAIR, 10 * rows.count()).mapInArrow(histories, schema)
+
+
+def pair_history(sales: DataFrame, requests: DataFrame | None = None, stored_cells: bool = False) -> DataFrame:
+    """One row per sold or requested pair, with its ``history`` and whether it is ``requested``.
+
+    Daily sales are summed by month before they are brought together by pair, as one pair may hold most of them.
+    ``stored_cells``, the kept sales summed by price, have few rows per pair: they are shuffled once, and each task
+    sums the months of its pairs as arrays.
+    """
+    if stored_cells:
+        return _history_of_cells(sales, requests)
     cells = monthly_sales(sales).select(*CELL, "target")
     if requests is not None:
         cells = cells.unionByName(requests.select(*PAIR).distinct(), allowMissingColumns=True)
