@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from demandcast.columns import CELL, MONTH
 from demandcast.operators.dimensions import with_category_id
-from demandcast.operators.quantiles import count_values, grouped_box_stats, quantile
-from demandcast.operators.skew import join_summary, running_totals, stored_running_totals
+from demandcast.operators.quantiles import count_values, grouped_box_stats, middle_values, quantile
+from demandcast.operators.skew import join_summary, running_totals
 from demandcast.session import spread
 from demandcast.sources.scratch import materialize
 
@@ -27,11 +27,15 @@ def item_price_median(ranked_prices: DataFrame) -> DataFrame:
     return ranked_prices.groupBy("item_id").agg(quantile(0.5).alias("item_median"))
 
 
-def _takings_by_category(price_counts: DataFrame, items: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The prices ``paid`` and rows ``sold`` per non-null category, summed per item before the catalogue join."""
-    by_item = price_counts.groupBy("item_id", *keys).agg(
-        F.expr("sum(value * copies) AS paid"), F.sum("copies").alias("sold")
+def _takings_by_item(price_counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The prices ``paid`` and rows ``sold`` per item, and the ``row_count`` of the counts that they come from."""
+    return price_counts.groupBy("item_id", *keys).agg(
+        F.expr("sum(value * copies) AS paid"), F.sum("copies").alias("sold"), F.count("*").alias("row_count")
     )
+
+
+def _takings_by_category(by_item: DataFrame, items: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The takings per non-null category. They are summed per item before the catalogue join."""
     return (
         with_category_id(by_item, items)
         .where("item_category_id IS NOT NULL")
@@ -40,18 +44,25 @@ def _takings_by_category(price_counts: DataFrame, items: DataFrame, keys: Sequen
     )
 
 
-def category_price_mean(price_counts: DataFrame, items: DataFrame) -> DataFrame:
-    """``category_mean``, the mean price over the sales rows of each non-null category."""
-    return _takings_by_category(price_counts, items).selectExpr("item_category_id", "paid / sold AS category_mean")
+def category_price_mean(price_counts: DataFrame, items: DataFrame, by_item: DataFrame | None = None) -> DataFrame:
+    """``category_mean``, the mean price over the sales rows of each non-null category.
+
+    Given their takings ``by_item``, the counts are not read again.
+    """
+    by_item = _takings_by_item(price_counts) if by_item is None else by_item
+    return _takings_by_category(by_item, items).selectExpr("item_category_id", "paid / sold AS category_mean")
 
 
 def typical_prices(sales: DataFrame, items: DataFrame, weight: str | None = None) -> DataFrame:
     """``item_median`` and ``category_mean`` for every item that is ``catalogued`` or has a price."""
-    counts = materialize(count_values(sales, ["item_id"], "item_price", weight))
-    ranked = stored_running_totals(counts, ["item_id"], ["value"], ["copies"])
+    # Adding 0 turns a negative zero into zero, as grouping by the price would.
+    counts = sales.selectExpr("item_id", "item_price + 0 AS value", f"bigint({weight or 1}) AS copies")
+    counts = counts.where("value IS NOT NULL AND copies > 0")
+    by_item = materialize(_takings_by_item(counts))
+    medians = materialize(item_price_median(middle_values(counts, "item_id", by_item)))
     catalog = items.select("item_id", "item_category_id", F.lit(True).alias("catalogued"))
-    priced = catalog.join(item_price_median(ranked), "item_id", "full").fillna({"catalogued": False})
-    return join_summary(priced, materialize(category_price_mean(counts, items)), ["item_category_id"], "left")
+    priced = catalog.join(medians, "item_id", "full").fillna({"catalogued": False})
+    return join_summary(priced, materialize(category_price_mean(counts, items, by_item)), ["item_category_id"], "left")
 
 
 def price_feature(item_median: Column, category_mean: Column, mode: str) -> Column:
@@ -103,7 +114,7 @@ def _medians_so_far(counts: DataFrame, months: int) -> DataFrame:
 
 def _means_so_far(counts: DataFrame, items: DataFrame, months: int) -> DataFrame:
     return (
-        _takings_by_category(counts, items, [MONTH])
+        _takings_by_category(_takings_by_item(counts, [MONTH]), items, [MONTH])
         .withColumn("month", F.expr(f"explode(sequence({MONTH} + 1, {months - 1}))"))
         .groupBy("item_category_id", "month")
         .agg(F.expr("sum(paid) / sum(sold) AS price"))

@@ -4,14 +4,17 @@ Spark's own ``percentile`` gathers all values of a group in the memory of one ta
 counted, then ranked by running totals, and a quantile is read off the ranks by a plain aggregate.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.numbers import finite, total
+from demandcast.operators import skew
 from demandcast.operators.skew import join_summary, running_totals
-from demandcast.session import summary_frame
+from demandcast.session import spread, summary_frame
 from demandcast.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -37,6 +40,43 @@ def rank_values(
     return running_totals(count_values(rows, keys, column, weight), keys, ["value"], ["copies"], slice_rows)
 
 
+def middle_values(counts: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
+    """The ranked values that the median of each ``key`` is read from, given a non-null ``value`` and its ``copies``.
+
+    A value may have several rows, and the stored table ``sizes`` has the ``row_count`` of each key. A small group
+    is shuffled once and leaves its task as one or two rows; a large one is counted and ranked in slices.
+    """
+
+    def middles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(filter(len, batches))):
+            return
+        rows = pa.Table.from_batches(held)
+        coded = rows[key].combine_chunks().dictionary_encode(null_encoding="encode")
+        groups = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))
+        order = rows["value"].to_numpy().argsort()
+        order = order[groups[order].argsort(kind="stable")]
+        upto = rows["copies"].to_numpy()[order].cumsum()
+        ends = upto[np.bincount(groups).cumsum() - 1]
+        totals = np.diff(ends, prepend=0)
+        before = ends - totals
+        places = np.union1d(*(upto.searchsorted(before + rank, "right") for rank in ((totals - 1) // 2, totals // 2)))
+        own, ranked = groups[order[places]], rows.select([key, "value"]).take(order[places])
+        ranked = ranked.append_column("copies_upto", pa.array(upto[places] - before[own]))
+        yield from ranked.append_column("copies_total", pa.array(totals[own])).to_batches()
+
+    is_large = F.col("row_count") > skew.SLICE_ROWS
+    small_rows, large_groups = sizes.agg(total(F.when(~is_large, F.col("row_count"))), F.count_if(is_large)).first()
+    large = materialize(sizes.where(is_large).select(key)) if large_groups else None
+    small = counts if large is None else join_summary(counts, large, [key], "left_anti")
+    schema = counts.selectExpr(key, "value", "0L AS copies_upto", "0L AS copies_total").schema
+    # While a task sorts, it holds about ten numbers per row.
+    ranked = spread(small.select(key, "value", "copies"), [key], 10 * small_rows).mapInArrow(middles, schema)
+    if large is None:
+        return ranked
+    sliced = rank_values(join_summary(counts, large, [key], "left_semi"), [key], "value", weight="copies")
+    return ranked.union(sliced.select(*schema.names))
+
+
 def quantile(probability: float) -> Column:
     """Aggregate over ranked values: the quantile, interpolated at zero-based position ``p * (n - 1)``."""
     position = f"{probability}D * (copies_total - 1)"
