@@ -25,7 +25,7 @@ from demandcast.sources import files
 from demandcast.sources.csv_tables import read_submission, write_submission
 from demandcast.sources.keyed_table import KeyedTable
 from demandcast.sources.outputs import Outputs
-from demandcast.sources.scratch import scratch_scope
+from demandcast.sources.scratch import materialize, scratch_scope
 from demandcast.sources.tables import Tables
 
 
@@ -106,7 +106,8 @@ def revise_forecast_after_late_sales(
 
     late = filter_outliers(tables["late_sales"], settings)
     cells.upsert_once(late, "record_id", lambda fresh: restate_price_cells(cells.read(), fresh), received_day())
-    _, revised = build_features(tables, settings, cells.read())
+    # Merging the late cells into the others takes a join, which each reader of the cells would otherwise repeat.
+    _, revised = build_features(tables, settings, materialize(cells.read()))
     # A late sale can bring in a new sub category and so shift the codes, but the model knows the old ones.
     recoded = revised.drop("sub_category").join(outputs.read("category_codes"), "item_category_id", "left")
     scoring = outputs.write("scoring", recoded.select(*revised.columns))
