@@ -66,7 +66,9 @@ def pair_features(
         "category_mean",
         price_feature(F.col("item_median"), F.col("category_mean"), settings.price_mode).alias("item_price_median"),
     )
-    described = join_summary(join_summary(pairs, by_item, ["item_id"], "left"), by_shop, ["shop_id"], "left")
+    # Stored, the item figures have a known size, and the pairs are shuffled only if that is too large to broadcast.
+    with_items = join_summary(pairs, materialize(by_item), ["item_id"], "left")
+    described = join_summary(with_items, by_shop, ["shop_id"], "left")
     return materialize(described.fillna(settings.forecast_month, ["open_month", "release_month"]))
 
 
