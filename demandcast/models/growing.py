@@ -12,13 +12,17 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import SparkSession
 
+from demandcast.models import passes
 from demandcast.models.binning import Binning
 from demandcast.models.histograms import Level, Splits, add_totals, packed_totals, take_steps
 from demandcast.sources import files
 
+# The helper travels inside the task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(passes)
+
 # Rows are hashed into this many lots, and each tree draws its share of the lots anew.
 LOTS = 2**16
 
@@ -133,7 +137,8 @@ def _grow_tree(growth: Growth, draw: np.random.Generator) -> Generator[Level, np
 
 
 def _total_levels(blocks: RDD, width: int, levels: Mapping[int, Level]) -> dict[int, np.ndarray]:
-    parts = blocks.mapPartitions(partial(packed_totals, width=width, levels=levels))
+    task = partial(packed_totals, width=width, levels=levels)
+    parts = blocks.mapPartitions(partial(passes.on_warm_worker, task=task))
     if parts.getNumPartitions() > FAN_IN:
         return parts.treeAggregate({}, add_totals, add_totals)
     return reduce(add_totals, parts.collect(), {})
